@@ -1,0 +1,22 @@
+"""Submitting independent Spark jobs side by side, so that small tables leave no executor idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_MAX_JOBS_AT_ONCE = 8
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run all actions to their end and return their results in order, or raise the first error.
+
+    They inherit the caller's job group and scheduler pool, so cancelling the one cancels them all.
+    """
+    with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
