@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructField
 
 from trialhouse.schema import FLAG, INTEGER, TEXT, TIMESTAMP
 
@@ -13,30 +13,30 @@ _PATTERNS = {
     INTEGER: r"-?(?:0|[1-9][0-9]*)",
     TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
-DETECTABLE_TYPES: tuple[DataType, ...] = (*_PATTERNS, TEXT)
+# One bit per type, so that the set of types in a column is a single number.
+TYPE_BITS = {data_type: 1 << place for place, data_type in enumerate([*_PATTERNS, TEXT])}
 
 
-def type_code(cell: Column) -> Column:
-    """The position in ``DETECTABLE_TYPES`` of the type that fits a cell; null for an empty one."""
-    code = F.when(cell.isNull(), None)
-    for position, (data_type, pattern) in enumerate(_PATTERNS.items()):
+def type_bit(cell: Column) -> Column:
+    """The bit of the type that fits a cell; none for an empty cell."""
+    bit = F.when(cell.isNull(), 0)
+    for data_type, pattern in _PATTERNS.items():
         fits = cell.rlike(rf"\A{pattern}\z") & cell.try_cast(data_type).isNotNull()
-        code = code.when(fits, position)
-    return code.otherwise(DETECTABLE_TYPES.index(TEXT))
+        bit = bit.when(fits, TYPE_BITS[data_type])
+    return bit.otherwise(TYPE_BITS[TEXT])
 
 
-def parse_cell(
-    cell: Column, data_type: DataType, column_name: str, timestamp_format: str | None = None
-) -> Column:
-    """Convert a cell, and fail the job if it does not fit, whether or not ANSI mode is on.
+def parse_cell(field: StructField, timestamp_format: str | None = None) -> Column:
+    """Convert the text column that a field names. A misfit fails the job, in ANSI mode or not.
 
     Booleans may be written Yes/No. Timestamps are in ISO form, or else in ``timestamp_format``.
     """
-    if data_type == TEXT:
+    cell = F.col(field.name)
+    if field.dataType == TEXT:
         return cell
-    attempts = [cell.try_cast(data_type)]
-    if data_type == TIMESTAMP and timestamp_format:
+    attempts = [cell.try_cast(field.dataType)]
+    if field.dataType == TIMESTAMP and timestamp_format:
         attempts.append(F.to_timestamp_ntz(cell, F.lit(timestamp_format)))
-    complaint = F.lit(f"column {column_name} expects {data_type.simpleString()} but holds: ")
-    failure = F.raise_error(F.concat(complaint, cell))
-    return F.when(cell.isNotNull(), F.coalesce(*attempts, failure))
+    complaint = f"column {field.name} expects {field.dataType.simpleString()} but holds: "
+    failure = F.raise_error(F.concat(F.lit(complaint), cell))
+    return F.when(cell.isNotNull(), F.coalesce(*attempts, failure)).alias(field.name)

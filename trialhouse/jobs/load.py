@@ -13,6 +13,14 @@ from trialhouse.sources.extracts import Paths, apply_schema, detect_schema, read
 from trialhouse.sources.warehouse import STAGING, Target, open_warehouse
 
 
+def read_extract(
+    spark: SparkSession, paths: Paths, table: str, timestamp_format: str | None = None
+) -> DataFrame:
+    """Read an extract under a staging table's declared schema, without storing it."""
+    cells = read_cells(spark, paths, header_aliases(table))
+    return apply_schema(cells, STAGING_SCHEMAS[table], timestamp_format)
+
+
 def load_extract(
     spark: SparkSession,
     paths: Paths,
@@ -36,9 +44,8 @@ def load_extract(
     Returns:
         The stored table.
     """
-    schema = STAGING_SCHEMAS[table]
-    rows = apply_schema(read_cells(spark, paths, header_aliases(table)), schema, timestamp_format)
-    return open_warehouse(spark, target).replace(STAGING, table, rows, schema)
+    rows = read_extract(spark, paths, table, timestamp_format)
+    return open_warehouse(spark, target).replace(STAGING, table, rows, STAGING_SCHEMAS[table])
 
 
 def load_untyped_extracts(

@@ -53,8 +53,10 @@ def _assign(shares: DataFrame, phases: Sequence[str], clusters: int, seed: int)
     dimensions = [*[F.col("phase") == phase for phase in phases], ~F.col("phase").isin(phases)]
     profile = F.array([F.sum(F.when(is_in, F.col("share")).otherwise(0)) for is_in in dimensions])
     profiles = shares.groupBy(_SPONSOR).agg(array_to_vector(profile).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(profiles)
-    return model.transform(profiles).select(_SPONSOR, F.col("prediction").cast("long").alias("cluster"))
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(profiles)
+    cluster = F.col("prediction").cast("long").alias("cluster")
+    return model.transform(profiles).select(_SPONSOR, cluster)
 
 
 def _distances(members: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Cells are read as text and converted afterwards, because Spark's own conversion
 ``02115`` into a number and ``Yes`` into null. Empty cells are null.
 """
 
+import csv
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from trialhouse.functions.cells import DETECTABLE_TYPES, parse_cell, type_code
+from trialhouse.functions.cells import TYPE_BITS, parse_cell, type_bit
 from trialhouse.schema import FLAG, TEXT
 from trialhouse.sources import files
+from trialhouse.sources.splitting import split_into_parts
 
 # A quote inside a cell is doubled, and a backslash means nothing.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -47,21 +49,37 @@ def find_extract(spark: SparkSession, folder: str, table: str) -> list[str]:
     return found
 
 
-def read_cells(spark: SparkSession, paths: Paths, aliases: Mapping[str, str] = {}) -> DataFrame:
+def read_cells(
+    spark: SparkSession,
+    paths: Paths,
+    aliases: Mapping[str, str] | None = None,
+    *,
+    max_file_bytes: int = 2**30,
+) -> DataFrame:
     """Read an extract as text columns, named after its header in ``lower_snake_case``.
 
     A record with too few or too many cells or a stray quote fails the job that reads it, and so
-    does a file whose header differs from the others'.
+    does a file whose header line differs from the others'.
+
+    One task parses one file, so an extract with a file above ``max_file_bytes`` is first cut into
+    parts. Only gzip files cannot be cut.
     """
-    cells = spark.read.options(
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    header, largest_file = _inspect(spark, paths)
+    titles = next(csv.reader([header]))
+    names = _column_names(titles, aliases or {})
+    is_split = largest_file > max_file_bytes
+    reader = spark.read.schema(StructType([StructField(title, TEXT) for title in titles])).options(
         **_DIALECT,
-        header=True,
+        header=not is_split,
+        # If Spark were left to guess the line ending, it would change those inside cells too.
+        lineSep="\r\n" if header.endswith("\r") else "\n",
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
-    ).csv(paths if isinstance(paths, str) else list(paths))
-    return cells.toDF(*_column_names(cells.columns, aliases))
+    )
+    return reader.csv(split_into_parts(spark, paths, header) if is_split else paths).toDF(*names)
 
 
 def apply_schema(
@@ -71,9 +89,7 @@ def apply_schema(
     missing = [name for name in schema.names if name not in cells.columns]
     if missing:
         raise ExtractError(f"the extract lacks the columns {missing}")
-    return cells.select(
-        [parse_cell(cells[f.name], f.dataType, f.name, timestamp_format).alias(f.name) for f in schema]
-    )
+    return cells.select([parse_cell(field, timestamp_format) for field in schema])
 
 
 def detect_schema(cells: DataFrame) -> StructType:
@@ -81,12 +97,10 @@ def detect_schema(cells: DataFrame) -> StructType:
 
     Every row is examined, in one pass that reduces a column to the set of types seen in it.
     """
-    seen = cells.agg(
-        *[F.bit_or(F.call_function("shiftleft", F.lit(1), type_code(cells[name]))) for name in cells.columns]
-    ).first()
-    only = {1 << code: data_type for code, data_type in enumerate(DETECTABLE_TYPES)}
+    seen = cells.agg(*[F.bit_or(type_bit(cells[name])) for name in cells.columns]).first()
+    only = {bit: data_type for data_type, bit in TYPE_BITS.items()}
     return StructType(
-        [StructField(name, only.get(types, TEXT)) for name, types in zip(cells.columns, seen)]
+        [StructField(name, only.get(bits, TEXT)) for name, bits in zip(cells.columns, seen)]
     )
 
 
@@ -109,6 +123,17 @@ def write_extract(
     ).csv(path)
 
 
+def _inspect(spark: SparkSession, paths: list[str]) -> tuple[str, int]:
+    """An extract's header line, and the size of its largest file that could be cut."""
+    lines = spark.read.text(paths, lineSep="\n")
+    first = lines.first()
+    if first is None or not first.value.strip():
+        raise ExtractError(f"no header in {paths}")
+    listed = spark.read.format("binaryFile").load(paths).where(~F.col("path").endswith(".gz"))
+    largest = listed.select("length").orderBy(F.desc("length")).first()
+    return first.value, largest.length if largest else 0
+
+
 def _column_names(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
     names = [re.sub(r"\W+", "_", cell.strip().lower()) for cell in header]
     names = [aliases.get(name, name) for name in names]

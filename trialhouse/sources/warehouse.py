@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,6 +56,7 @@ class Warehouse(Tables):
         self.root = files.qualified(spark, os.fspath(root))
         self.name = _identifier(name or _name_for(self.root))
         self.buckets = buckets
+        self._known_layers: set[str] = set()
 
     def staging(self, table: str) -> DataFrame:
         return self.read(STAGING, table)
@@ -75,10 +77,15 @@ class Warehouse(Tables):
     def create_layer(self, layer: str) -> str:
         """Create a layer's database if it is missing, and return its name."""
         database = f"{self.name}_{_identifier(layer)}"
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}",
-            location=self.path(layer),
-        )
+        if layer not in self._known_layers:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}",
+                location=self.path(layer),
+            )
+            location = unquote(self.spark.catalog.getDatabase(database).locationUri)
+            if location != unquote(self.path(layer)):
+                raise ValueError(f"the database {database} belongs to {location}")
+            self._known_layers.add(layer)
         return database
 
     def exists(self, layer: str, table: str) -> bool:
