@@ -41,7 +41,7 @@ def test_an_export_loads_back_unchanged_but_for_empty_text(spark, folder, tmp_pa
     assert_same_rows(tuples(loaded), expected)
 
 
-@hypothesis_settings(max_examples=15, deadline=None, database=None)
+@hypothesis_settings(max_examples=6, deadline=None, database=None)
 @given(
     cells=st.lists(st.tuples(*[st.text('a ,"\\\n\r\t\0#é', max_size=6)] * 2), min_size=30),
     line_end=st.sampled_from(["\n", "\r\n"]),

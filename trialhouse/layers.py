@@ -15,8 +15,11 @@ Grain = Literal["study", "record"]
 def to_modeled(staging: DataFrame, table: str) -> DataFrame:
     """Select, rename and cast a modeled table's columns. Every row is kept."""
     model = MODELS[table]
-    return staging.select(
-        [F.col(model.staging_name(f.name)).cast(f.dataType).alias(f.name) for f in model.schema]
+    return staging.selectExpr(
+        [
+            f"CAST({model.staging_name(field.name)} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in model.schema
+        ]
     )
 
 

@@ -52,7 +52,7 @@ def predict_termination(
         One row per newer study: its ``label``, which is 1 if it was terminated, 0 if it was
         completed and otherwise null, and its ``risk`` of termination.
     """
-    studies = _described_studies(open_tables(spark, source))
+    studies = materialize(_described_studies(open_tables(spark, source)))
     is_older = F.col("received") < cutoff
     examples = studies.where(is_older & F.isnotnull("label")).withColumn("weight", F.lit(1))
     classifier = TokenClassifier.fit(examples, _PRIOR_STRENGTH)
@@ -63,28 +63,35 @@ def predict_termination(
 
 
 def _described_studies(tables: Tables) -> DataFrame:
-    uses = [F.bool_or(F.col("intervention_type") == kind) for kind in _INTERVENTION_TYPES]
-    kinds = F.array([F.when(used, kind) for used, kind in zip(uses, _INTERVENTION_TYPES)])
-    interventions = tables.staging("interventions").groupBy(STUDY_KEY).agg(kinds.alias("kinds"))
-    tokens = F.concat(
-        *[_tokens(name, F.array(folded(F.col(name).cast("string")))) for name in _FACTS],
-        *[_tokens(name, F.split(folded(name), ", ")) for name in _LISTS],
-        _tokens("intervention", F.col("kinds")),
+    """Each study with the day it was ``received``, its ``label`` and its features as ``tokens``."""
+    used = {
+        f"uses {kind}": F.bool_or(F.col("intervention_type") == kind) for kind in _INTERVENTION_TYPES
+    }
+    interventions = (
+        tables.staging("interventions")
+        .groupBy(STUDY_KEY)
+        .agg(*[is_used.alias(name) for name, is_used in used.items()])
     )
+    features = [
+        *[F.concat(F.lit(f"{name}="), folded(F.col(name).cast("string"))) for name in _FACTS],
+        *[_listed(name) for name in _LISTS],
+        *[F.when(F.col(name), name) for name in used],
+    ]
     status = F.col("overall_status")
+    label = F.when(status == TERMINATED, 1).when(status == COMPLETED, 0)
     return (
         keep_first(tables.staging(STUDIES), [STUDY_KEY], [F.asc(SERIAL)])
         .join(interventions, STUDY_KEY, "left")
         .select(
             STUDY_KEY,
             F.col("first_received_date").cast("date").alias("received"),
-            F.when(status == TERMINATED, 1).when(status == COMPLETED, 0).cast("long").alias("label"),
-            tokens.alias("tokens"),
+            label.cast("long").alias("label"),
+            F.split(F.concat_ws("\t", *features), "\t").alias("tokens"),
         )
     )
 
 
-def _tokens(name: str, values: Column) -> Column:
-    """``name=value`` for each of the values that is not null."""
-    present = F.array_compact(F.coalesce(values, F.array()))
-    return F.transform(present, lambda value: F.concat(F.lit(f"{name}="), value))
+def _listed(name: str) -> Column:
+    """``name=item`` for each item of a comma-separated cell, with tabs between them."""
+    items = F.replace(folded(name), F.lit(", "), F.lit(f"\t{name}="))
+    return F.concat(F.lit(f"{name}="), items)

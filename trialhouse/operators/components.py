@@ -1,19 +1,21 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node merges into the neighbour with the least hash. The graph shrinks by a constant
-factor on average, so even a long chain takes only logarithmically many passes, each cheaper than
-the last. No node's neighbours are ever gathered into a list.
+pass every node takes a short walk, always to the neighbour with the least hash, and merges into the
+least node that it visits. A star collapses at once and a chain shrinks by a constant factor, so the
+passes are logarithmically many, each cheaper than the last. No list of neighbours is ever built.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.operators.joins import spread_join
 from trialhouse.sources.scratch import materialize
 
+_WALK_LENGTH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph with their component.
@@ -36,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = _follow(earlier, roots)
+        merged_again = _step(earlier, "leader", roots)
+        roots = merged_again.select("node", F.coalesce("next", "leader").alias("leader"))
+    roots = materialize(roots)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -44,34 +48,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``node`` to a ``leader`` at most two edges away."""
+    """Map each ``node`` to the ``leader`` that it merges into."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    better_end = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
-    nearest = (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), better_end.alias("leader"))
+    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour")
+    preferred = materialize(
+        edges.select(both_ways)
         .groupBy("node")
-        .agg(F.min_by("leader", priority("leader")).alias("leader"))
+        .agg(F.min_by("neighbour", priority("neighbour")).alias("neighbour"))
     )
-    return _follow(nearest, nearest)
-
-
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Replace each leader in one mapping by its own leader in another, if it has one."""
-    onward = then.select(F.col("node").alias("leader"), F.col("leader").alias("next"))
-    followed = spread_join(first, onward, ["leader"], "left")
-    return followed.select("node", F.coalesce("next", "leader").alias("leader"))
+    walks = preferred.select("node", F.col("neighbour").alias("at"), F.col("neighbour").alias("leader"))
+    best = F.when(priority("next") < priority("leader"), F.col("next")).otherwise(F.col("leader"))
+    for _ in range(_WALK_LENGTH - 1):
+        walks = _step(walks, "at", preferred).select("node", F.col("next").alias("at"), best.alias("leader"))
+    return walks.select("node", "leader")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("src", "dst"):
-        moved = spread_join(edges, leaders.withColumnRenamed("node", end), [end])
-        edges = moved.drop(end).withColumnRenamed("leader", end)
+        edges = _step(edges, end, leaders).drop(end).withColumnRenamed("next", end)
     return (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .distinct()
     )
+
+
+def _step(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Add ``next``: the node to which a two-column mapping sends the one in ``column``, if any."""
+    return spread_join(rows, mapping.toDF(column, "next"), [column], "left")

@@ -34,7 +34,8 @@ def pagerank(
         .agg(F.sum("weight").alias("weight"))
     )
     nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    even_share = 1 / max(nodes.count(), 1)
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("degree") > links_per_slice)).first()
+    even_share = 1 / max(node_count, 1)
     slices = F.ceil(F.col("degree") / links_per_slice)
     transitions = materialize(
         spread_join(links, nodes, ["node"]).select(
@@ -44,20 +45,25 @@ def pagerank(
             (F.col("weight") / F.col("total")).alias("share"),
         )
     )
+    received = F.sum(F.col("score") * F.col("share"))
+    # Links run both ways, so a node receives over as many links as it has.
+    updated = [
+        F.count("*").alias("degree"),
+        ((1 - damping) * even_share + damping * received).alias("score"),
+    ]
+
+    def pass_on(scores: DataFrame) -> DataFrame:
+        # Without hubs, scores stay where they were summed, and an iteration takes one shuffle.
+        keys = ["node"]
+        if hubs:
+            keys.append("slice")
+            scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        sent = transitions.join(scores.hint("shuffle_hash"), keys)
+        return sent.groupBy("partner").agg(*updated).withColumnRenamed("partner", "node")
 
     scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
-    received = F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        sent = scores.select("node", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "score")
-        # Links run both ways, so a node receives over as many links as it has.
-        scores = (
-            transitions.join(sent.hint("shuffle_hash"), ["node", "slice"])
-            .groupBy(F.col("partner").alias("node"))
-            .agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) * even_share + damping * received).alias("score"),
-            )
-        )
+        scores = pass_on(scores)
         if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
             scores = materialize(scores)
     return scores

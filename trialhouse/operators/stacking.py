@@ -1,5 +1,6 @@
 """Stacking several tables so that one aggregation serves them all."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -17,17 +18,14 @@ def stack(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, str | int]]) -> DataFrame:
-    """Turn a short list of labels and counts into a DataFrame, without any Python task."""
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """Turn a short list of dicts into a DataFrame. ``createDataFrame`` would start Python tasks."""
+    records = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
-    def cell(name, value):
-        return F.lit(value).cast("string" if isinstance(value, str) else "long").alias(name)
 
-    records = [F.struct([cell(*item) for item in row.items()]) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(records)))
-
-
-def with_zero_rows(counts: DataFrame, names: Iterable[str], label: str = "table_name") -> DataFrame:
-    """Give every name a row in a per-name table of counts; those it lacks get zeros."""
-    expected = literal_rows(counts.sparkSession, [{label: name} for name in names])
-    return expected.join(counts, label, "left").fillna(0)
+def with_zero_rows(counts: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """Complete counts per ``table_name`` with a row of zeros for each table that they lack."""
+    names = [{"table_name": table} for table in tables]
+    expected = literal_rows(counts.sparkSession, names, "table_name: string")
+    return expected.join(counts, "table_name", "left").fillna(0)

@@ -106,8 +106,9 @@ def _infer_places(named: DataFrame) -> DataFrame:
 
     possible_clues = F.array(clue("city"), clue("country", "zip"), clue("country"), clue("zip"))
     place = F.struct("city", "country")
+    complete, incomplete = named.where(_has_place()), named.where(~_has_place())
     unambiguous = (
-        named.where(_has_place())
+        spread_join(complete, incomplete.select("name").distinct(), ["name"])
         .withColumn("clue", F.explode(possible_clues))
         .where(F.col("clue") != clue())
         .groupBy("clue")
@@ -115,40 +116,53 @@ def _infer_places(named: DataFrame) -> DataFrame:
         .where(F.col("place") == F.col("other_place"))
     )
     own_clue = F.when(F.isnotnull("city"), clue("city")).otherwise(clue("country", "zip"))
-    incomplete = named.where(~_has_place()).withColumn("clue", own_clue)
-    completed = spread_join(incomplete, unambiguous, ["clue"], "left").withColumns(
+    looked_up = spread_join(incomplete.withColumn("clue", own_clue), unambiguous, ["clue"], "left")
+    completed = looked_up.withColumns(
         {
             "city": F.coalesce("city", "place.city"),
             "country": F.coalesce("country", "place.country"),
             "matched_by": F.when(F.isnotnull("place"), "inferred_place").otherwise("name"),
         }
     )
-    complete = named.where(_has_place()).withColumn("matched_by", F.lit("name"))
+    complete = complete.withColumn("matched_by", F.lit("name"))
     return complete.unionByName(completed.select(complete.columns))
 
 
 def _misspellings(named: DataFrame) -> DataFrame:
     """The ``intended`` name of each facility that is only a misspelling of another."""
-    weighted = (
+    usual_zip = F.max(F.when(F.isnotnull("zip"), F.struct("studies", "zip")))["zip"]
+    marks = place_names.distinguishing_marks(F.col("name"))
+    facilities = materialize(
         named.where(_has_place())
         .groupBy(*_FACILITY)
-        .agg(
-            F.sum("studies").alias("studies"),
-            F.max(F.when(F.isnotnull("zip"), F.struct("studies", "zip")))["zip"].alias("zip"),
-        )
+        .agg(F.min(SERIAL).alias("id"), F.sum("studies").alias("studies"), usual_zip.alias("zip"))
         .where(F.isnotnull("zip"))
-        .withColumn("marks", place_names.distinguishing_marks(F.col("name")))
-        .withColumn("signature", F.explode(place_names.slip_signatures(F.col("name"))))
+        .withColumn("area", F.array("city", "country", "zip", marks))
     )
-    block = ["city", "country", "zip", "marks", "signature"]
-    established = (
-        weighted.where(F.col("studies") >= MISSPELLING_RATIO)
-        .groupBy(*block)
-        .agg(F.max(F.struct("studies", "name")).alias("common"))
+    # There is a signature for every letter, so these rows carry numbers only.
+    signatures = facilities.select(
+        "id",
+        "studies",
+        F.xxhash64("area").alias("area"),
+        F.explode(place_names.slip_signatures(F.col("name"))).alias("signature"),
     )
-    return (
-        spread_join(weighted, established, block)
+    commonest = (
+        signatures.where(F.col("studies") >= MISSPELLING_RATIO)
+        .groupBy("area", "signature")
+        .agg(F.max(F.struct("studies", "id")).alias("common"))
+    )
+    suspects = (
+        spread_join(signatures, materialize(commonest), ["area", "signature"])
         .where(F.col("common.studies") >= MISSPELLING_RATIO * F.col("studies"))
+        .select("id", F.col("common.id").alias("common_id"))
+    )
+    common = facilities.select(
+        F.col("id").alias("common_id"), F.struct("studies", "name", "area").alias("common")
+    )
+    return (
+        suspects.join(facilities, "id")
+        .join(common, "common_id")
+        .where(F.col("area") == F.col("common.area"))
         .where(place_names.is_one_slip_apart(F.col("name"), F.col("common.name")))
         .groupBy(*_FACILITY)
         .agg(F.max("common")["name"].alias("intended"))

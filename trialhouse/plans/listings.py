@@ -6,9 +6,9 @@ multiply. A listing is as large as its tables; each run logs its first rows as a
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.operators.joins import many_to_many_left_join, spread_join
@@ -33,15 +33,24 @@ class Listing:
 
     def rows(self) -> DataFrame:
         """The whole listing."""
-        return self._joined().select(*self.columns)
+        join = many_to_many_left_join if self.keep_unmatched else spread_join
+        return join(self.records, self.details, [STUDY_KEY]).select(*self.columns)
 
-    def preview(self, count: int = PREVIEW_ROWS) -> DataFrame:
-        """Its first rows, in the order in which their records stand in the extract."""
-        return first_rows(self._joined(), SERIAL, count, [SERIAL, *self.columns])
+    def preview(self, count: int) -> DataFrame:
+        """Its first rows, with and by the ``serialid`` of their records.
 
-    def _joined(self) -> DataFrame:
-        join = many_to_many_left_join if self.keep_unmatched else spread_join
-        return join(self.records, self.details, [STUDY_KEY])
+        Each listed record gives at least one row, so only the first ``count`` of them are joined.
+        """
+        listed = self.records
+        if not self.keep_unmatched:
+            studies = self.details.select(STUDY_KEY).distinct()
+            listed = spread_join(listed, studies, [STUDY_KEY])
+        opening = replace(self, records=listed, columns=(SERIAL, *self.columns)).up_to(count)
+        return first_rows(opening.rows(), SERIAL, count)
+
+    def up_to(self, count: int) -> "Listing":
+        """The part of the listing that its first ``count`` records give."""
+        return replace(self, records=self.records.orderBy(SERIAL).limit(count))
 
 
 def _with_sponsors(tables: Tables, records: DataFrame, *columns: str) -> Listing:
@@ -117,8 +126,7 @@ def run_listing(spark: SparkSession, source: Source, name: str, preview: int) ->
     """Log the first ``preview`` rows of a listing, unless that is 0, and return all of it."""
     listing = LISTINGS[name](open_tables(spark, source))
     if preview:
-        lines = listing.preview(preview).select(_as_json(listing)).collect()
-        log.info("preview of %s:\n%s", name, "\n".join(line.record for line in lines))
+        log.info("preview of %s:\n%s", name, "\n".join(_preview_lines(listing, preview)))
     return listing.rows()
 
 
@@ -172,5 +180,14 @@ def listing_previews(spark: SparkSession, source: Source, *, rows: int = PREVIEW
     return stack(previews, label="listing")
 
 
-def _as_json(listing: Listing):
+def _preview_lines(listing: Listing, count: int) -> list[str]:
+    """Try the earliest records, which needs no shuffle; if too few have a study, search them all."""
+    earliest = replace(listing, columns=(SERIAL, *listing.columns)).up_to(10 * count)
+    lines = first_rows(earliest.rows(), SERIAL, count).select(_as_json(listing)).collect()
+    if len(lines) < count:
+        lines = listing.preview(count).select(_as_json(listing)).collect()
+    return [line.record for line in lines]
+
+
+def _as_json(listing: Listing) -> Column:
     return F.to_json(F.struct(*listing.columns), {"ignoreNullFields": "false"}).alias("record")

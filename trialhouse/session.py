@@ -2,10 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-# Reports rely on adaptive execution to size their partitions and to split hot join keys.
 _SETTINGS = {
+    # Reports rely on adaptive execution to size their partitions and to split hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line of every expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

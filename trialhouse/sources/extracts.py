@@ -65,10 +65,9 @@ def read_cells(
     parts. Only gzip files cannot be cut.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header, largest_file = _inspect(spark, paths)
+    header, is_split = _inspect(spark, paths, max_file_bytes)
     titles = next(csv.reader([header]))
     names = _column_names(titles, aliases or {})
-    is_split = largest_file > max_file_bytes
     reader = spark.read.schema(StructType([StructField(title, TEXT) for title in titles])).options(
         **_DIALECT,
         header=not is_split,
@@ -123,15 +122,15 @@ def write_extract(
     ).csv(path)
 
 
-def _inspect(spark: SparkSession, paths: list[str]) -> tuple[str, int]:
-    """An extract's header line, and the size of its largest file that could be cut."""
+def _inspect(spark: SparkSession, paths: list[str], max_file_bytes: int) -> tuple[str, bool]:
+    """An extract's header line, and whether it has a file that should be cut."""
     lines = spark.read.text(paths, lineSep="\n")
-    first = lines.first()
+    first = lines.where("_metadata.file_block_start = 0").first()
     if first is None or not first.value.strip():
         raise ExtractError(f"no header in {paths}")
-    listed = spark.read.format("binaryFile").load(paths).where(~F.col("path").endswith(".gz"))
-    largest = listed.select("length").orderBy(F.desc("length")).first()
-    return first.value, largest.length if largest else 0
+    can_be_cut = ~F.col("_metadata.file_name").endswith(".gz")
+    too_large = lines.where(can_be_cut & (F.col("_metadata.file_size") > max_file_bytes))
+    return first.value, not too_large.isEmpty()
 
 
 def _column_names(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:

@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 from trialhouse.layers import to_modeled
 from trialhouse.operators.joins import spread_join
 from trialhouse.schema import MODELS, STUDY_KEY, TEXT
+from trialhouse.sources.scratch import materialize, scratch_folder
 from trialhouse.sources.versioned import AppendTable
 from trialhouse.sources.warehouse import LIVE, Warehouse
-from trialhouse.streaming.runtime import first_sightings, start_job, write_step
+from trialhouse.streaming.runtime import first_sightings, start_job
 
 ACCEPTED = "accepted"
 
@@ -41,22 +42,19 @@ def start_intervention_validation(
 
     A reloaded row is dropped, however long after its first copy it arrives.
     """
+    spark = warehouse.spark
     accepted, quarantine = accepted_interventions(warehouse), quarantined_interventions(warehouse)
-    known = studies.select(STUDY_KEY).distinct().withColumn("known", F.lit(True))
-    verdict = (
-        F.when(F.isnull(STUDY_KEY), "null_key")
-        .when(F.isnull("known"), "unknown_study")
-        .otherwise(ACCEPTED)
-    )
+    known = materialize(studies.select(STUDY_KEY).distinct()).withColumn("known", F.lit(True))
+    fault = F.when(F.isnull(STUDY_KEY), "null_key").otherwise("unknown_study")
+    workspace = f"{scratch_folder(spark, 'batch')}/rows"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        matched = spread_join(batch, known, [STUDY_KEY], "left")
-        checked = matched.select(*_SCHEMA.names, verdict.alias("verdict")).persist()
-        is_accepted = F.col("verdict") == ACCEPTED
-        try:
-            write_step(accepted, batch_id, checked.where(is_accepted).drop("verdict"))
-            write_step(quarantine, batch_id, checked.where(~is_accepted))
-        finally:
-            checked.unpersist()
+        # The batch is computed once for both tables. Reading it back also takes the joins out of the
+        # stream's session, in which Spark turns off the adaptive splitting of hot keys.
+        batch.write.parquet(workspace, mode="overwrite")
+        matched = spread_join(spark.read.schema(_SCHEMA).parquet(workspace), known, [STUDY_KEY], "left")
+        is_known = F.isnotnull("known")
+        accepted.write(batch_id, matched.where(is_known).drop("known"))
+        quarantine.write(batch_id, matched.where(~is_known).drop("known").withColumn("verdict", fault))
 
     return start_job(first_sightings(to_modeled(arrivals, "interventions")), route, accepted, every)

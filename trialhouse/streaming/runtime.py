@@ -27,9 +27,10 @@ _STATE_ON_DISK = {
 def read_arrivals(
     spark: SparkSession, inbox: str | os.PathLike, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, under a staging table's declared schema."""
+    """Stream the Parquet files that arrive in or below a folder, under a staging table's schema."""
     reader = spark.readStream.schema(STAGING_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(os.fspath(inbox))
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.parquet(os.fspath(inbox))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
