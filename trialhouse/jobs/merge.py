@@ -1,6 +1,8 @@
 """Keeping a table of each study's newest version current, without rebuilding it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,28 +11,28 @@ from trialhouse.schema import SERIAL, STAGING_SCHEMAS, STUDIES, STUDY_KEY, TEXT
 from trialhouse.sources.versioned import UpsertTable
 from trialhouse.sources.warehouse import LIVE, TableExistsError, Target, open_warehouse
 
-TRACKED_COLUMNS = (STUDY_KEY, "overall_status", "enrollment", "last_changed_date", SERIAL)
-
-# ``action`` says how a row got there: "kept" from the first load, "inserted" or "updated".
-_SCHEMA = (
-    StructType([STAGING_SCHEMAS[STUDIES][name] for name in TRACKED_COLUMNS])
-    .add("action", TEXT)
-    .add("previous_status", TEXT)
-)
 
+def current_studies(
+    spark: SparkSession, target: Target, name: str = "current_studies", columns: Sequence[str] = ()
+) -> UpsertTable:
+    """Open a table of current studies in a warehouse's live layer.
 
-def current_studies(spark: SparkSession, target: Target, name: str = "current_studies") -> UpsertTable:
-    """Open a table of current studies in a warehouse's live layer."""
-    return UpsertTable(spark, open_warehouse(spark, target).path(LIVE, name), _SCHEMA, [STUDY_KEY])
+    It holds the given ``columns`` of the studies extract, or all of them. ``action`` says how a row
+    got there: ``kept`` from the first load, ``inserted`` or ``updated``. An updated row also has
+    its study's ``previous_status``.
+    """
+    extract = STAGING_SCHEMAS[STUDIES]
+    schema = StructType([extract[column] for column in columns or extract.names])
+    schema = schema.add("action", TEXT).add("previous_status", TEXT)
+    return UpsertTable(spark, open_warehouse(spark, target).path(LIVE, name), schema, [STUDY_KEY])
 
 
 def load_base(table: UpsertTable, versions: DataFrame) -> None:
     """Fill an empty table of current studies with the newest of each study's ``versions``."""
     if table.next_step() > 0:
         raise TableExistsError(f"{table.path} has been loaded already")
-    newest = newest_versions(versions.select(*TRACKED_COLUMNS))
     origin = {"action": F.lit("kept"), "previous_status": F.lit(None).cast(TEXT)}
-    table.write(0, newest.withColumns(origin))
+    table.write(0, newest_versions(versions).withColumns(origin).select(table.schema.names))
 
 
 def merge_updates(table: UpsertTable, versions: DataFrame, step: int | None = None) -> DataFrame:
@@ -47,24 +49,25 @@ def merge_updates(table: UpsertTable, versions: DataFrame, step: int | None = No
     Returns:
         The rows that the step wrote.
     """
-
-    def recency(side: str):
-        return F.struct(f"{side}.last_changed_date", f"{side}.{SERIAL}")
-
-    arrived = newest_versions(versions.select(*TRACKED_COLUMNS))
-    # Unlike the outer join below, the semi join can leave the stored table unshuffled.
-    stored = table.read().join(arrived.select(STUDY_KEY), STUDY_KEY, "left_semi")
-    is_new = F.isnull("stored.action")
+    arrived = newest_versions(versions)
+    # The stored table meets only the arriving keys, so it is not shuffled as long as they are few.
+    stored = (
+        table.read()
+        .select(STUDY_KEY, F.col("overall_status").alias("previous_status"), _recency().alias("stored"))
+        .join(versions.select(STUDY_KEY).distinct(), STUDY_KEY, "left_semi")
+    )
+    is_new = F.isnull("stored")
     changes = (
-        arrived.alias("arrived")
-        .join(stored.alias("stored"), STUDY_KEY, "left")
-        .where(is_new | (recency("arrived") > recency("stored")))
-        .select(
-            *[f"arrived.{name}" for name in TRACKED_COLUMNS],
-            F.when(is_new, "inserted").otherwise("updated").alias("action"),
-            F.col("stored.overall_status").alias("previous_status"),
-        )
+        arrived.join(stored, STUDY_KEY, "left")
+        .where(is_new | (_recency() > F.col("stored")))
+        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+        .select(table.schema.names)
     )
     step = table.next_step() if step is None else step
     table.write(step, changes)
     return table.written_by(step)
+
+
+def _recency() -> Column:
+    """Orders a study's versions from oldest to newest; inside a struct, null compares as least."""
+    return F.struct("last_changed_date", SERIAL)

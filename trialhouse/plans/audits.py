@@ -6,7 +6,7 @@ with a third of all rows therefore reaches the later joins as a single row. Keys
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.operators.stacking import stack, with_zero_rows
@@ -58,23 +58,33 @@ def profile_staging_layer(
 ) -> DataFrame:
     """Rows, keys and broken foreign keys of each loaded table, to learn how the tables relate."""
     registry = open_tables(spark, source)
-    return key_profile(_staged(registry, tables), registry.staging(STUDIES))
+    return key_profile(_read(registry, tables), registry.staging(STUDIES))
 
 
 def audit_key_uniqueness(
-    spark: SparkSession, source: Source, *, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: Source,
+    *,
+    tables: Sequence[str] = CORE_TABLES,
+    layer: str = "staging",
 ) -> DataFrame:
-    """Rows against distinct study keys in each loaded table, and whether the two agree."""
-    profile = key_profile(_staged(open_tables(spark, source), tables))
+    """Rows against distinct study keys in each table of a layer, and whether the two agree."""
+    profile = key_profile(_read(open_tables(spark, source), tables, layer))
     is_key = F.col("row_count") == F.col("key_count")
     return profile.select("table_name", "row_count", "key_count", is_key.alias("is_key"))
 
 
 def audit_foreign_keys(
-    spark: SparkSession, source: Source, *, tables: Sequence[str] = CHILD_TABLES
+    spark: SparkSession,
+    source: Source,
+    *,
+    tables: Sequence[str] = CHILD_TABLES,
+    layer: str = "staging",
 ) -> DataFrame:
-    """How many rows of each loaded child table belong to no known study."""
-    return profile_staging_layer(spark, source, tables=tables).select("table_name", "orphan_rows")
+    """How many rows of each child table in a layer belong to no known study."""
+    registry = open_tables(spark, source)
+    profile = key_profile(_read(registry, tables, layer), registry.staging(STUDIES))
+    return profile.select("table_name", "orphan_rows")
 
 
 def audit_candidate_keys(
@@ -103,10 +113,15 @@ def audit_candidate_keys(
 
 
 def audit_duplicate_keys(
-    spark: SparkSession, source: Source, *, tables: Sequence[str] = CORE_TABLES
+    spark: SparkSession,
+    source: Source,
+    *,
+    tables: Sequence[str] = CORE_TABLES,
+    layer: str = "staging",
 ) -> DataFrame:
-    """Every study key that stands on several rows of a loaded table."""
-    return rows_per_key(_staged(open_tables(spark, source), tables)).where(F.col("row_count") > 1)
+    """Every study key that stands on several rows of a table in a layer."""
+    counts = rows_per_key(_read(open_tables(spark, source), tables, layer))
+    return counts.where(F.col("row_count") > 1)
 
 
 def audit_singleton_keys(
@@ -116,7 +131,7 @@ def audit_singleton_keys(
     tables: Sequence[str] = ("clinical_results", "collaborators", "contacts", "interventions"),
 ) -> DataFrame:
     """Every study key that stands on just one row, to tell one-to-one from one-to-many tables."""
-    return rows_per_key(_staged(open_tables(spark, source), tables)).where(F.col("row_count") == 1)
+    return rows_per_key(_read(open_tables(spark, source), tables)).where(F.col("row_count") == 1)
 
 
 def audit_orphans(
@@ -139,7 +154,7 @@ def audit_duplicate_records(
     """Per modeled table and study, the records that are listed more than once."""
     return (
         _copies_per_record(open_tables(spark, source), tables)
-        .where(F.col(STUDY_KEY).isNotNull() & (F.col("copies") > 1))
+        .where(_is_repeated())
         .groupBy("table_name", STUDY_KEY)
         .agg(
             F.count("*").alias("repeated_records"),
@@ -149,6 +164,13 @@ def audit_duplicate_records(
     )
 
 
+def list_duplicate_records(
+    spark: SparkSession, source: Source, *, table: str = "locations"
+) -> DataFrame:
+    """The records of one modeled table that are listed more than once, with their ``copies``."""
+    return _count_copies(open_tables(spark, source), table).where(_is_repeated())
+
+
 def audit_dedup_loss(
     spark: SparkSession, source: Source, *, tables: Sequence[str] = CHILD_TABLES
 ) -> DataFrame:
@@ -171,13 +193,20 @@ def audit_dedup_loss(
     return with_zero_rows(losses, tables)
 
 
-def _staged(registry: Tables, tables: Iterable[str]) -> dict[str, DataFrame]:
-    return {table: registry.staging(table) for table in tables}
+def _read(registry: Tables, tables: Iterable[str], layer: str = "staging") -> dict[str, DataFrame]:
+    readers = {"staging": registry.staging, "modeled": registry.modeled, "curated": registry.curated}
+    return {table: readers[layer](table) for table in tables}
+
+
+def _count_copies(registry: Tables, table: str) -> DataFrame:
+    records = registry.modeled(table).groupBy(*MODELS[table].record_key)
+    return records.agg(F.count("*").alias("copies"))
 
 
 def _copies_per_record(registry: Tables, tables: Iterable[str]) -> DataFrame:
-    def count_copies(table: str) -> DataFrame:
-        records = registry.modeled(table).groupBy(*MODELS[table].record_key)
-        return records.agg(F.count("*").alias("copies")).select(STUDY_KEY, "copies")
+    return stack({t: _count_copies(registry, t).select(STUDY_KEY, "copies") for t in tables})
+
 
-    return stack({table: count_copies(table) for table in tables})
+def _is_repeated() -> Column:
+    """Rows without a key may be of different studies, so they are not taken for copies."""
+    return F.isnotnull(STUDY_KEY) & (F.col("copies") > 1)

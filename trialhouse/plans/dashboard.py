@@ -208,22 +208,28 @@ def _status_comparison(min_percent: float, totals: Totals | None) -> Statement:
 
 
 def _condition_comparison(top: int, totals: Totals | None) -> Statement:
-    all_studies = f"{totals[0]:d}" if totals else "(SELECT sum(count) FROM study_counts)"
+    all_studies = f"{totals[0]:d}" if totals else "(SELECT sum(count + others) FROM study_counts)"
     all_trials = f"{totals[1]:d}" if totals else "(SELECT sum(count) FROM trial_counts)"
     text = f"""
-        WITH study_counts AS (
-            SELECT condition, count(*) AS count FROM {{clinical_studies_main}} GROUP BY condition
-        ),
-        trial_counts AS (
+        WITH trial_counts AS (
             SELECT condition, count(*) AS count FROM {{birds_eye}} GROUP BY condition
         ),
         favourites AS (
             SELECT * FROM trial_counts ORDER BY count DESC, condition LIMIT {top:d}
+        ),
+        study_counts AS (
+            SELECT /*+ BROADCAST(favourites) */
+                   favourites.condition,
+                   count(favourites.condition) AS count,
+                   count_if(favourites.condition IS NULL) AS others
+            FROM {{clinical_studies_main}} AS study
+            LEFT JOIN favourites ON favourites.condition = study.condition
+            GROUP BY favourites.condition
         )
-        SELECT /*+ BROADCAST(favourites) */
-               {_REGISTRY} AS dataset, condition, count,
+        SELECT {_REGISTRY} AS dataset, condition, count,
                try_divide(count, {all_studies}) * 100 AS percent
-        FROM study_counts LEFT SEMI JOIN favourites USING (condition)
+        FROM study_counts
+        WHERE others = 0
         UNION ALL
         SELECT {_PHARMA}, condition, count, try_divide(count, {all_trials}) * 100
         FROM favourites

@@ -1,15 +1,14 @@
 """Do large drug firms break new ground, or crowd into diseases and drugs that are well studied?"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialhouse.functions.measures import COMPLETED
 from trialhouse.functions.text import folded, has_text
 from trialhouse.operators.joins import spread_join
-from trialhouse.operators.ranking import top_per_group
-from trialhouse.operators.stacking import union_all
 from trialhouse.plans.cohorts import cohort, studies_with_pharma_flag
 from trialhouse.schema import STUDY_KEY
+from trialhouse.sources.scratch import materialize
 from trialhouse.sources.tables import Source, Tables, open_tables
 
 LATE_PHASES = ("Phase 3", "Phase 4")
@@ -61,8 +60,9 @@ def entry_into_treated_conditions(spark: SparkSession, source: Source) -> DataFr
     counts_itself = F.coalesce(F.col("precedent_from") <= F.col("start_date"), F.lit(False))
     start = [F.col("start_date"), F.col("cohort"), counts_itself.cast("int")]
     completion = [F.col("precedent_from"), F.lit(None), F.lit(0)]
+    both = F.stack(F.lit(2), *start, *completion).alias("day", "cohort", "own")
     calendar = (
-        studies.select("condition", F.stack(F.lit(2), *start, *completion).alias("day", "cohort", "own"))
+        studies.select("condition", both)
         .where(F.isnotnull("day"))
         .groupBy("condition", "day", "cohort", "own")
         .agg(F.count("*").alias("events"))
@@ -71,17 +71,16 @@ def entry_into_treated_conditions(spark: SparkSession, source: Source) -> DataFr
     so_far = Window.partitionBy("condition").orderBy("day")
     completed_so_far = F.sum(F.when(is_start, 0).otherwise(events)).over(so_far)
     treated = F.sum(F.when(F.col("precedents") > 0, events).otherwise(0))
+    precedents = F.sum(F.col("precedents").cast("double") * events)
     return (
         calendar.withColumn("precedents", completed_so_far - F.col("own"))
         .where(is_start)
-        .groupBy(F.year("day").cast("long").alias("start_year"), "cohort")
+        .groupBy(_start_year("day"), "cohort")
         .agg(
             F.sum(events).alias("studies"),
             treated.alias("treated_studies"),
             (treated / F.sum(events)).alias("treated_share"),
-            (F.sum(F.col("precedents").cast("double") * events) / F.sum(events)).alias(
-                "avg_precedents"
-            ),
+            (precedents / F.sum(events)).alias("avg_precedents"),
         )
     )
 
@@ -99,13 +98,13 @@ def new_drug_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("drug") != "placebo")
     )
     studies = studies_with_pharma_flag(tables, "start_date").where(F.isnotnull("start_date"))
-    trials = spread_join(tested, studies, [STUDY_KEY])
+    trials = materialize(spread_join(tested, studies, [STUDY_KEY]))
     debuts = trials.groupBy("drug").agg(F.min("start_date").alias("start_date"))
     return (
         spread_join(trials, debuts.withColumn("debut", F.lit(True)), ["drug", "start_date"], "left")
         .groupBy(STUDY_KEY, "start_date", "is_pharma")
         .agg(F.bool_or("debut").alias("is_novel"))
-        .groupBy(F.year("start_date").cast("long").alias("start_year"), cohort())
+        .groupBy(_start_year("start_date"), cohort())
         .agg(F.count("*").alias("studies"), F.count_if("is_novel").alias("novel_studies"))
         .withColumn("novel_share", F.col("novel_studies") / F.col("studies"))
     )
@@ -117,30 +116,36 @@ def sponsor_concentration_by_year(spark: SparkSession, source: Source) -> DataFr
     ``concentration`` is the Herfindahl index: the sum of all sponsors' squared shares.
     """
     columns = ["lead_sponsor_agency", "lead_sponsor_agency_class", "start_date"]
-    sponsors = (
+    # Sponsors of equal size are counted together. Among n studies there are at most sqrt(2n)
+    # different sizes, so ranking these needs no large window.
+    sizes = (
         studies_with_pharma_flag(open_tables(spark, source), *columns)
         .where(F.col("lead_sponsor_agency_class") == "Industry")
         .where(F.isnotnull("start_date") & has_text("lead_sponsor_agency"))
-        .groupBy(
-            F.year("start_date").cast("long").alias("start_year"),
-            folded("lead_sponsor_agency").alias("sponsor"),
-        )
-        .agg(F.count("*").alias("led"), F.count_if("is_pharma").alias("pharma_led"))
+        .groupBy(_start_year("start_date"), folded("lead_sponsor_agency"))
+        .agg(F.count("*").alias("size"), F.count_if("is_pharma").alias("pharma_studies"))
+        .groupBy("start_year", "size")
+        .agg(F.count("*").alias("sponsors"), F.sum("pharma_studies").alias("pharma_studies"))
     )
-    leaders = top_per_group(sponsors, ["start_year"], [F.desc("led")], 10)
-    studies = F.sum("led")
+    size, sponsors = F.col("size"), F.col("sponsors")
+    larger = F.sum(sponsors).over(Window.partitionBy("start_year").orderBy(size.desc())) - sponsors
+    studies = F.sum(size * sponsors)
     return (
-        union_all([sponsors, leaders.select("start_year", F.col("led").alias("led_by_top_ten"))])
+        sizes.withColumn("in_top_ten", F.greatest(F.least(sponsors, 10 - larger), F.lit(0)))
         .groupBy("start_year")
         .agg(
             studies.alias("studies"),
-            F.count("led").alias("sponsors"),
-            (F.sum("led_by_top_ten") / studies).alias("top_ten_share"),
-            (F.sum(F.pow("led", 2)) / F.pow(studies, 2)).alias("concentration"),
-            (F.sum("pharma_led") / studies).alias("pharma_share"),
+            F.sum(sponsors).alias("sponsors"),
+            (F.sum(size * F.col("in_top_ten")) / studies).alias("top_ten_share"),
+            (F.sum(size**2 * sponsors) / studies**2).alias("concentration"),
+            (F.sum("pharma_studies") / studies).alias("pharma_share"),
         )
     )
 
 
+def _start_year(day: str) -> Column:
+    return F.year(day).cast("long").alias("start_year")
+
+
 def _drugs(tables: Tables) -> DataFrame:
     return tables.modeled("interventions").where(F.col("intervention_type") == "Drug")

@@ -43,6 +43,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         audits.audit_duplicate_keys,
         audits.audit_singleton_keys,
         audits.audit_duplicate_records,
+        audits.list_duplicate_records,
         audits.audit_orphans,
         audits.audit_dedup_loss,
         listings.experimental_arm_sponsors,

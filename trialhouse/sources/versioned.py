@@ -107,7 +107,9 @@ class UpsertTable(VersionedTable):
         # The base meets only the changed keys, so it is not shuffled as long as they are few.
         changed = changes.select(*self.keys)
         kept = base.join(changed, [base[k].eqNullSafe(changed[k]) for k in self.keys], "left_anti")
-        return kept.unionByName(keep_first(changes, self.keys, [F.desc("_step")]).drop("_step"))
+        if len(recent) > 1:
+            changes = keep_first(changes, self.keys, [F.desc("_step")])
+        return kept.unionByName(changes.drop("_step"))
 
     def write(self, step: int, rows: DataFrame) -> None:
         super().write(step, rows)

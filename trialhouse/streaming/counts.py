@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
-from trialhouse.jobs.merge import TRACKED_COLUMNS, current_studies, merge_updates
+from trialhouse.jobs.merge import current_studies, merge_updates
 from trialhouse.plans.cohorts import cohort
-from trialhouse.schema import INTEGER, STUDY_KEY, TEXT
+from trialhouse.schema import INTEGER, SERIAL, STUDY_KEY, TEXT
 from trialhouse.sources.versioned import SnapshotTable
 from trialhouse.sources.warehouse import LIVE, Warehouse
 from trialhouse.streaming.runtime import first_sightings, start_job, write_step
 
+STATUS_COLUMNS = (STUDY_KEY, "overall_status", "last_changed_date", SERIAL)
+
 
 def status_counts(warehouse: Warehouse) -> SnapshotTable:
     """The number of studies per cohort and current status."""
@@ -41,7 +43,7 @@ def start_status_counts(
     Each batch is merged into a table of current studies. A revision moves its study from one
     status to another, and an older version that arrives late changes nothing.
     """
-    current = current_studies(warehouse.spark, warehouse, "counted_studies")
+    current = current_studies(warehouse.spark, warehouse, "counted_studies", STATUS_COLUMNS)
     counts = status_counts(warehouse)
     listed = pharma_trials.select(STUDY_KEY).distinct().withColumn("is_pharma", F.lit(True))
     was_counted = (F.col("action") == "updated").cast("int")
@@ -52,7 +54,7 @@ def start_status_counts(
         differences = revised.select(cohort(), moves.alias("overall_status", "studies"))
         counts.write(batch_id, _added_up(counts.read(), differences))
 
-    return start_job(arrivals.select(*TRACKED_COLUMNS), recount, counts, every)
+    return start_job(arrivals.select(*STATUS_COLUMNS), recount, counts, every)
 
 
 def start_monthly_registrations(
