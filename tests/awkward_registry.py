@@ -30,6 +30,7 @@ _ORGANISATIONS = [
     *[f"Lab {number}" for number in range(25)],
 ]
 _PROTOCOLS = ["", "007", "7", "P-1", "P-2"]
+_COMPOUNDS = [f"X-{number}" for number in range(9)]
 _CLASSES = ["Industry", "Industry", "NIH", "U.S. Fed", "Other", "Network"]
 _STATUSES = [*["Completed"] * 30, *["Terminated"] * 10, *["Recruiting"] * 3, "completed"]
 
@@ -56,7 +57,7 @@ _BY_COLUMN = {
     "phone_ext": ["12", "-3", "0", ""],
     "degrees": ["yes", "NO", "True"],
     "intervention_type": ["Drug", "Drug", "Device", "drug"],
-    "intervention_name": ["Placebo", " PLACEBO", "", "Élan", "élan ", *map("X-{}".format, range(9))],
+    "intervention_name": ["Placebo", " PLACEBO", "", "Élan", "élan ", *_COMPOUNDS],
     "measure": ["Safety", " SAFETY", "Adverse events", "Survival", ""],
     "facility_name": ["North Med. Ctr.", "NORTH MEDICAL CENTRE", "Study Site", "医院", "", "..."],
     "facility_city": ["Houston", " HOUSTON", "", *[f"São Town {n}" for n in range(14)]],

@@ -16,7 +16,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def staging_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    """A staging table. Columns that a row omits are null, and serial ids default to its position."""
+    """A staging table. Omitted columns are null; a serial id defaults to the row's position."""
     schema = STAGING_SCHEMAS[table]
     rows = [{SERIAL: position, **row} for position, row in enumerate(rows, start=1)]
     assert {name for row in rows for name in row} <= {*schema.names, SERIAL}
@@ -67,7 +67,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -23,7 +23,8 @@ def test_all_reports_are_listed_with_their_purpose(capsys):
 def test_a_report_takes_parameters_and_writes_its_result(spark, medium, tmp_path):
     output = str(tmp_path / "result")
     parameters = ["--set", "agency_class=NIH", "--set", "rows=3"]
-    assert main(["report", "lookup_collaborators", "--staging", medium, "--output", output, *parameters]) == 0
+    where = ["--staging", medium, "--output", output]
+    assert main(["report", "lookup_collaborators", *where, *parameters]) == 0
     assert tuples(spark.read.parquet(output), "collaborator_agency_class") == [("NIH",)] * 3
 
 
@@ -33,7 +34,7 @@ def test_a_bad_parameter_is_explained(spark, small, caplog, assignment):
     assert "rows" in caplog.text
 
 
-def test_a_failed_refresh_exits_with_an_error_and_can_be_resumed(spark, small, warehouse, tmp_path, capsys):
+def test_a_failed_refresh_can_be_resumed(spark, small, warehouse, tmp_path, capsys):
     source, extracts = StagingFolder(spark, small), tmp_path / "extracts"
     where = ["--warehouse", warehouse.root]
     command = ["refresh", str(extracts), *where, "--tables", STUDIES, "collaborators"]
@@ -58,21 +59,25 @@ def test_tables_are_built_curated_and_published(spark, small, warehouse, capsys)
 
 
 def test_a_newer_extract_is_merged(spark, small, warehouse, tmp_path):
-    source, update, output = StagingFolder(spark, small), str(tmp_path / "new"), str(tmp_path / "out")
+    source = StagingFolder(spark, small)
+    update, output = str(tmp_path / "new"), str(tmp_path / "out")
     write_extract(source.staging(STUDIES).withColumn("serialid", F.col("serialid") + 10**9), update)
-    assert main(["merge", update, "--warehouse", warehouse.root, "--staging", small, "--output", output]) == 0
+    where = ["--warehouse", warehouse.root, "--staging", small, "--output", output]
+    assert main(["merge", update, *where]) == 0
     assert tuples(spark.read.parquet(output)) == [("updated", source.keys(STUDIES).count())]
 
 
 def test_an_unknown_extract_is_staged(spark, warehouse, tmp_path):
     (tmp_path / "grants.csv").write_text("Grant,Amount\n007,12\n")
-    assert main(["detect", "grants", str(tmp_path / "grants.csv"), "--warehouse", warehouse.root]) == 0
+    where = ["--warehouse", warehouse.root]
+    assert main(["detect", "grants", str(tmp_path / "grants.csv"), *where]) == 0
     assert tuples(warehouse.staging("grants")) == [("007", 12)]
 
 
 def test_a_stream_ends_when_it_has_caught_up(spark, small, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{small}/locations.parquet", tmp_path / "inbox")
-    assert main(["stream", "locations", str(tmp_path / "inbox"), "--warehouse", warehouse.root]) == 0
+    where = ["--warehouse", warehouse.root]
+    assert main(["stream", "locations", str(tmp_path / "inbox"), *where]) == 0
     expected = StagingFolder(spark, small).keys("locations").count()
     assert curated_locations(warehouse).read().count() == expected

@@ -59,11 +59,11 @@ def test_record_grain_keeps_the_first_listing_of_each_record(spark):
         for label, description in [("x", "first"), ("y", "second"), ("x", "third")]
     ]
     kept = curate.curate_records(spark, registry(spark, arm_groups=arms), "arm_groups")
-    assert sorted(tuples(kept, "arm_group_label", "description")) == [("x", "first"), ("y", "second")]
+    assert sorted(tuples(kept, "description")) == [("first",), ("second",)]
 
 
 def test_record_grain_still_keeps_one_version_of_a_study(spark):
-    versions = [{"nct_number": "A", "overall_status": status} for status in ["Recruiting", "Completed"]]
+    versions = [{"nct_number": "A", "overall_status": s} for s in ["Recruiting", "Completed"]]
     kept = curate.curate_records(spark, registry(spark, versions), STUDIES)
     assert tuples(kept, "overall_status") == [("Recruiting",)]
 

@@ -33,7 +33,10 @@ def test_report_matches_its_definition(spark, folder, name):
 
 @pytest.mark.parametrize("name", REPORT_SQL)
 def test_report_gives_the_same_from_a_stored_warehouse(spark, stored, awkward, name):
-    unusual = {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.ansi.enabled": "false"}
+    unusual = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ansi.enabled": "false",
+    }
     with settings(spark, unusual):
         assert_matches_sql(REPORTS[name](spark, stored), awkward, REPORT_SQL[name])
 

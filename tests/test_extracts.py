@@ -81,7 +81,7 @@ def test_a_cell_may_span_many_blocks(spark, extract):
 
 def test_columns_are_found_by_their_published_headers(spark, extract):
     path = extract(
-        "﻿Serial ID,Vendor Row,NCT Number,Outcome Measure,Outcome Time Frame,"
+        "\ufeffSerial ID,Vendor Row,NCT Number,Outcome Measure,Outcome Time Frame,"
         "Outcome Safety Issue,Outcome Description\n"
         "1,0,A, N/A ,,Yes,x\n2,1,B,,,No,\n3,2,C,,,,\n"
     )
@@ -93,8 +93,9 @@ def test_columns_are_found_by_their_published_headers(spark, extract):
 
 
 def test_a_missing_column_fails_before_anything_is_written(spark, extract, warehouse):
+    path = extract("nct_number,country\nA,Peru\n")
     with pytest.raises(ExtractError, match="serialid"):
-        load_extract(spark, extract("nct_number,country\nA,Peru\n"), "location_countries", warehouse)
+        load_extract(spark, path, "location_countries", warehouse)
     assert not warehouse.exists("staging", "location_countries")
 
 
@@ -147,7 +148,8 @@ def test_other_timestamp_forms_need_a_format(spark, extract):
     with pytest.raises(Exception, match="posting_date expects"):
         load_extract(spark, path, "clinical_results")
     loaded = read_extract(spark, path, "clinical_results", timestamp_format="MMMM yyyy")
-    assert sorted(tuples(loaded, "posting_date")) == [(datetime(2010, 1, 1),), (datetime(2011, 2, 3),)]
+    dates = dict(tuples(loaded, "nct_number", "posting_date"))
+    assert dates == {"A": datetime(2010, 1, 1), "B": datetime(2011, 2, 3)}
 
 
 def test_compressed_extracts_are_read(spark, tmp_path):

@@ -92,7 +92,8 @@ def test_similar_names_stay_apart_without_further_evidence(spark):
 
 def test_every_spelling_is_resolved_once(spark, folder):
     resolved = resolve_facilities(spark, folder).collect()
-    assert_same_rows([tuple(row[:6]) for row in resolved], run_sql(folder, SPELLINGS_SQL).fetchall())
+    spellings = run_sql(folder, SPELLINGS_SQL).fetchall()
+    assert_same_rows([tuple(row[:6]) for row in resolved], spellings)
     assert all((row.facility_id is None) == (row.matched_by == "unnamed") for row in resolved)
 
 

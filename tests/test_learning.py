@@ -32,10 +32,10 @@ PHASE_COUNTS_SQL = f"""
 
 
 def area_under_roc(labels_and_scores) -> float:
-    """The share of pairs of a positive and a negative row that the scores put in the right order."""
+    """The share of pairs of a positive and a negative row that the scores order correctly."""
     positive = np.array([score for label, score in labels_and_scores if label == 1])
     negative = np.sort([score for label, score in labels_and_scores if label == 0])
-    ranks = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
+    ranks = negative.searchsorted(positive, "left") + negative.searchsorted(positive, "right")
     return ranks.mean() / 2 / len(negative)
 
 
@@ -73,8 +73,8 @@ def test_risks_ignore_whatever_is_only_known_afterwards(spark, medium):
 
 def test_training_on_one_label_gives_the_smoothed_base_rate(spark):
     studies = [
-        {"nct_number": key, "overall_status": "Completed", "first_received_date": datetime(year, 1, 1)}
-        for key, year in [("A", 2010), ("B", 2011), ("C", 2014)]
+        {"nct_number": key, "overall_status": "Completed", "first_received_date": received}
+        for key, received in zip("ABC", [datetime(year, 1, 1) for year in (2010, 2011, 2014)])
     ]
     assert tuples(predict_termination(spark, registry(spark, studies))) == [("C", 0, 0.25)]
 
@@ -128,6 +128,7 @@ def test_equal_profiles_share_a_cluster_however_many_phases_occur(spark, phases)
         for sponsor in "AB"
         for n in range(100)
     ]
-    found = tuples(cluster_sponsor_portfolios(spark, registry(spark, studies)), "cluster", "distance")
+    clustered = cluster_sponsor_portfolios(spark, registry(spark, studies))
+    found = tuples(clustered, "cluster", "distance")
     assert found[0][0] == found[1][0]
     assert [distance for _, distance in found] == pytest.approx([0, 0], abs=1e-6)

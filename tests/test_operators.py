@@ -81,7 +81,7 @@ def test_components_equal_a_search(spark, edges):
 
 
 @pytest.mark.parametrize("iterations, links_per_slice", [(0, 1000), (1, 1000), (7, 4)])
-def test_pagerank_equals_plain_iteration_however_hubs_are_sliced(spark, iterations, links_per_slice):
+def test_pagerank_is_the_same_however_hubs_are_sliced(spark, iterations, links_per_slice):
     pairs = [*random_edges(50, 80, seed=3), *[(0, n) for n in range(60)], (1, None), (90, 91)]
     edges = [(a, b, 1 + number % 3) for number, (a, b) in enumerate(pairs)]
     graph = spark.createDataFrame(edges, "src long, dst long, weight long")
@@ -103,13 +103,14 @@ def test_medians_are_exact_across_blocks(spark):
     cells = [(key, *cell) for key, values in groups.items() for cell in Counter(values).items()]
     histogram = spark.createDataFrame(cells, "key int, size long, studies long")
     present = {key: [v for v in values if v is not None] for key, values in groups.items()}
-    expected = [(key, float(statistics.median(values))) for key, values in present.items() if values]
+    expected = [(key, float(statistics.median(sizes))) for key, sizes in present.items() if sizes]
     assert_same_rows(tuples(integer_median(histogram, ["key"], "size", "studies")), expected)
 
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)], "k string, l int")
+    rows = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)]
+    left = spark.createDataFrame(rows, "k string, l int")
     right = spark.createDataFrame([("a", 5), ("a", None), (None, 6), ("c", 7)], "k string, r int")
     return left, right
 
@@ -117,7 +118,8 @@ def sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one(sides, how):
     left, right = sides
-    assert_same_rows(tuples(spread_join(left, right, ["k"], how)), tuples(left.join(right, "k", how)))
+    joined = spread_join(left, right, ["k"], how)
+    assert_same_rows(tuples(joined), tuples(left.join(right, "k", how)))
 
 
 def test_the_many_to_many_left_join_equals_a_plain_one(sides):

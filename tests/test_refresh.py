@@ -29,28 +29,27 @@ def extracts(tmp_path):
 
 def finished_runs(spark, warehouse) -> dict:
     status = tuples(refresh_status(spark, warehouse), "table_name", "layer", "finished_in_run")
-    return {
-        table: [run for name, _, run in status if name == table] for table, _, _ in status
-    }
+    return {table: [run for name, _, run in status if name == table] for table, _, _ in status}
 
 
 def stored_files(folder) -> dict:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def test_a_refresh_stores_every_layer_and_a_rerun_changes_nothing(spark, small, tmp_path, warehouse):
+def test_every_layer_is_stored_and_a_rerun_changes_nothing(spark, small, tmp_path, warehouse):
     source = StagingFolder(spark, small)
     for table in CORE_TABLES:
         write_extract(source.staging(table), str(tmp_path / "csv" / table))
     first = tuples(refresh_warehouse(spark, tmp_path / "csv", warehouse))
     assert len(first) == 38
-    assert ("staging", STUDIES, 43, source.staging(STUDIES).count(), source.keys(STUDIES).count()) in first
+    rows, keys = source.staging(STUDIES).count(), source.keys(STUDIES).count()
+    assert ("staging", STUDIES, 43, rows, keys) in first
     assert_same_rows(tuples(refresh_warehouse(spark, tmp_path / "csv", warehouse)), first)
     for table in MODELS:
         assert_same_rows(tuples(warehouse.curated(table)), tuples(source.curated(table)))
 
 
-def test_a_failed_branch_holds_up_no_other_and_is_finished_later(spark, extracts, warehouse, tmp_path):
+def test_a_failed_branch_holds_up_no_other_and_is_resumed(spark, extracts, warehouse, tmp_path):
     (extracts / "arm_groups.csv").write_text(BROKEN_ARMS)
     with pytest.raises(RefreshError) as raised:
         refresh_warehouse(spark, extracts, warehouse, PAIR)

@@ -1,4 +1,4 @@
-"""Boundaries, nulls, ordering and parameters of the reports, on rows small enough to check by hand."""
+"""Boundaries, nulls, ordering and parameters of the reports, on rows that are checked by hand."""
 
 import logging
 from datetime import datetime
@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_same_rows, registry, tuples
-from trialhouse.plans import analyses, dashboard, innovation, listings, lookups, networks
+from trialhouse.plans import analyses, audits, dashboard, innovation, listings, lookups, networks
 from trialhouse.reports import REPORTS
 
 REGISTRY, PHARMA = "clinical studies main", "aero bird's eye"
@@ -88,7 +88,8 @@ def test_a_precedent_ends_on_an_earlier_day_and_is_another_study(spark):
         study((2004, 1, 1)),
     )
     drugs = numbered(*[{"intervention_type": "Drug"}] * 4)
-    entries = innovation.entry_into_treated_conditions(spark, registry(spark, studies, interventions=drugs))
+    source = registry(spark, studies, interventions=drugs)
+    entries = innovation.entry_into_treated_conditions(spark, source)
     precedents = dict(tuples(entries, "start_year", "avg_precedents"))
     assert precedents == {2001: 0.0, 2002: 1.0, 2003: 1.0, 2004: 2.0}
 
@@ -106,7 +107,8 @@ def test_studies_are_related_only_through_a_cited_protocol(spark):
     ]
     names = ["lead_sponsor_agency", "org_study_id", "secondary_id"]
     source = registry(spark, numbered(*[dict(zip(names, row)) for row in mentions]))
-    families = [int(family[1:]) for _, family, _ in sorted(tuples(networks.study_families(spark, source)))]
+    labelled = sorted(tuples(networks.study_families(spark, source)))
+    families = [int(family[1:]) for _, family, _ in labelled]
     assert families == [0, 1, 2, 3, 3, 5, 6, 6]
 
 
@@ -141,7 +143,8 @@ def test_study_lists_come_sorted_with_nulls_first(spark, medium, name, column):
 
 def test_a_preview_skips_records_without_a_study(spark, caplog):
     orphans = [{"nct_number": "unknown", "intervention_type": "Drug"}] * 5000
-    drugs = [{"nct_number": "S000", "intervention_type": "Drug", "intervention_name": n} for n in "ba"]
+    drug = {"nct_number": "S000", "intervention_type": "Drug"}
+    drugs = [{**drug, "intervention_name": name} for name in "ba"]
     source = registry(spark, numbered({}), interventions=[*orphans, *drugs])
     with caplog.at_level(logging.INFO, logger="trialhouse"):
         assert listings.drug_sponsors(spark, source, preview=1).count() == 2
@@ -151,7 +154,7 @@ def test_a_preview_skips_records_without_a_study(spark, caplog):
 def test_lookups_take_their_values_and_size_as_parameters(spark):
     sites = [
         {"nct_number": key, "facility_name": name, "facility_city": city}
-        for key, name, city in [("B", "b", "Oslo"), (None, "z", "Oslo"), ("A", "a", "oslo"), ("C", "c", "Oslo")]
+        for key, name, city in zip(["B", None, "A", "C"], "bzac", ["Oslo", "Oslo", "oslo", "Oslo"])
     ]
     found = lookups.lookup_locations(spark, registry(spark, locations=sites), city="Oslo", rows=2)
     assert tuples(found) == [("z", "Oslo"), ("b", "Oslo")]
@@ -171,3 +174,14 @@ def test_citations_are_sought_in_both_lists(spark):
     source = registry(spark, references=cited, results_reference=cited)
     found = tuples(lookups.lookup_citations(spark, source, pmid=7), "table_name", "nct_number")
     assert found == [("references", "S000"), ("results_reference", "S001")]
+
+
+@pytest.mark.parametrize("layer, rows, orphans", [("modeled", 5, 3), ("curated", 3, 2)])
+def test_audits_can_look_at_later_layers(spark, layer, rows, orphans):
+    contacts = [{"nct_number": key} for key in ("S000", "S000", "s000", None, None)]
+    source = registry(spark, numbered({}), contacts=contacts)
+    where = {"tables": ["contacts"], "layer": layer}
+    uniqueness = audits.audit_key_uniqueness(spark, source, **where)
+    assert tuples(uniqueness) == [("contacts", rows, 2, False)]
+    assert tuples(audits.audit_foreign_keys(spark, source, **where)) == [("contacts", orphans)]
+    assert audits.audit_duplicate_keys(spark, source, **where).isEmpty() == (layer == "curated")

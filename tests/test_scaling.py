@@ -1,6 +1,7 @@
 """The plans are ones that hold up on large and skewed data."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -64,7 +65,7 @@ def test_no_report_needs_a_product_a_broadcast_or_python(spark, small, name):
 def test_rows_are_deduplicated_before_they_are_shuffled_by_study(spark, small, name):
     with settings(spark, NOTHING_IS_SMALL):
         steps = plan_of(REPORTS[name](spark, small)).splitlines()
-    shuffled = [below for step, below in zip(steps, steps[1:]) if "hashpartitioning(nct_number" in step]
+    shuffled = [below for step, below in pairwise(steps) if "hashpartitioning(nct_number" in step]
     assert shuffled and all("WindowGroupLimit" in step for step in shuffled)
 
 

@@ -40,7 +40,7 @@ def verdicts(rows, known):
 
 
 def current_statuses(rows, listed):
-    by_age = sorted(rows, key=lambda row: (row["last_changed_date"] or datetime.min, row["serialid"]))
+    by_age = sorted(rows, key=lambda r: (r["last_changed_date"] or datetime.min, r["serialid"]))
     statuses = {row["nct_number"]: row["overall_status"] for row in by_age}
     tally = Counter(("pharma" if k in listed else "other", s) for k, s in statuses.items())
     return [(*group, studies) for group, studies in tally.items()]
@@ -127,7 +127,7 @@ def test_the_table_is_right_after_every_restart(job, inbox):
 
 
 @pytest.mark.parametrize("writes_before_crash", [0, 1, 2])
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(job, inbox, monkeypatch, writes_before_crash):
+def test_a_crash_loses_and_doubles_nothing(job, inbox, monkeypatch, writes_before_crash):
     inbox.deliver(1)
     job.start(inbox.stream()).awaitTermination()
     write, done = VersionedTable.write, []
@@ -158,3 +158,10 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     finally:
         query.stop()
     assert spark.conf.getAll == before
+
+
+def test_a_job_refuses_a_table_whose_progress_is_gone(spark, small, warehouse, tmp_path):
+    sites = StagingFolder(spark, small).curated("locations")
+    locations.curated_locations(warehouse).write(0, sites)
+    with pytest.raises(RuntimeError, match="progress is gone"):
+        locations.start_location_curation(read_arrivals(spark, tmp_path, "locations"), warehouse)

@@ -48,7 +48,7 @@ _PLAIN_LETTERS = {
 
 
 def place_key(name: str | Column) -> Column:
-    """A name without case, accents, punctuation, abbreviations and filler; null if nothing remains."""
+    """A name without case, accents, punctuation, abbreviations and filler; null if that is all."""
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     # Apostrophes have no counterpart in ``plain``, so they are dropped and split no word.
     simplified = F.translate(F.lower(name), accented + "'’", plain)

@@ -53,7 +53,8 @@ def merge_updates(table: UpsertTable, versions: DataFrame, step: int | None = No
     # The stored table meets only the arriving keys, so it is not shuffled as long as they are few.
     stored = (
         table.read()
-        .select(STUDY_KEY, F.col("overall_status").alias("previous_status"), _recency().alias("stored"))
+        .select(STUDY_KEY, "overall_status", _recency().alias("stored"))
+        .withColumnRenamed("overall_status", "previous_status")
         .join(versions.select(STUDY_KEY).distinct(), STUDY_KEY, "left_semi")
     )
     is_new = F.isnull("stored")

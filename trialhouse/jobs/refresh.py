@@ -173,5 +173,7 @@ def _measure(warehouse: Warehouse, extracts: Sequence[str]) -> DataFrame:
             }
         )
     profiles = key_profile(stored).withColumnRenamed("table_name", "full_name")
-    schema = "full_name string, layer string, table_name string, column_count long, column_names string"
+    schema = (
+        "full_name string, layer string, table_name string, column_count long, column_names string"
+    )
     return literal_rows(warehouse.spark, descriptions, schema).join(profiles, "full_name")

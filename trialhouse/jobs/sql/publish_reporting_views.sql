@@ -102,7 +102,8 @@ figures(view_name, dataset, category, metric, value) AS (
     SELECT 'v_eligibility_gender_count', NULL, lead_sponsor_agency_class, 'males_count', males_count
     FROM v_eligibility_gender_count
     UNION ALL
-    SELECT 'v_eligibility_gender_count', NULL, lead_sponsor_agency_class, 'females_count', females_count
+    SELECT 'v_eligibility_gender_count', NULL, lead_sponsor_agency_class, 'females_count',
+           females_count
     FROM v_eligibility_gender_count
     UNION ALL
     SELECT 'v_eligibility_gender_count', NULL, lead_sponsor_agency_class, 'all_count', all_count

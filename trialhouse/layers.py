@@ -15,11 +15,9 @@ Grain = Literal["study", "record"]
 def to_modeled(staging: DataFrame, table: str) -> DataFrame:
     """Select, rename and cast a modeled table's columns. Every row is kept."""
     model = MODELS[table]
+    types = {field.name: field.dataType.simpleString() for field in model.schema}
     return staging.selectExpr(
-        [
-            f"CAST({model.staging_name(field.name)} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in model.schema
-        ]
+        [f"CAST({model.staging_name(name)} AS {types[name]}) AS {name}" for name in model.columns]
     )
 
 

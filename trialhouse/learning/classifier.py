@@ -9,8 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.sources.scratch import materialize
-
 # Tokens are hashed, so the model has this many weights however large the vocabulary grows.
 _FEATURES = 2**16
 _MAX_ITERATIONS = 30
@@ -38,12 +36,11 @@ class TokenClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, prior_strength: float) -> "TokenClassifier":
-        """Learn from rows with ``tokens``, a ``label`` of 0 or 1 and a ``weight``.
+        """Learn from stored rows with ``tokens``, a ``label`` of 0 or 1 and a ``weight``.
 
         ``prior_strength`` pulls each token's effect towards zero. It does not grow with the data,
         so rare tokens stay damped while frequent ones speak for themselves.
         """
-        examples = materialize(examples.select("tokens", "label", "weight"))
         total, positive = examples.agg(
             F.zeroifnull(F.sum("weight")), F.zeroifnull(F.sum(F.col("weight") * F.col("label")))
         ).first()

@@ -17,7 +17,7 @@ _PRIOR_STRENGTH = 2.0
 
 
 def infer_safety_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn from the secondary outcomes which wordings concern safety; judge the primary ones.
+    """Learn from the secondary outcomes which wordings concern safety; score the primary ones.
 
     The primary outcomes' own flags serve only to measure the model, and that measure is logged.
 
@@ -28,7 +28,7 @@ def infer_safety_flags(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     tokens = F.coalesce(words("measure"), F.array()).alias("tokens")
     # Wordings repeat a lot, so the model sees each once, weighted by its outcomes.
-    examples = (
+    examples = materialize(
         tables.modeled("secondary_outcomes")
         .where(F.isnotnull("safety_issue"))
         .groupBy("measure", F.col("safety_issue").cast("int").alias("label"))

@@ -16,7 +16,7 @@ from trialhouse.sources.tables import Source, Tables, open_tables
 
 log = logging.getLogger(__name__)
 
-# Enrollment and all later dates are left out: a termination changes them, so they would give it away.
+# Enrollment and later dates are left out: a termination changes them, so they would give it away.
 _FACTS = (
     "phase",
     "study_type",
@@ -65,7 +65,8 @@ def predict_termination(
 def _described_studies(tables: Tables) -> DataFrame:
     """Each study with the day it was ``received``, its ``label`` and its features as ``tokens``."""
     used = {
-        f"uses {kind}": F.bool_or(F.col("intervention_type") == kind) for kind in _INTERVENTION_TYPES
+        f"uses {kind}": F.bool_or(F.col("intervention_type") == kind)
+        for kind in _INTERVENTION_TYPES
     }
     interventions = (
         tables.staging("interventions")

@@ -22,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Args:
         edges: Columns ``src`` and ``dst`` of any one orderable type. Repeats do not matter; loops
-            and edges with a null end are ignored.
+            and edges with a null end are ignored. They are read twice, so store costly ones first.
 
     Returns:
         One row per ``node`` that has an edge: ``component``, the least node that it can reach, and
         ``size``, the number of nodes there.
     """
-    edges = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
+    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     merges = []
     for seed in count():
         merges.append(materialize(_choose_leaders(edges, seed)))
@@ -59,10 +59,11 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("neighbour", priority("neighbour")).alias("neighbour"))
     )
-    walks = preferred.select("node", F.col("neighbour").alias("at"), F.col("neighbour").alias("leader"))
+    walks = preferred.toDF("node", "at").withColumn("leader", F.col("at"))
     best = F.when(priority("next") < priority("leader"), F.col("next")).otherwise(F.col("leader"))
     for _ in range(_WALK_LENGTH - 1):
-        walks = _step(walks, "at", preferred).select("node", F.col("next").alias("at"), best.alias("leader"))
+        moved = _step(walks, "at", preferred)
+        walks = moved.select("node", F.col("next").alias("at"), best.alias("leader"))
     return walks.select("node", "leader")
 
 

@@ -34,7 +34,8 @@ def pagerank(
         .agg(F.sum("weight").alias("weight"))
     )
     nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    node_count, hubs = nodes.agg(F.count("*"), F.count_if(F.col("degree") > links_per_slice)).first()
+    is_hub = F.col("degree") > links_per_slice
+    node_count, hubs = nodes.agg(F.count("*"), F.count_if(is_hub)).first()
     even_share = 1 / max(node_count, 1)
     slices = F.ceil(F.col("degree") / links_per_slice)
     transitions = materialize(

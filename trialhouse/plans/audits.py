@@ -194,8 +194,8 @@ def audit_dedup_loss(
 
 
 def _read(registry: Tables, tables: Iterable[str], layer: str = "staging") -> dict[str, DataFrame]:
-    readers = {"staging": registry.staging, "modeled": registry.modeled, "curated": registry.curated}
-    return {table: readers[layer](table) for table in tables}
+    read = {"staging": registry.staging, "modeled": registry.modeled, "curated": registry.curated}
+    return {table: read[layer](table) for table in tables}
 
 
 def _count_copies(registry: Tables, table: str) -> DataFrame:

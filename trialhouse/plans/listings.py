@@ -24,7 +24,7 @@ PREVIEW_ROWS = 12
 
 @dataclass(frozen=True)
 class Listing:
-    """Selected ``records`` of a child table, to be joined by study to another table's ``details``."""
+    """Some ``records`` of a child table, to be joined by study to another table's ``details``."""
 
     records: DataFrame
     details: DataFrame
@@ -171,7 +171,7 @@ def sponsor_eligibility(
 
 
 def listing_previews(spark: SparkSession, source: Source, *, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of all six listings on one page: ``listing``, ``serialid``, JSON ``record``."""
+    """The first rows of all six listings: ``listing``, ``serialid`` and a JSON ``record``."""
     tables = open_tables(spark, source)
     previews = {}
     for name, define in LISTINGS.items():
@@ -181,7 +181,7 @@ def listing_previews(spark: SparkSession, source: Source, *, rows: int = PREVIEW
 
 
 def _preview_lines(listing: Listing, count: int) -> list[str]:
-    """Try the earliest records, which needs no shuffle; if too few have a study, search them all."""
+    """Try the earliest records, which needs no shuffle; if too few have a study, search all."""
     earliest = replace(listing, columns=(SERIAL, *listing.columns)).up_to(10 * count)
     lines = first_rows(earliest.rows(), SERIAL, count).select(_as_json(listing)).collect()
     if len(lines) < count:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.operators.ranking import first_rows
 from trialhouse.operators.stacking import stack
-from trialhouse.schema import PHARMA_TRIALS, STUDIES, STUDY_KEY
+from trialhouse.schema import OUTCOME_TABLES, PHARMA_TRIALS, STUDIES, STUDY_KEY
 from trialhouse.sources.tables import Source, open_tables
 
 # The citation that the registry lists for a study without any publication.
@@ -136,9 +136,9 @@ def lookup_safety_outcomes(
     safety_issue: bool = True,
     rows: int = 10,
 ) -> DataFrame:
-    """Safety measures with a given wording: up to ``rows`` from each of the three outcome tables."""
+    """Safety measures with a given wording: up to ``rows`` from each outcome table."""
     tables = open_tables(spark, source)
-    wording = {"primary_outcomes": primary, "secondary_outcomes": secondary, "other_outcomes": other}
+    wording = dict(zip(OUTCOME_TABLES.values(), [primary, secondary, other]))
     found = {}
     for table, measure in wording.items():
         outcomes = tables.staging(table).withColumnRenamed("outcome_description", "description")

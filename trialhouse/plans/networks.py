@@ -63,7 +63,7 @@ def study_families(spark: SparkSession, source: Source) -> DataFrame:
         .where("links")
     )
     edges = spread_join(mentions, anchors, protocol).select(F.col(STUDY_KEY).alias("src"), "dst")
-    labelled = _label_all(studies.select(F.col(STUDY_KEY).alias("node")), edges)
+    labelled = _label_all(studies.select(F.col(STUDY_KEY).alias("node")), materialize(edges))
     return labelled.toDF(STUDY_KEY, "family_id", "family_size")
 
 

@@ -33,7 +33,7 @@ SKEW_PRONE_COLUMNS = {
 def approx_key_counts(
     spark: SparkSession, source: Source, *, tables: Sequence[str] = CORE_TABLES
 ) -> DataFrame:
-    """Exact rows and estimated distinct study keys of each loaded table, and of ``all`` together."""
+    """Exact rows and estimated distinct study keys of each loaded table, and of ``all``."""
     registry = open_tables(spark, source)
     summary = [F.count("*").alias("rows"), F.hll_sketch_agg(STUDY_KEY, _HLL_BITS).alias("keys")]
     sketches = stack({table: registry.staging(table).agg(*summary) for table in tables})
@@ -73,9 +73,7 @@ def approx_frequent_values(
     Every such value is reported, and none that fills less than half as much.
     """
     registry = open_tables(spark, source)
-    return stack(
-        {table: _frequent(registry.staging(table), names, share) for table, names in columns.items()}
-    )
+    return stack({t: _frequent(registry.staging(t), names, share) for t, names in columns.items()})
 
 
 def _frequent(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -134,7 +134,8 @@ class Warehouse(Tables):
             # Matching partitions to buckets gives one file per bucket, not one per task and bucket.
             writer = rows.repartition(self.buckets, STUDY_KEY).write
             writer = writer.bucketBy(self.buckets, STUDY_KEY).sortBy(STUDY_KEY)
-        writer.saveAsTable(name, "parquet", mode, path=self.path(layer, table), **files.MARK_COMMITS)
+        writer = writer.options(path=self.path(layer, table), **files.MARK_COMMITS)
+        writer.saveAsTable(name, "parquet", mode)
         return self.spark.table(name)
 
 

@@ -54,7 +54,7 @@ def start_status_counts(
         differences = revised.select(cohort(), moves.alias("overall_status", "studies"))
         counts.write(batch_id, _added_up(counts.read(), differences))
 
-    return start_job(arrivals.select(*STATUS_COLUMNS), recount, counts, every)
+    return start_job(arrivals.select(*STATUS_COLUMNS), recount, [counts, current], every)
 
 
 def start_monthly_registrations(
@@ -75,7 +75,7 @@ def start_monthly_registrations(
         differences = batch.drop(STUDY_KEY).withColumn("studies", F.lit(1))
         write_step(counts, batch_id, _added_up(counts.read(), differences))
 
-    return start_job(first_sightings(registrations), recount, counts, every)
+    return start_job(first_sightings(registrations), recount, [counts], every)
 
 
 def _added_up(counts: DataFrame, differences: DataFrame) -> DataFrame:

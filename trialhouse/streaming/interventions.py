@@ -49,12 +49,14 @@ def start_intervention_validation(
     workspace = f"{scratch_folder(spark, 'batch')}/rows"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        # The batch is computed once for both tables. Reading it back also takes the joins out of the
-        # stream's session, in which Spark turns off the adaptive splitting of hot keys.
+        # The batch is computed once for both tables. Reading it back also takes the join out of
+        # the stream's own session, in which Spark turns off the adaptive splitting of hot keys.
         batch.write.parquet(workspace, mode="overwrite")
-        matched = spread_join(spark.read.schema(_SCHEMA).parquet(workspace), known, [STUDY_KEY], "left")
-        is_known = F.isnotnull("known")
-        accepted.write(batch_id, matched.where(is_known).drop("known"))
-        quarantine.write(batch_id, matched.where(~is_known).drop("known").withColumn("verdict", fault))
-
-    return start_job(first_sightings(to_modeled(arrivals, "interventions")), route, accepted, every)
+        new_rows = spark.read.schema(_SCHEMA).parquet(workspace)
+        matched = spread_join(new_rows, known, [STUDY_KEY], "left")
+        accepted.write(batch_id, matched.where("known").drop("known"))
+        rejected = matched.where(F.isnull("known")).drop("known")
+        quarantine.write(batch_id, rejected.withColumn("verdict", fault))
+
+    unseen = first_sightings(to_modeled(arrivals, "interventions"))
+    return start_job(unseen, route, [accepted, quarantine], every)

@@ -33,4 +33,4 @@ def start_location_curation(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_step(table, batch_id, batch.select(STUDY_KEY, "site.*"))
 
-    return start_job(first_listed, upsert, table, every)
+    return start_job(first_listed, upsert, [table], every)

@@ -5,7 +5,7 @@ the unfinished batch with the same rows, and a step that was already committed i
 """
 
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialhouse.schema import STAGING_SCHEMAS
+from trialhouse.sources import files
 from trialhouse.sources.versioned import VersionedTable
 
 # No row is ever too late, so state cannot expire and must not have to fit in executor memory.
@@ -60,22 +61,26 @@ def write_step(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
 def start_job(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
-    table: VersionedTable,
+    tables: Sequence[VersionedTable],
     every: str | None,
 ) -> StreamingQuery:
-    """Start a job whose progress is saved inside the folder of the table that it writes.
+    """Start a job whose progress is saved inside the folder of the first table that it writes.
 
     Args:
         stream: Its rows.
         on_batch: What to do with each batch.
-        table: The table whose steps are numbered by the batches.
+        tables: The tables whose steps are numbered by the batches.
         every: How often to look for new files, such as ``"5 minutes"``. Without it, the job ends
             once it has read all that had arrived when it started.
     """
+    progress = f"{tables[0].path}/_progress"
+    if not files.exists(stream.sparkSession, progress) and any(t.next_step() for t in tables):
+        # Batches would be numbered from 0 again, and taken for ones that are already stored.
+        raise RuntimeError(f"this job's tables hold rows, but its progress is gone from {progress}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
-        return writer.start(checkpointLocation=f"{table.path}/_progress")
+        return writer.start(checkpointLocation=progress)
 
 
 @contextmanager
