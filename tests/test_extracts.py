@@ -14,10 +14,19 @@ from trialhouse import StagingFolder
 from trialhouse.jobs.load import load_extract, load_untyped_extracts, read_extract
 from trialhouse.schema import STUDIES
 from trialhouse.sources.extracts import ExtractError, find_extract, read_cells, write_extract
+from trialhouse.sources.splitting import is_worth_splitting
 
 OUTCOME_HEADER = "nct_number,measure,time_frame,safety_issue,description,serialid\n"
 
 
+def blocks_of(size: int) -> dict[str, str]:
+    return {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.maxPartitionNum": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 @pytest.fixture
 def extract(tmp_path):
     def write(*contents: str) -> str:
@@ -53,29 +62,32 @@ def test_any_text_from_another_writer_survives(spark, tmp_path_factory, cells, l
         writer.writerows([("a", "n", "b"), *[(a, n, b) for n, (a, b) in enumerate(cells)]])
     expected = [(a or None, str(n), b or None) for n, (a, b) in enumerate(cells)]
     assert_same_rows(tuples(read_cells(spark, str(path))), expected)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
-        assert_same_rows(tuples(read_cells(spark, str(path), max_file_bytes=0)), expected)
+    with settings(spark, blocks_of(23)):
+        assert_same_rows(tuples(read_cells(spark, str(path), split=True)), expected)
 
 
 @pytest.mark.parametrize("block_bytes", [1_000, 50_000])
 def test_large_files_are_parsed_in_parallel(spark, small, tmp_path, block_bytes):
     path = str(tmp_path / "export")
     write_extract(StagingFolder(spark, small).staging(STUDIES).repartition(2), path)
-    small_blocks = {
-        "spark.sql.files.maxPartitionBytes": str(block_bytes),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, small_blocks):
-        split = read_cells(spark, path, max_file_bytes=block_bytes)
+    with settings(spark, blocks_of(block_bytes)):
+        split = read_cells(spark, path, split=True)
     assert len(split.inputFiles()) > 2
     assert_same_rows(tuples(split), tuples(read_cells(spark, path)))
 
 
+def test_only_a_file_that_would_hold_up_the_load_is_cut():
+    gigabyte = 2**30
+    assert is_worth_splitting(gigabyte, 3 * gigabyte, cores=100)
+    assert not is_worth_splitting(gigabyte, 1000 * gigabyte, cores=100)
+    assert not is_worth_splitting(gigabyte // 100, gigabyte // 100, cores=100)
+
+
 def test_a_cell_may_span_many_blocks(spark, extract):
     cell = "looks,like\n" * 30 + '""records""\n\n' * 10
     path = extract(f'a,b\n1,"{cell}"\n2,"{cell}"')
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
-        cells = read_cells(spark, path, max_file_bytes=0)
+    with settings(spark, blocks_of(16)):
+        cells = read_cells(spark, path, split=True)
     assert sorted(tuples(cells)) == [(number, cell.replace('""', '"')) for number in "12"]
 
 
@@ -126,12 +138,12 @@ def test_a_short_record_fails_even_if_only_unused_cells_are_missing(spark, extra
         load_extract(spark, path, "location_countries")
 
 
-@pytest.mark.parametrize("max_file_bytes", [0, 1000])
+@pytest.mark.parametrize("split", [True, False])
 @pytest.mark.parametrize("other", ["b,a\n3,4\n", "a,b\r\n3,4\r\n5,6\r\n7,8\r\n", "a,b\r\n3,4\r\n"])
-def test_files_with_different_header_lines_are_refused(spark, extract, other, max_file_bytes):
+def test_files_with_different_header_lines_are_refused(spark, extract, other, split):
     path = extract("a,b\n1000,2000\n", other)
     with pytest.raises(Exception, match="header"):
-        read_cells(spark, path, max_file_bytes=max_file_bytes).collect()
+        read_cells(spark, path, split=split).collect()
 
 
 @pytest.mark.parametrize("content, complaint", [("", "no header"), ("a,A\n1,2\n", "repeats")])

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql, tuples
 from trialhouse.operators.components import connected_components
-from trialhouse.operators.joins import many_to_many_left_join, spread_join
+from trialhouse.operators.joins import salted_join, spread_join
 from trialhouse.operators.median import integer_median
 from trialhouse.operators.pagerank import pagerank
 from trialhouse.plans.networks import collaboration_influence
@@ -107,22 +107,24 @@ def test_medians_are_exact_across_blocks(spark):
     assert_same_rows(tuples(integer_median(histogram, ["key"], "size", "studies")), expected)
 
 
-@pytest.fixture(scope="module")
-def sides(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one(spark, how):
     rows = [("a", 1), ("a", 1), ("b", 2), (None, 3), ("", 4)]
     left = spark.createDataFrame(rows, "k string, l int")
     right = spark.createDataFrame([("a", 5), ("a", None), (None, 6), ("c", 7)], "k string, r int")
-    return left, right
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_spread_join_equals_a_plain_one(sides, how):
-    left, right = sides
     joined = spread_join(left, right, ["k"], how)
     assert_same_rows(tuples(joined), tuples(left.join(right, "k", how)))
 
 
-def test_the_many_to_many_left_join_equals_a_plain_one(sides):
-    left, right = sides
-    joined = many_to_many_left_join(left, right, ["k"])
-    assert_same_rows(tuples(joined), tuples(left.join(right, "k", "left")))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("rows_per_slice", [2, 10, 1000])
+def test_a_salted_join_equals_a_plain_one(spark, how, rows_per_slice):
+    def side(name, copies):
+        rows = [(key, number % 2) for key, count in copies.items() for number in range(count)]
+        random.Random(6).shuffle(rows)
+        return spark.createDataFrame(rows, f"k string, {name} int")
+
+    left = side("l", {"both": 30, "left": 40, "right": 1, "only left": 25, None: 25, "": 1, "x": 1})
+    right = side("r", {"both": 30, "left": 2, "right": 40, "only right": 25, None: 25, "": 1})
+    joined = salted_join(left, right, "k", how, rows_per_slice)
+    assert_same_rows(tuples(joined), tuples(left.join(right, "k", how)))

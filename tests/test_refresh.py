@@ -1,6 +1,7 @@
 """Refreshing the warehouse, and resuming a refresh that failed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
 from trialhouse import StagingFolder
@@ -80,15 +81,17 @@ def test_tables_of_an_earlier_refresh_do_not_count_as_finished(spark, extracts,
 
 def test_a_half_written_table_is_written_again(spark, extracts, warehouse, tmp_path, monkeypatch):
     def stop_midway(spark, source, table, target):
-        folder = tmp_path / "warehouse" / "modeled" / table
-        folder.mkdir(parents=True)
-        # Stands in for a file that a stopped job left behind; it is made up for the test.
-        (folder / "part-00000.parquet").write_bytes(b"PAR1")
+        failing = source.staging(table).where(F.raise_error("stopped").isNull())
+        with pytest.raises(Exception, match="stopped"):
+            target.replace("modeled", table, failing, MODELS[table].schema)
+        # Stands in for a file that the stopped job left behind; it is made up for the test.
+        (tmp_path / "warehouse" / "modeled" / table / "part-00000.parquet").write_bytes(b"PAR1")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RefreshError):
         patch.setattr(refresh, "model_table", stop_midway)
         refresh_warehouse(spark, extracts, warehouse, ["arm_groups"])
+    assert list((tmp_path / "warehouse" / "modeled" / "arm_groups").glob("*.parquet"))
     with pytest.raises(TableMissingError):
         warehouse.modeled("arm_groups")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from trialhouse import Warehouse
 from trialhouse.jobs import curate
-from trialhouse.operators.joins import many_to_many_left_join, spread_join
+from trialhouse.operators.joins import salted_join, spread_join
 from trialhouse.operators.ranking import keep_first
 from trialhouse.reports import REPORTS
 
@@ -43,12 +43,12 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("name", sorted(set(REPORTS) - WITHOUT_DATA))
-def test_no_report_needs_a_product_a_broadcast_or_python(spark, small, name):
+def test_no_report_needs_a_product_an_unbounded_broadcast_or_python(spark, small, name):
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(REPORTS[name](spark, small))
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|ExistingRDD|collect_list", plan)
-    # The one hinted broadcast is of the ten most studied conditions.
-    assert ("BroadcastExchange" in plan) == (name == "condition_comparison")
+    broadcasts = [branch.split("FileScan")[0] for branch in plan.split("BroadcastExchange")[1:]]
+    assert all("TakeOrderedAndProject(limit=" in source for source in broadcasts)
 
 
 @pytest.mark.parametrize(
@@ -76,10 +76,19 @@ def test_a_hot_key_is_split_even_between_a_deduplication_and_an_aggregation(spar
         assert "skew=true" in final_plan_of(totals)
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
-    left = spark.range(1000).select(F.col("id").cast("string").alias("key"))
-    with settings(spark, KILOBYTES_ARE_LARGE):
-        assert "skew=true" in final_plan_of(many_to_many_left_join(left, skewed, ["key"]))
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_exact_copies_are_joined_in_many_tasks(spark, skewed, hot_side, how):
+    sides = [skewed.select("key").coalesce(1), skewed.select("key").distinct()]
+    left, right = sides if hot_side == "left" else reversed(sides)
+    with settings(spark, {**KILOBYTES_ARE_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(left, right, "key", how, rows_per_slice=2000)
+        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        per_task = [row["count"] for row in tasks.collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 15_000
+    steps = plan_of(joined).splitlines()
+    dealt_from = [below for step, below in pairwise(steps) if "monotonically" in step]
+    assert len(dealt_from) == 2 and all("Sort" in step for step in dealt_from)
 
 
 def test_a_lookup_is_one_filtered_scan(spark, small):

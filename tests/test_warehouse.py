@@ -56,6 +56,15 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
         warehouse.replace("staging", "../elsewhere", rows, SCHEMA)
 
 
+def test_a_folder_that_the_warehouse_did_not_make_is_never_overwritten(spark, tmp_path):
+    precious = tmp_path / "curated" / "collaborators" / "notes.txt"
+    precious.parent.mkdir(parents=True)
+    precious.write_text("keep")
+    with pytest.raises(FileExistsError, match="something else"):
+        curate.dedup_collaborators(spark, one_study(spark, None), tmp_path)
+    assert precious.read_text() == "keep"
+
+
 def test_views_follow_their_tables_without_being_published_again(spark, warehouse):
     for _ in range(2):
         views.publish_reporting_views(spark, one_study(spark, "Completed"), warehouse)

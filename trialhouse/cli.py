@@ -44,6 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (
         UsageError,
         ExtractError,
+        FileExistsError,
         TableExistsError,
         TableMissingError,
         refresh.RefreshError,

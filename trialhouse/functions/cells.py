@@ -19,7 +19,9 @@ TYPE_BITS = {data_type: 1 << place for place, data_type in enumerate([*_PATTERNS
 
 def type_bit(cell: Column) -> Column:
     """The bit of the type that fits a cell; none for an empty cell."""
-    bit = F.when(cell.isNull(), 0)
+    # Most cells are too long for a flag and start with no digit, which no pattern is needed to see.
+    is_plainly_text = (F.octet_length(cell) > len("false")) & (cell >= "A")
+    bit = F.when(cell.isNull(), 0).when(is_plainly_text, TYPE_BITS[TEXT])
     for data_type, pattern in _PATTERNS.items():
         fits = cell.rlike(rf"\A{pattern}\z") & cell.try_cast(data_type).isNotNull()
         bit = bit.when(fits, TYPE_BITS[data_type])

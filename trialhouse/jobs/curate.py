@@ -8,7 +8,7 @@ keys count as one, and rows of unknown studies stay.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialhouse.jobs.concurrency import run_together
+from trialhouse.concurrency import run_together
 from trialhouse.layers import to_curated
 from trialhouse.schema import MODELS, PHARMA_TRIALS, STUDIES, STUDY_KEY
 from trialhouse.sources.scratch import materialize

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.jobs.concurrency import run_together
+from trialhouse.concurrency import run_together
 from trialhouse.jobs.curate import curate_table
 from trialhouse.jobs.model import model_table
 from trialhouse.plans.audits import key_profile

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.jobs.concurrency import run_together
+from trialhouse.concurrency import run_together
 from trialhouse.operators.stacking import stack
 from trialhouse.schema import STAGING_SCHEMAS, header_aliases
 from trialhouse.sources.extracts import Paths, apply_schema, detect_schema, read_cells

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.concurrency import run_together
 from trialhouse.jobs import runs
-from trialhouse.jobs.concurrency import run_together
 from trialhouse.jobs.curate import curate_table
 from trialhouse.jobs.load import load_extract
 from trialhouse.jobs.model import model_table
@@ -73,20 +73,7 @@ def refresh_warehouse(
         raise ValueError(f"no such extracts: {unknown}")
     tables = list(dict.fromkeys(tables))
     warehouse = open_warehouse(spark, target)
-    run = runs.start_run(warehouse, resume)
-
-    def attempt(extract: str) -> Exception | None:
-        try:
-            _refresh_branch(warehouse, run, os.fspath(extracts), extract, timestamp_format)
-        except Exception as error:
-            log.error("run %d could not refresh %s: %s", run.number, extract, error)
-            return error
-        return None
-
-    errors = run_together(spark, [partial(attempt, extract) for extract in tables])
-    failures = {extract: error for extract, error in zip(tables, errors) if error}
-    if failures:
-        raise RefreshError(failures) from next(iter(failures.values()))
+    _refresh(warehouse, os.fspath(extracts), tables, resume, timestamp_format)
     measured = _measure(warehouse, tables)
     return measured.select("layer", "table_name", "column_count", "row_count", "key_count")
 
@@ -101,10 +88,7 @@ def ingest_pharma_trials(
         ``repeated_keys``.
     """
     warehouse = open_warehouse(spark, target)
-    paths = find_extract(spark, os.fspath(extracts), PHARMA_TRIALS)
-    load_extract(spark, paths, PHARMA_TRIALS, warehouse)
-    model_table(spark, warehouse, PHARMA_TRIALS, warehouse)
-    curate_table(spark, warehouse, PHARMA_TRIALS, warehouse, dumps=False)
+    _refresh(warehouse, os.fspath(extracts), [PHARMA_TRIALS])
     measured = _measure(warehouse, [PHARMA_TRIALS])
     return measured.select("layer", "column_names", "row_count", "key_count", "repeated_keys")
 
@@ -127,6 +111,29 @@ def refresh_status(spark: SparkSession, target: Target) -> DataFrame:
     return union_all(finished)
 
 
+def _refresh(
+    warehouse: Warehouse,
+    folder: str,
+    extracts: Sequence[str],
+    resume: bool = False,
+    timestamp_format: str | None = None,
+) -> None:
+    run = runs.start_run(warehouse, resume)
+
+    def attempt(extract: str) -> Exception | None:
+        try:
+            _refresh_branch(warehouse, run, folder, extract, timestamp_format)
+        except Exception as error:
+            log.error("run %d could not refresh %s: %s", run.number, extract, error)
+            return error
+        return None
+
+    errors = run_together(warehouse.spark, [partial(attempt, extract) for extract in extracts])
+    failures = {extract: error for extract, error in zip(extracts, errors) if error}
+    if failures:
+        raise RefreshError(failures) from next(iter(failures.values()))
+
+
 def _refresh_branch(
     warehouse: Warehouse, run: runs.Run, folder: str, extract: str, timestamp_format: str | None
 ) -> None:
@@ -176,4 +183,5 @@ def _measure(warehouse: Warehouse, extracts: Sequence[str]) -> DataFrame:
     schema = (
         "full_name string, layer string, table_name string, column_count long, column_names string"
     )
-    return literal_rows(warehouse.spark, descriptions, schema).join(profiles, "full_name")
+    described = literal_rows(warehouse.spark, descriptions, schema)
+    return described.join(profiles, "full_name").orderBy(F.desc("layer"), "table_name")

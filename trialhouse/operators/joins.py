@@ -1,10 +1,18 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialhouse.operators.stacking import literal_rows
+
+# Hot keys are sought in a sample that holds about this many rows of each slice.
+_SAMPLED_ROWS_PER_SLICE = 100
+# The hottest keys are salted, which bounds the broadcast. Any others are left to ``spread_join``.
+_MAX_HOT_KEYS = 1000
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,10 +23,11 @@ def spread_join(
     downstream relies on the join's partitioning. A side that was just deduplicated or aggregated
     on the key is not shuffled again, which silently turns the splitting off. Joining on the key's
     hash as well gives the join a partitioning of its own, and makes its sort compare integers
-    rather than long common prefixes. Unlike a salt computed from the row, the split also divides
-    exact copies.
+    rather than long common prefixes.
 
-    An inner join can be split on either side; left, semi and anti joins only on the left.
+    An inner join can be split on either side; left, semi and anti joins only on the left. Spark
+    measures skew in compressed bytes and so overlooks masses of exact copies: remove those first,
+    or use ``salted_join``.
     """
     key_hash = F.xxhash64(*keys)
     return (
@@ -28,12 +37,62 @@ def spread_join(
     )
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join for inputs that may both hold a hot key.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    rows_per_slice: int = 100_000,
+) -> DataFrame:
+    """Join on a text column where every row counts, and either side may hold a hot key.
 
-    Spark cannot split the right side of an outer join, so matches come from an inner join and the
-    unmatched rows from an anti join against the right side's distinct keys.
+    A hot key's rows, exact copies included, are dealt out into slices on each side, and every left
+    slice meets every right slice in a task of its own. Hot keys are found in a sample, at once;
+    what the sample shows affects the speed of the join but never its result.
     """
-    matched = spread_join(left, right, keys)
-    unmatched = spread_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    hot_keys = _hot_keys(left, right, key, rows_per_slice)
+    if not hot_keys:
+        return spread_join(left, right, [key], how)
+    schema = "_hot_key string, _left_slices long, _right_slices long"
+    slices = F.broadcast(literal_rows(left.sparkSession, hot_keys, schema))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = rows.join(slices, rows[key].eqNullSafe(slices["_hot_key"]), "left")
+        # The sort makes a task that is run again deal the same rows to the same slices.
+        return (
+            counted.fillna(1, ["_left_slices", "_right_slices"])
+            .sortWithinPartitions(*rows.columns)
+            .withColumn(own, F.pmod(F.monotonically_increasing_id(), F.col(f"{own}_slices")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
+        )
+
+    partners = salted(right.withColumn("_met", F.lit(True)), "_right", "_left")
+    partners = partners.drop(*slices.columns)
+    joined = spread_join(salted(left, "_left", "_right"), partners, [key, "_left", "_right"], how)
+    # A key that is hot on the right has partners, even if one of its slices happens to be empty.
+    joined = joined.where(F.isnotnull("_met") | (F.col("_right_slices") == 1))
+    return joined.select(key, *left.drop(key).columns, *right.drop(key).columns)
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> list[dict]:
+    """The keys that need several slices on either side, with the number for each side."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    on_left = left.select(key, F.lit(True).alias("is_left"))
+    on_right = right.where(F.isnotnull(key)).select(key, F.lit(False))
+
+    def slices(is_on_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(is_on_side) / fraction / rows_per_slice), F.lit(1))
+
+    tasks = F.col("_left_slices") * F.col("_right_slices")
+    hottest = (
+        on_left.union(on_right)
+        .sample(fraction, seed=0)
+        .groupBy(F.col(key).alias("_hot_key"))
+        .agg(
+            slices(F.col("is_left")).alias("_left_slices"),
+            slices(~F.col("is_left")).alias("_right_slices"),
+        )
+        .where(tasks > 1)
+        .orderBy(tasks.desc())
+    )
+    return [row.asDict() for row in hottest.take(_MAX_HOT_KEYS)]

@@ -73,7 +73,7 @@ def facility_success_rates(spark: SparkSession, source: Source) -> DataFrame:
     spelling = F.struct(*FACILITY_COLUMNS).alias("spelling")
     facility = ["facility_id", *_RESOLVED]
     crosswalk = resolve_facilities(spark, tables).where(F.isnotnull("facility_id"))
-    sites = tables.modeled("locations").select(STUDY_KEY, spelling)
+    sites = tables.modeled("locations").select(STUDY_KEY, spelling).distinct()
     hosted = spread_join(sites, crosswalk.select(spelling, *facility), ["spelling"])
     studies = tables.curated(STUDIES, "overall_status")
     return (
@@ -151,8 +151,9 @@ def _misspellings(named: DataFrame) -> DataFrame:
         .groupBy("area", "signature")
         .agg(F.max(F.struct("studies", "id")).alias("common"))
     )
+    # Spark sizes exploded rows like the rows they came from, and might broadcast them.
     suspects = (
-        spread_join(signatures, materialize(commonest), ["area", "signature"])
+        spread_join(signatures.hint("merge"), commonest, ["area", "signature"])
         .where(F.col("common.studies") >= MISSPELLING_RATIO * F.col("studies"))
         .select("id", F.col("common.id").alias("common_id"))
     )

@@ -96,6 +96,7 @@ def new_drug_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
         _drugs(tables)
         .select(STUDY_KEY, folded("intervention_name").alias("drug"))
         .where(F.col("drug") != "placebo")
+        .distinct()
     )
     studies = studies_with_pharma_flag(tables, "start_date").where(F.isnotnull("start_date"))
     trials = materialize(spread_join(tested, studies, [STUDY_KEY]))

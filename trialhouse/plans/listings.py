@@ -6,14 +6,16 @@ multiply. A listing is as large as its tables; each run logs its first rows as a
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.operators.joins import many_to_many_left_join, spread_join
+from trialhouse.concurrency import run_together
+from trialhouse.operators.joins import salted_join
 from trialhouse.operators.ranking import first_rows
-from trialhouse.operators.stacking import stack
+from trialhouse.operators.stacking import stack, union_all
 from trialhouse.schema import ELIGIBILITY_COLUMNS, SERIAL, STUDIES, STUDY_KEY
 from trialhouse.sources.tables import Source, Tables, open_tables
 
@@ -33,24 +35,35 @@ class Listing:
 
     def rows(self) -> DataFrame:
         """The whole listing."""
-        join = many_to_many_left_join if self.keep_unmatched else spread_join
-        return join(self.records, self.details, [STUDY_KEY]).select(*self.columns)
+        how = "left" if self.keep_unmatched else "inner"
+        shown = self.records.select([c for c in self.records.columns if c in self.columns])
+        return salted_join(shown, self.details, STUDY_KEY, how).select(*self.columns)
 
     def preview(self, count: int) -> DataFrame:
-        """Its first rows, with and by the ``serialid`` of their records.
-
-        Each listed record gives at least one row, so only the first ``count`` of them are joined.
-        """
+        """Its first rows by the ``serialid`` of their records, each as a JSON ``record``."""
         listed = self.records
         if not self.keep_unmatched:
-            studies = self.details.select(STUDY_KEY).distinct()
-            listed = spread_join(listed, studies, [STUDY_KEY])
-        opening = replace(self, records=listed, columns=(SERIAL, *self.columns)).up_to(count)
-        return first_rows(opening.rows(), SERIAL, count)
-
-    def up_to(self, count: int) -> "Listing":
-        """The part of the listing that its first ``count`` records give."""
-        return replace(self, records=self.records.orderBy(SERIAL).limit(count))
+            listed = salted_join(listed, self.details.select(STUDY_KEY).distinct(), STUDY_KEY)
+        # Each listed record gives at least one row, so later ones cannot matter.
+        return self._opening(listed, count, count)
+
+    def preview_lines(self, count: int) -> list[str]:
+        """The same rows as text. The earliest records mostly suffice, which saves a shuffle."""
+        lines = self._opening(self.records, 10 * count, count).collect()
+        if len(lines) < count:
+            lines = self.preview(count).collect()
+        return [line.record for line in lines]
+
+    def _opening(self, records: DataFrame, searched: int, count: int) -> DataFrame:
+        """The first ``count`` of the rows that the first ``searched`` records give."""
+        earliest = records.orderBy(SERIAL).limit(searched)
+        rows = F.broadcast(earliest).join(self.details, STUDY_KEY)
+        if self.keep_unmatched:
+            unmatched = earliest.join(rows.select(STUDY_KEY).distinct(), STUDY_KEY, "left_anti")
+            rows = union_all([rows, unmatched])
+        record = F.to_json(F.struct(*self.columns), {"ignoreNullFields": "false"})
+        first = first_rows(rows, SERIAL, count, [SERIAL, *self.columns])
+        return first.select(SERIAL, record.alias("record"))
 
 
 def _with_sponsors(tables: Tables, records: DataFrame, *columns: str) -> Listing:
@@ -125,9 +138,11 @@ LISTINGS: dict[str, Callable[[Tables], Listing]] = {
 def run_listing(spark: SparkSession, source: Source, name: str, preview: int) -> DataFrame:
     """Log the first ``preview`` rows of a listing, unless that is 0, and return all of it."""
     listing = LISTINGS[name](open_tables(spark, source))
-    if preview:
-        log.info("preview of %s:\n%s", name, "\n".join(_preview_lines(listing, preview)))
-    return listing.rows()
+    if not preview:
+        return listing.rows()
+    rows, lines = run_together(spark, [listing.rows, partial(listing.preview_lines, preview)])
+    log.info("preview of %s:\n%s", name, "\n".join(lines))
+    return rows
 
 
 def experimental_arm_sponsors(
@@ -173,21 +188,5 @@ def sponsor_eligibility(
 def listing_previews(spark: SparkSession, source: Source, *, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of all six listings: ``listing``, ``serialid`` and a JSON ``record``."""
     tables = open_tables(spark, source)
-    previews = {}
-    for name, define in LISTINGS.items():
-        listing = define(tables)
-        previews[name] = listing.preview(rows).select(SERIAL, _as_json(listing))
-    return stack(previews, label="listing")
-
-
-def _preview_lines(listing: Listing, count: int) -> list[str]:
-    """Try the earliest records, which needs no shuffle; if too few have a study, search all."""
-    earliest = replace(listing, columns=(SERIAL, *listing.columns)).up_to(10 * count)
-    lines = first_rows(earliest.rows(), SERIAL, count).select(_as_json(listing)).collect()
-    if len(lines) < count:
-        lines = listing.preview(count).select(_as_json(listing)).collect()
-    return [line.record for line in lines]
-
-
-def _as_json(listing: Listing) -> Column:
-    return F.to_json(F.struct(*listing.columns), {"ignoreNullFields": "false"}).alias("record")
+    previews = [partial(define(tables).preview, rows) for define in LISTINGS.values()]
+    return stack(dict(zip(LISTINGS, run_together(spark, previews))), label="listing")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from trialhouse.functions.cells import TYPE_BITS, parse_cell, type_bit
 from trialhouse.schema import FLAG, TEXT
 from trialhouse.sources import files
-from trialhouse.sources.splitting import split_into_parts
+from trialhouse.sources.splitting import is_worth_splitting, split_into_parts
 
 # A quote inside a cell is doubled, and a backslash means nothing.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -54,23 +54,25 @@ def read_cells(
     paths: Paths,
     aliases: Mapping[str, str] | None = None,
     *,
-    max_file_bytes: int = 2**30,
+    split: bool | None = None,
 ) -> DataFrame:
     """Read an extract as text columns, named after its header in ``lower_snake_case``.
 
     A record with too few or too many cells or a stray quote fails the job that reads it, and so
     does a file whose header line differs from the others'.
 
-    One task parses one file, so an extract with a file above ``max_file_bytes`` is first cut into
-    parts. Only gzip files cannot be cut.
+    One task parses one file. With ``split``, the files are first cut into many parts; by default
+    they are if that is faster than waiting for the largest. Only gzip files cannot be cut.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header, is_split = _inspect(spark, paths, max_file_bytes)
+    header = _header_line(spark, paths)
+    if split is None:
+        split = is_worth_splitting(*_sizes(spark, paths), spark.sparkContext.defaultParallelism)
     titles = next(csv.reader([header]))
     names = _column_names(titles, aliases or {})
     reader = spark.read.schema(StructType([StructField(title, TEXT) for title in titles])).options(
         **_DIALECT,
-        header=not is_split,
+        header=not split,
         # If Spark were left to guess the line ending, it would change those inside cells too.
         lineSep="\r\n" if header.endswith("\r") else "\n",
         multiLine=True,
@@ -78,7 +80,7 @@ def read_cells(
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )
-    return reader.csv(split_into_parts(spark, paths, header) if is_split else paths).toDF(*names)
+    return reader.csv(split_into_parts(spark, paths, header) if split else paths).toDF(*names)
 
 
 def apply_schema(
@@ -122,15 +124,18 @@ def write_extract(
     ).csv(path)
 
 
-def _inspect(spark: SparkSession, paths: list[str], max_file_bytes: int) -> tuple[str, bool]:
-    """An extract's header line, and whether it has a file that should be cut."""
-    lines = spark.read.text(paths, lineSep="\n")
-    first = lines.where("_metadata.file_block_start = 0").first()
+def _header_line(spark: SparkSession, paths: list[str]) -> str:
+    first = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0").first()
     if first is None or not first.value.strip():
         raise ExtractError(f"no header in {paths}")
-    can_be_cut = ~F.col("_metadata.file_name").endswith(".gz")
-    too_large = lines.where(can_be_cut & (F.col("_metadata.file_size") > max_file_bytes))
-    return first.value, not too_large.isEmpty()
+    return first.value
+
+
+def _sizes(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
+    """The bytes in the largest file that could be cut, and in all files. None is opened."""
+    listing = spark.read.format("binaryFile").load(paths)
+    cuttable = F.when(F.col("path").endswith(".gz"), 0).otherwise(F.col("length"))
+    return tuple(listing.agg(F.max(cuttable), F.sum("length")).first())
 
 
 def _column_names(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:

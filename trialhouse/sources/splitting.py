@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 
 from trialhouse.sources.scratch import materialize, scratch_folder
 
+# A file of this size takes seconds to parse.
+_SMALL_FILE_BYTES = 256 * 2**20
+# Cutting and parsing take about this many times the work of parsing alone.
+_COST_FACTOR = 3
+
+
+def is_worth_splitting(largest_bytes: int, total_bytes: int, cores: int) -> bool:
+    """Whether all cores would cut and parse an extract sooner than one parses its largest file."""
+    return largest_bytes > max(_SMALL_FILE_BYTES, _COST_FACTOR * total_bytes / cores)
+
 
 def split_into_parts(spark: SparkSession, paths: Sequence[str], header: str) -> str:
     """Rewrite CSV files as many smaller ones that hold whole records and no header.

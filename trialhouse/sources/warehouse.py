@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import threading
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ REPORTING = "reporting"
 AUDIT = "audit"
 TRIAL = "trial"
 LIVE = "live"
+DUMPS = "dumps"
+
+_OWNER_MARKER = "_trialhouse"
 
 
 class TableExistsError(RuntimeError):
@@ -57,6 +61,7 @@ class Warehouse(Tables):
         self.name = _identifier(name or _name_for(self.root))
         self.buckets = buckets
         self._known_layers: set[str] = set()
+        self._lock = threading.Lock()
 
     def staging(self, table: str) -> DataFrame:
         return self.read(STAGING, table)
@@ -77,15 +82,16 @@ class Warehouse(Tables):
     def create_layer(self, layer: str) -> str:
         """Create a layer's database if it is missing, and return its name."""
         database = f"{self.name}_{_identifier(layer)}"
-        if layer not in self._known_layers:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}",
-                location=self.path(layer),
-            )
-            location = unquote(self.spark.catalog.getDatabase(database).locationUri)
-            if location != unquote(self.path(layer)):
-                raise ValueError(f"the database {database} belongs to {location}")
-            self._known_layers.add(layer)
+        with self._lock:
+            if layer not in self._known_layers:
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{location}}",
+                    location=self.path(layer),
+                )
+                location = unquote(self.spark.catalog.getDatabase(database).locationUri)
+                if location != unquote(self.path(layer)):
+                    raise ValueError(f"the database {database} belongs to {location}")
+                self._known_layers.add(layer)
         return database
 
     def exists(self, layer: str, table: str) -> bool:
@@ -122,13 +128,25 @@ class Warehouse(Tables):
 
     def dump(self, table: str, label: str, rows: DataFrame) -> None:
         """Write rows to ``<root>/dumps/<table>/<label>`` as JSON, one whole record per line."""
-        rows.write.json(self.path("dumps", table, label), mode="overwrite", ignoreNullFields=False)
+        self._claim(DUMPS)
+        path = self.path(DUMPS, _identifier(table), _identifier(label))
+        rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+
+    def _claim(self, folder: str) -> None:
+        """Mark a new folder as the warehouse's, so that no write replaces anyone else's files."""
+        with self._lock:
+            entries = files.names_in(self.spark, self.path(folder))
+            if not entries:
+                files.create_marker(self.spark, self.path(folder, _OWNER_MARKER))
+            elif _OWNER_MARKER not in entries:
+                raise FileExistsError(f"{self.path(folder)} holds files of something else")
 
     def _sql_name(self, layer: str, table: str) -> str:
         return f"{self.create_layer(layer)}.`{_identifier(table)}`"
 
     def _write(self, layer: str, table: str, rows: DataFrame, mode: str) -> DataFrame:
         name = self._sql_name(layer, table)
+        self._claim(layer)
         writer = rows.write
         if self.buckets and layer == CURATED and table in MODELS:
             # Matching partitions to buckets gives one file per bucket, not one per task and bucket.
