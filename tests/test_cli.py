@@ -11,6 +11,8 @@ from trialhouse.cli import main
 from trialhouse.reports import REPORTS
 from trialhouse.schema import STUDIES
 from trialhouse.sources.extracts import write_extract
+from trialhouse.streaming.counts import monthly_registrations, status_counts
+from trialhouse.streaming.interventions import quarantined_interventions
 from trialhouse.streaming.locations import curated_locations
 
 
@@ -74,10 +76,21 @@ def test_an_unknown_extract_is_staged(spark, warehouse, tmp_path):
     assert tuples(warehouse.staging("grants")) == [("007", 12)]
 
 
-def test_a_stream_ends_when_it_has_caught_up(spark, small, warehouse, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    shutil.copy(f"{small}/locations.parquet", tmp_path / "inbox")
-    where = ["--warehouse", warehouse.root]
-    assert main(["stream", "locations", str(tmp_path / "inbox"), *where]) == 0
-    expected = StagingFolder(spark, small).keys("locations").count()
-    assert curated_locations(warehouse).read().count() == expected
+@pytest.mark.parametrize(
+    "job, table, result",
+    [
+        ("locations", "locations", curated_locations),
+        ("interventions", "interventions", quarantined_interventions),
+        ("status-counts", STUDIES, status_counts),
+        ("registrations", STUDIES, monthly_registrations),
+    ],
+)
+def test_a_stream_ends_once_caught_up(spark, medium, warehouse, tmp_path, job, table, result):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    shutil.copy(f"{medium}/{table}.parquet", inbox)
+    where = ["--warehouse", warehouse.root, "--staging", medium, "--output", output]
+    assert main(["stream", job, str(inbox), *where]) == 0
+    assert spark.read.parquet(output).count() == result(warehouse).read().count() > 0
+    if job == "locations":
+        assert result(warehouse).read().count() == StagingFolder(spark, medium).keys(table).count()

@@ -185,3 +185,10 @@ def test_audits_can_look_at_later_layers(spark, layer, rows, orphans):
     assert tuples(uniqueness) == [("contacts", rows, 2, False)]
     assert tuples(audits.audit_foreign_keys(spark, source, **where)) == [("contacts", orphans)]
     assert audits.audit_duplicate_keys(spark, source, **where).isEmpty() == (layer == "curated")
+
+
+def test_a_repair_is_suggested_only_if_one_study_fits(spark):
+    studies = [{"nct_number": key} for key in ("A1", "A1", "B1", "b1")]
+    contacts = [{"nct_number": key} for key in ("A1", " a1", " a1", "B1 ", "C1", None)]
+    repairs = audits.suggest_key_repairs(spark, registry(spark, studies, contacts=contacts))
+    assert tuples(repairs) == [("contacts", " a1", "A1", 2)]

@@ -21,12 +21,12 @@ from trialhouse.streaming.runtime import read_arrivals
 
 log = logging.getLogger(__name__)
 
-# The streaming jobs, with the staging table whose files each reads.
+# The streaming jobs, with the staging table whose files each reads and the table it shows after.
 _STREAMS = {
-    "locations": "locations",
-    "interventions": "interventions",
-    "status-counts": STUDIES,
-    "registrations": STUDIES,
+    "locations": ("locations", locations.curated_locations),
+    "interventions": ("interventions", interventions.quarantined_interventions),
+    "status-counts": (STUDIES, counts.status_counts),
+    "registrations": (STUDIES, counts.monthly_registrations),
 }
 
 
@@ -107,10 +107,11 @@ def _merge(args) -> DataFrame:
     return merge.merge_updates(table, update).groupBy("action").count()
 
 
-def _stream(args) -> None:
+def _stream(args) -> DataFrame:
     """Keep a live table current from the Parquet files that arrive in a folder."""
     warehouse, source, every = _warehouse(args), _source(args), args.every
-    arrivals = read_arrivals(warehouse.spark, args.inbox, _STREAMS[args.job], args.files_per_batch)
+    table, open_result = _STREAMS[args.job]
+    arrivals = read_arrivals(warehouse.spark, args.inbox, table, args.files_per_batch)
     if args.job == "locations":
         query = locations.start_location_curation(arrivals, warehouse, every=every)
     elif args.job == "interventions":
@@ -122,6 +123,7 @@ def _stream(args) -> None:
     else:
         query = counts.start_monthly_registrations(arrivals, warehouse, every=every)
     query.awaitTermination()
+    return open_result(warehouse).read()
 
 
 def _reports(args) -> None:

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.functions.text import folded
+from trialhouse.layers import newest_versions
 from trialhouse.operators.stacking import stack, with_zero_rows
 from trialhouse.schema import (
     CHILD_TABLES,
@@ -148,6 +150,44 @@ def audit_orphans(
     )
 
 
+def suggest_key_repairs(
+    spark: SparkSession, source: Source, *, tables: Sequence[str] = CHILD_TABLES
+) -> DataFrame:
+    """The orphaned keys that differ from exactly one study's only in case or surrounding spaces.
+
+    That study's key is the ``suggested_key``. Nothing is changed.
+    """
+    registry = open_tables(spark, source)
+    spelling = folded(STUDY_KEY).alias("spelling")
+    unambiguous = (
+        registry.staging(STUDIES)
+        .groupBy(spelling)
+        .agg(F.min(STUDY_KEY).alias("suggested_key"), F.max(STUDY_KEY).alias("last_key"))
+        .where(F.col("suggested_key") == F.col("last_key"))
+    )
+    return (
+        audit_orphans(spark, registry, tables=tables)
+        .select("*", spelling)
+        .join(unambiguous, "spelling")
+        .select("table_name", STUDY_KEY, "suggested_key", "staging_rows")
+    )
+
+
+def audit_stale_studies(spark: SparkSession, source: Source) -> DataFrame:
+    """The studies whose curated status or enrollment is outdated by a newer version.
+
+    Curation keeps a study's first-listed version, which need not be its newest.
+    """
+    registry = open_tables(spark, source)
+    facts = ["overall_status", "enrollment"]
+    newest = newest_versions(registry.staging(STUDIES)).select(
+        STUDY_KEY, *[F.col(fact).alias(f"newest_{fact}") for fact in facts], "last_changed_date"
+    )
+    same_status, same_size = [F.equal_null(fact, f"newest_{fact}") for fact in facts]
+    compared = registry.curated(STUDIES, *facts).join(newest, STUDY_KEY)
+    return compared.where(~(same_status & same_size))
+
+
 def audit_duplicate_records(
     spark: SparkSession, source: Source, *, tables: Sequence[str] = MODELED_REGISTRY_TABLES
 ) -> DataFrame:

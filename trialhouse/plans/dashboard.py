@@ -17,6 +17,8 @@ from trialhouse.sources.tables import Source, open_tables
 _REGISTRY = "'clinical studies main'"
 _PHARMA = r"'aero bird\'s eye'"
 
+# The comparisons' defaults: the enrollment above which a study is an outlier, the share of studies
+# above which a status is common, and the number of conditions shown.
 ENROLLMENT_CAP = 75_000
 COMMON_STATUS_PERCENT = 2.0
 TOP_CONDITIONS = 10

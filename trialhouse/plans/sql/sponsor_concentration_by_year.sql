@@ -13,12 +13,12 @@ sponsors AS (
     GROUP BY start_year, sponsor
 ),
 ranked AS (
-    SELECT *, led / sum(led) OVER (PARTITION BY start_year) AS share,
-           row_number() OVER (PARTITION BY start_year ORDER BY led DESC) AS place
+    SELECT *, row_number() OVER (PARTITION BY start_year ORDER BY led DESC) AS place
     FROM sponsors
 )
 SELECT start_year, sum(led)::BIGINT AS studies, count(*) AS sponsors,
-       sum(share) FILTER (place <= 10) AS top_ten_share, sum(share * share) AS concentration,
+       sum(led) FILTER (place <= 10) / sum(led) AS top_ten_share,
+       sum(led * led) / (sum(led) * sum(led)) AS concentration,
        sum(pharma_led) / sum(led) AS pharma_share
 FROM ranked
 GROUP BY start_year

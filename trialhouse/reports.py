@@ -45,6 +45,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         audits.audit_duplicate_records,
         audits.list_duplicate_records,
         audits.audit_orphans,
+        audits.suggest_key_repairs,
+        audits.audit_stale_studies,
         audits.audit_dedup_loss,
         listings.experimental_arm_sponsors,
         listings.drug_sponsors,

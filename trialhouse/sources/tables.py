@@ -35,7 +35,10 @@ class Tables(ABC):
 
 
 class StagingFolder(Tables):
-    """Staging tables stored as ``<folder>/<table>.parquet``, under their declared schemas."""
+    """Staging tables stored as ``<folder>/<table>.parquet``, under their declared schemas.
+
+    As always in Spark, a declared column that the files lack is read as null.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
         self._spark = spark
