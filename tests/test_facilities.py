@@ -36,6 +36,12 @@ def test_variants_share_a_facility_under_its_most_used_name(spark):
     }
 
 
+def test_capitals_make_no_difference_in_any_script(spark):
+    names = ["Klinik Großhadern", "Γενικός Σταθμος"]
+    rows = resolve(spark, *[sites(spelling) for name in names for spelling in (name, name.upper())])
+    assert [row.facility_id for row in rows] == [1, 1, 3, 3]
+
+
 def test_the_same_name_elsewhere_is_another_facility(spark):
     rows = resolve(
         spark,

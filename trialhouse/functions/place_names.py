@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialhouse.functions.text import words
+from trialhouse.functions.text import caseless, words
 
 # Abbreviations and regional spellings, with the word that each stands for.
 ABBREVIATIONS = {
@@ -51,7 +51,7 @@ def place_key(name: str | Column) -> Column:
     """A name without case, accents, punctuation, abbreviations and filler; null if that is all."""
     accented, plain = "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())
     # Apostrophes have no counterpart in ``plain``, so they are dropped and split no word.
-    simplified = F.translate(F.lower(name), accented + "'’", plain)
+    simplified = F.translate(caseless(name), accented + "'’", plain)
     long_forms = F.create_map(*map(F.lit, chain.from_iterable(ABBREVIATIONS.items())))
     kept = F.filter(words(simplified), lambda word: ~word.isin(*FILLER_WORDS))
     spelled_out = F.transform(kept, lambda word: F.coalesce(long_forms[word], word))

@@ -14,6 +14,12 @@ def folded(column: str | Column) -> Column:
     return F.when(has_text(column), F.lower(F.trim(column)))
 
 
+def caseless(column: str | Column) -> Column:
+    """A lower-case form that also unites letters whose capitals are the same, such as ß and ss."""
+    # With nothing in between, Spark would optimize the inner conversion away.
+    return F.lower(F.trim(F.upper(column)))
+
+
 def words(column: str | Column) -> Column:
-    """The runs of letters and digits in a text, in any script, in lower case."""
-    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits in a text, in any script."""
+    return F.regexp_extract_all(column, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

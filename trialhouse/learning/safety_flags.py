@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.functions.text import words
+from trialhouse.functions.text import caseless, words
 from trialhouse.learning.classifier import TokenClassifier, measure_quality
 from trialhouse.schema import SERIAL, STUDY_KEY
 from trialhouse.sources.scratch import materialize
@@ -26,7 +26,7 @@ def infer_safety_flags(spark: SparkSession, source: Source) -> DataFrame:
         ``filled_flag``: the stated flag if there is one, and otherwise the likelier value.
     """
     tables = open_tables(spark, source)
-    tokens = F.coalesce(words("measure"), F.array()).alias("tokens")
+    tokens = F.coalesce(words(caseless("measure")), F.array()).alias("tokens")
     # Wordings repeat a lot, so the model sees each once, weighted by its outcomes.
     examples = materialize(
         tables.modeled("secondary_outcomes")

@@ -129,7 +129,10 @@ def _infer_places(named: DataFrame) -> DataFrame:
 
 
 def _misspellings(named: DataFrame) -> DataFrame:
-    """The ``intended`` name of each facility that is only a misspelling of another."""
+    """The ``intended`` name of each facility that is only a misspelling of another.
+
+    Of the names that share a signature, only the commonest can be the intended one.
+    """
     usual_zip = F.max(F.when(F.isnotnull("zip"), F.struct("studies", "zip")))["zip"]
     marks = place_names.distinguishing_marks(F.col("name"))
     facilities = materialize(
