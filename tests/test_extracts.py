@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, settings, tuples
 from trialhouse import StagingFolder
 from trialhouse.jobs.load import load_extract, load_untyped_extracts, read_extract
 from trialhouse.schema import STUDIES
+from trialhouse.sources import splitting
 from trialhouse.sources.extracts import ExtractError, find_extract, read_cells, write_extract
 from trialhouse.sources.splitting import is_worth_splitting
 
@@ -83,6 +84,17 @@ def test_only_a_file_that_would_hold_up_the_load_is_cut():
     assert not is_worth_splitting(gigabyte // 100, gigabyte // 100, cores=100)
 
 
+@pytest.mark.parametrize("name, is_cut", [("big.csv", True), ("big.csv.gz", False)])
+def test_an_oversized_file_is_cut_without_being_asked(spark, tmp_path, monkeypatch, name, is_cut):
+    monkeypatch.setattr(splitting, "_SMALL_FILE_BYTES", 4)
+    monkeypatch.setattr(splitting, "_COST_FACTOR", 0.5)
+    content = b'a,b\n1,"x\ny"\n'
+    (tmp_path / name).write_bytes(content if is_cut else gzip.compress(content))
+    cells = read_cells(spark, str(tmp_path / name))
+    assert tuples(cells) == [("1", "x\ny")]
+    assert cells.inputFiles()[0].endswith(name) != is_cut
+
+
 def test_a_cell_may_span_many_blocks(spark, extract):
     cell = "looks,like\n" * 30 + '""records""\n\n' * 10
     path = extract(f'a,b\n1,"{cell}"\n2,"{cell}"')
@@ -132,6 +144,19 @@ def test_a_bad_record_fails_the_load(spark, extract, warehouse, record, ansi):
     assert not warehouse.exists("staging", "primary_outcomes")
 
 
+def test_an_open_quote_in_the_last_column_swallows_no_records(spark, extract):
+    path = extract('serialid,nct_number,country\n1,A,"Peru\n2,B,Fiji\n')
+    with pytest.raises(ExtractError, match="never closed"):
+        load_extract(spark, path, "location_countries")
+    with pytest.raises(ExtractError, match="never closed"):
+        load_untyped_extracts(spark, {"countries": path})
+
+
+def test_every_header_gives_a_usable_name(spark, extract):
+    cells = read_cells(spark, extract(',"Dose (mg), daily",_ID\n1,2,3\n'))
+    assert cells.columns == ["column_1", "dose_mg_daily", "_id"]
+
+
 def test_a_short_record_fails_even_if_only_unused_cells_are_missing(spark, extract):
     path = extract("nct_number,country,serialid,unused\nA,Peru,1\n")
     with pytest.raises(Exception, match="(?i)malformed"):

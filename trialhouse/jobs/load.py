@@ -5,11 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialhouse.concurrency import run_together
 from trialhouse.operators.stacking import stack
-from trialhouse.schema import STAGING_SCHEMAS, header_aliases
-from trialhouse.sources.extracts import Paths, apply_schema, detect_schema, read_cells
+from trialhouse.schema import STAGING_SCHEMAS, TEXT, header_aliases
+from trialhouse.sources.extracts import (
+    Paths,
+    apply_schema,
+    detect_schema,
+    read_cells,
+    require_closed_quotes,
+)
 from trialhouse.sources.warehouse import STAGING, Target, open_warehouse
 
 
@@ -18,6 +25,7 @@ def read_extract(
 ) -> DataFrame:
     """Read an extract under a staging table's declared schema, without storing it."""
     cells = read_cells(spark, paths, header_aliases(table))
+    _check_last_column(cells, STAGING_SCHEMAS[table], paths)
     return apply_schema(cells, STAGING_SCHEMAS[table], timestamp_format)
 
 
@@ -67,12 +75,22 @@ def load_untyped_extracts(
     def load(table: str) -> DataFrame:
         cells = read_cells(spark, extracts[table])
         schema = detect_schema(cells)
+        _check_last_column(cells, schema, extracts[table])
         return _describe(warehouse.replace(STAGING, table, apply_schema(cells, schema), schema))
 
     described = run_together(spark, [partial(load, table) for table in extracts])
     return stack(dict(zip(extracts, described)))
 
 
+def _check_last_column(cells: DataFrame, schema: StructType, paths: Paths) -> None:
+    """An open quote in the last column swallows all later records and still leaves a whole one.
+
+    Converting that cell exposes it, so the files are only read once more if nothing converts it.
+    """
+    if cells.columns[-1] not in [field.name for field in schema if field.dataType != TEXT]:
+        require_closed_quotes(cells.sparkSession, paths)
+
+
 def _describe(table: DataFrame) -> DataFrame:
     columns = [
         F.struct(

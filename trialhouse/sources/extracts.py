@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from trialhouse.functions.cells import TYPE_BITS, parse_cell, type_bit
 from trialhouse.schema import FLAG, TEXT
 from trialhouse.sources import files
-from trialhouse.sources.splitting import is_worth_splitting, split_into_parts
+from trialhouse.sources.splitting import has_oversized_file, quote_count, split_into_parts
 
 # A quote inside a cell is doubled, and a backslash means nothing.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
@@ -25,7 +25,7 @@ Paths = str | Sequence[str]
 
 
 class ExtractError(RuntimeError):
-    """An extract is absent, or its header does not fit."""
+    """An extract is absent or cut off, or its header does not fit."""
 
 
 def find_extract(spark: SparkSession, folder: str, table: str) -> list[str]:
@@ -65,9 +65,12 @@ def read_cells(
     they are if that is faster than waiting for the largest. Only gzip files cannot be cut.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header = _header_line(spark, paths)
+    lines = _lines(spark, paths)
+    header = _header_line(lines)
+    if header is None:
+        raise ExtractError(f"no header in {paths}")
     if split is None:
-        split = is_worth_splitting(*_sizes(spark, paths), spark.sparkContext.defaultParallelism)
+        split = has_oversized_file(lines, paths)
     titles = next(csv.reader([header]))
     names = _column_names(titles, aliases or {})
     reader = spark.read.schema(StructType([StructField(title, TEXT) for title in titles])).options(
@@ -80,7 +83,15 @@ def read_cells(
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )
-    return reader.csv(split_into_parts(spark, paths, header) if split else paths).toDF(*names)
+    return reader.csv(split_into_parts(lines, header) if split else paths).toDF(*names)
+
+
+def require_closed_quotes(spark: SparkSession, paths: Paths) -> None:
+    """Fail if a file leaves a quote open, which Spark would close silently at the file's end."""
+    per_file = _lines(spark, paths).groupBy(F.col("_metadata.file_path").alias("file"))
+    unclosed = per_file.agg(F.sum(quote_count()).alias("quotes")).where("quotes & 1 = 1").first()
+    if unclosed:
+        raise ExtractError(f"a quote is never closed in {unclosed.file}")
 
 
 def apply_schema(
@@ -124,23 +135,18 @@ def write_extract(
     ).csv(path)
 
 
-def _header_line(spark: SparkSession, paths: list[str]) -> str:
-    first = spark.read.text(paths, lineSep="\n").where("_metadata.file_block_start = 0").first()
-    if first is None or not first.value.strip():
-        raise ExtractError(f"no header in {paths}")
-    return first.value
+def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
 
 
-def _sizes(spark: SparkSession, paths: list[str]) -> tuple[int, int]:
-    """The bytes in the largest file that could be cut, and in all files. None is opened."""
-    listing = spark.read.format("binaryFile").load(paths)
-    cuttable = F.when(F.col("path").endswith(".gz"), 0).otherwise(F.col("length"))
-    return tuple(listing.agg(F.max(cuttable), F.sum("length")).first())
+def _header_line(lines: DataFrame) -> str | None:
+    first = lines.where("_metadata.file_block_start = 0").first()
+    return first.value if first and first.value.strip() else None
 
 
 def _column_names(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
-    names = [re.sub(r"\W+", "_", cell.strip().lower()) for cell in header]
-    names = [aliases.get(name, name) for name in names]
+    names = ["_".join(re.findall(r"\w+", title.lower())) for title in header]
+    names = [aliases.get(name, name) or f"column_{at}" for at, name in enumerate(names, start=1)]
     repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
         raise ExtractError(f"the header repeats the columns {repeated}")

@@ -8,7 +8,7 @@ a running total of the blocks' quotes shows which blocks begin in the middle of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialhouse.sources.scratch import materialize, scratch_folder
@@ -24,34 +24,48 @@ def is_worth_splitting(largest_bytes: int, total_bytes: int, cores: int) -> bool
     return largest_bytes > max(_SMALL_FILE_BYTES, _COST_FACTOR * total_bytes / cores)
 
 
-def split_into_parts(spark: SparkSession, paths: Sequence[str], header: str) -> str:
-    """Rewrite CSV files as many smaller ones that hold whole records and no header.
+def has_oversized_file(text: DataFrame, paths: Sequence[str]) -> bool:
+    """Whether the files at ``paths``, read as ``text``, are worth cutting. None is opened."""
+    if text.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES).isEmpty():
+        return False
+    spark = text.sparkSession
+    listing = spark.read.format("binaryFile").load(list(paths))
+    cuttable = F.when(F.col("path").endswith(".gz"), 0).otherwise(F.col("length"))
+    largest, total = listing.agg(F.max(cuttable), F.sum("length")).first()
+    return is_worth_splitting(largest, total, spark.sparkContext.defaultParallelism)
+
+
+def quote_count() -> Column:
+    """The number of double quotes in a line of text."""
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def split_into_parts(text: DataFrame, header: str) -> str:
+    """Rewrite CSV files, read as ``text``, as many that hold whole records and no header.
 
     Fails unless every file starts with the line ``header``. Returns the folder of the parts.
     """
-    text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     # The lines are stored, so that both passes below see the same blocks and line numbers.
     lines = materialize(
-        spark.read.text(list(paths), lineSep="\n").select(
+        text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("line"),
-            quotes.bitwiseAND(1).alias("odd"),
-            text,
+            quote_count().bitwiseAND(1).alias("odd"),
+            "value",
         )
     )
     is_header = F.col("line").eqNullSafe(F.col("header_line"))
     complaint = F.concat(F.lit("the header differs in "), "file")
-    header_fits = F.isnull(F.assert_true(text == header, complaint))
+    header_fits = F.isnull(F.assert_true(F.col("value") == header, complaint))
     part = F.when(F.col("line") >= F.col("own_from"), F.col("block")).otherwise(F.col("continues"))
-    folder = f"{scratch_folder(spark, 'split')}/parts"
+    folder = f"{scratch_folder(text.sparkSession, 'split')}/parts"
     (
         lines.join(materialize(_describe_blocks(lines)), ["file", "block"])
         .where(F.when(is_header, ~header_fits).otherwise(True))
         .repartition("file", part)
         .sortWithinPartitions("file", "block", "line")
-        .select(text)
+        .select("value")
         .write.text(folder, lineSep="\n")
     )
     return folder
