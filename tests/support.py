@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -25,8 +26,13 @@ def staging_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> Da
 
 def registry(spark: SparkSession, studies: Iterable[Mapping] = (), **tables) -> StagingFrames:
     """A source with the given staging rows; all other tables are empty."""
-    tables[STUDIES] = studies
-    return StagingFrames({t: staging_rows(spark, t, tables.get(t, [])) for t in STAGING_SCHEMAS})
+    given = {t: staging_rows(spark, t, rows) for t, rows in {STUDIES: studies, **tables}.items()}
+    return StagingFrames({**_empty_tables(spark), **given})
+
+
+@cache
+def _empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    return {table: staging_rows(spark, table, []) for table in STAGING_SCHEMAS}
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Versioned tables, and merging study updates into one."""
 
 import random
+import shutil
 from datetime import datetime
 
 import pytest
@@ -85,6 +86,14 @@ def test_upserts_equal_a_dictionary_across_compactions(spark, tmp_path):
     folders = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert folders == {"compacted-0000000006", "step-0000000007"}
 
+    # Nothing with a lower number is needed any more.
+    kept = tmp_path / "after_expiry"
+    for folder in tmp_path.glob("*-000000000[67]"):
+        shutil.copytree(folder, kept / folder.name)
+    reopened = UpsertTable(spark, str(kept), PAIRS, ["key"])
+    assert reopened.next_step() == 8
+    assert_same_rows(tuples(reopened.read()), list(expected.items()))
+
 
 @pytest.mark.parametrize("kind, expected", [(AppendTable, [0, 1]), (SnapshotTable, [1])])
 def test_only_committed_steps_count_and_none_counts_twice(spark, tmp_path, kind, expected):

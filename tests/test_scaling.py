@@ -91,6 +91,14 @@ def test_exact_copies_are_joined_in_many_tasks(spark, skewed, hot_side, how):
     assert len(dealt_from) == 2 and all("Sort" in step for step in dealt_from)
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_joined_in_many_tasks(spark):
+    side = spark.createDataFrame([("hot",)] * 900, "key string").coalesce(1)
+    joined = salted_join(side, side.withColumn("other", F.lit(1)), "key", rows_per_slice=1000)
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    per_task = [row["count"] for row in tasks.collect()]
+    assert sum(per_task) == 900 * 900 and max(per_task) < 900 * 300
+
+
 def test_a_lookup_is_one_filtered_scan(spark, small):
     plan = plan_of(REPORTS["lookup_locations"](spark, small))
     assert "EqualTo(facility_city,Houston)" in plan and "Exchange" not in plan

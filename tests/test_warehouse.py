@@ -7,7 +7,7 @@ import pytest
 from tests.support import registry, settings, tuples
 from trialhouse import Warehouse
 from trialhouse.jobs import curate, views
-from trialhouse.schema import MODELS
+from trialhouse.schema import MODELS, STUDIES
 from trialhouse.sources import scratch
 from trialhouse.sources.warehouse import TableExistsError, TableMissingError
 
@@ -39,6 +39,13 @@ def test_a_catalog_that_never_saw_a_table_finds_it(spark, tmp_path):
     assert spark.table("reopened_modeled.collaborators").count() == 1
 
 
+def test_a_reader_notices_that_another_catalog_replaced_a_table(spark, tmp_path):
+    writer, reader = Warehouse(spark, tmp_path), Warehouse(spark, tmp_path, name="long_lived")
+    for status in ("Recruiting", "Completed"):
+        curate.dedup_studies(spark, one_study(spark, status), writer)
+        assert tuples(reader.curated(STUDIES, "overall_status")) == [("A", status)]
+
+
 def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
     Warehouse(spark, tmp_path / "one", name="shared").create_layer("staging")
     with pytest.raises(ValueError, match="belongs to"):

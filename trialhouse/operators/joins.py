@@ -1,17 +1,20 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.operators.stacking import literal_rows
 
 # Hot keys are sought in a sample that holds about this many rows of each slice.
 _SAMPLED_ROWS_PER_SLICE = 100
-# The hottest keys are salted, which bounds the broadcast. Any others are left to ``spread_join``.
-_MAX_HOT_KEYS = 1000
+# A slice is made smaller if it would give more than this many times its full size in pairs.
+_PAIRS_PER_ROW = 20
+# This bounds the broadcast of hot keys. Any less hot ones are joined whole, like all other keys.
+_MAX_HOT_KEYS = 10_000
 
 
 def spread_join(
@@ -47,14 +50,18 @@ def salted_join(
     """Join on a text column where every row counts, and either side may hold a hot key.
 
     A hot key's rows, exact copies included, are dealt out into slices on each side, and every left
-    slice meets every right slice in a task of its own. Hot keys are found in a sample, at once;
-    what the sample shows affects the speed of the join but never its result.
+    slice meets every right slice separately. Calling this samples both sides for hot keys; what the
+    sample shows affects the speed of the join but never its result.
     """
+    spark = left.sparkSession
     hot_keys = _hot_keys(left, right, key, rows_per_slice)
     if not hot_keys:
         return spread_join(left, right, [key], how)
     schema = "_hot_key string, _left_slices long, _right_slices long"
-    slices = F.broadcast(literal_rows(left.sparkSession, hot_keys, schema))
+    slices = F.broadcast(literal_rows(spark, hot_keys, schema))
+    meeting = [key, "_left", "_right"]
+    # With a fixed number, Spark does not merge partitions that are small but give many pairs.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         counted = rows.join(slices, rows[key].eqNullSafe(slices["_hot_key"]), "left")
@@ -64,35 +71,38 @@ def salted_join(
             .sortWithinPartitions(*rows.columns)
             .withColumn(own, F.pmod(F.monotonically_increasing_id(), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
+            .repartition(tasks, *meeting)
         )
 
     partners = salted(right.withColumn("_met", F.lit(True)), "_right", "_left")
-    partners = partners.drop(*slices.columns)
-    joined = spread_join(salted(left, "_left", "_right"), partners, [key, "_left", "_right"], how)
+    partners = partners.drop(*slices.columns).hint("merge")
+    joined = salted(left, "_left", "_right").join(partners, meeting, how)
     # A key that is hot on the right has partners, even if one of its slices happens to be empty.
     joined = joined.where(F.isnotnull("_met") | (F.col("_right_slices") == 1))
     return joined.select(key, *left.drop(key).columns, *right.drop(key).columns)
 
 
 def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> list[dict]:
-    """The keys that need several slices on either side, with the number for each side."""
+    """The keys with too many rows or pairs for one slice, and their slices on each side."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-    on_left = left.select(key, F.lit(True).alias("is_left"))
-    on_right = right.where(F.isnotnull(key)).select(key, F.lit(False))
-
-    def slices(is_on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(is_on_side) / fraction / rows_per_slice), F.lit(1))
-
-    tasks = F.col("_left_slices") * F.col("_right_slices")
+    is_left = F.col("is_left")
+    left_rows, right_rows = F.count_if(is_left) / fraction, F.count_if(~is_left) / fraction
+    load = F.greatest(left_rows, right_rows, left_rows * right_rows / _PAIRS_PER_ROW)
     hottest = (
-        on_left.union(on_right)
+        left.select(key, F.lit(True).alias("is_left"))
+        .union(right.where(F.isnotnull(key)).select(key, F.lit(False)))
         .sample(fraction, seed=0)
-        .groupBy(F.col(key).alias("_hot_key"))
-        .agg(
-            slices(F.col("is_left")).alias("_left_slices"),
-            slices(~F.col("is_left")).alias("_right_slices"),
-        )
-        .where(tasks > 1)
-        .orderBy(tasks.desc())
+        .groupBy(key)
+        .agg(left_rows, right_rows, load.alias("load"))
+        .where(F.col("load") > rows_per_slice)
+        .orderBy(F.desc("load"))
     )
-    return [row.asDict() for row in hottest.take(_MAX_HOT_KEYS)]
+
+    def sliced(value: str | None, on_left: float, on_right: float, load: float) -> dict:
+        # The larger side is cut further, since each of its slices needs a copy of the other side.
+        few = max(1, math.ceil(min(on_left, on_right) / rows_per_slice))
+        many = math.ceil(max(on_left, on_right, load / few) / rows_per_slice)
+        left_slices, right_slices = (many, few) if on_left >= on_right else (few, many)
+        return {"_hot_key": value, "_left_slices": left_slices, "_right_slices": right_slices}
+
+    return [sliced(*row) for row in hottest.take(_MAX_HOT_KEYS)]

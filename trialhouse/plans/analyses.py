@@ -78,7 +78,9 @@ def dual_safety_studies(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     primary = tables.curated("primary_outcomes", "safety_issue").where("safety_issue")
     secondary = tables.curated("secondary_outcomes", "safety_issue").where("safety_issue")
-    return _among(tables.curated(STUDIES), _among(primary, secondary)).orderBy(STUDY_KEY)
+    studies = _among(tables.curated(STUDIES), _among(primary, secondary))
+    # A sort samples its input first. Shuffling the few matches saves it from joining a second time.
+    return studies.hint("rebalance").orderBy(STUDY_KEY)
 
 
 def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:

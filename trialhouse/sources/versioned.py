@@ -6,6 +6,7 @@ see the table before a step or after it, never in between, and repeating a step
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class VersionedTable(ABC):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._next: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -45,17 +47,18 @@ class VersionedTable(ABC):
         return self._scan(_STEP, [step])
 
     def next_step(self) -> int:
-        return self._latest(_STEP) + 1
+        """The first step that is not committed. Only the first call lists the whole folder."""
+        if self._next is None:
+            started = files.names_in(self.spark, self.path, f"{_STEP}-*")
+            self._next = int(started[-1].removeprefix(f"{_STEP}-")) if started else 0
+        self._next = next(n for n in count(self._next) if not self._is_committed(_STEP, n))
+        return self._next
 
     def _folder(self, kind: str, step: int) -> str:
         return f"{self.path}/{kind}-{step:010d}"
 
-    def _latest(self, kind: str) -> int:
-        """The highest number among the committed folders of one kind, or -1."""
-        for name in reversed(files.names_in(self.spark, self.path, f"{kind}-*")):
-            if files.is_committed(self.spark, f"{self.path}/{name}"):
-                return int(name.removeprefix(f"{kind}-"))
-        return -1
+    def _is_committed(self, kind: str, step: int) -> bool:
+        return files.is_committed(self.spark, self._folder(kind, step))
 
     def _commit(self, kind: str, step: int, rows: DataFrame) -> None:
         writer = conform(rows, self.schema).write.options(**files.MARK_COMMITS)
@@ -118,7 +121,8 @@ class UpsertTable(VersionedTable):
             self._commit(_COMPACTED, recent[-1], self.read())
 
     def _base_and_recent_steps(self) -> tuple[DataFrame, range]:
-        steps, compacted = range(self.next_step()), self._latest(_COMPACTED)
-        if compacted < 0:
-            return self._scan(_STEP, steps[:1]), steps[1:]
-        return self._scan(_COMPACTED, [compacted]), steps[compacted + 1 :]
+        steps = range(self.next_step())
+        for step in reversed(steps[1:]):
+            if self._is_committed(_COMPACTED, step):
+                return self._scan(_COMPACTED, [step]), steps[step + 1 :]
+        return self._scan(_STEP, steps[:1]), steps[1:]

@@ -61,6 +61,7 @@ class Warehouse(Tables):
         self.name = _identifier(name or _name_for(self.root))
         self.buckets = buckets
         self._known_layers: set[str] = set()
+        self._seen_commits: dict[str, int] = {}
         self._lock = threading.Lock()
 
     def staging(self, table: str) -> DataFrame:
@@ -99,15 +100,18 @@ class Warehouse(Tables):
         return files.is_committed(self.spark, self.path(layer, table))
 
     def attach(self, layer: str, table: str) -> str:
-        """Make sure that the catalog knows a stored table, and return its name in SQL."""
+        """Make sure that the catalog knows a table's current files, and return its name in SQL."""
+        path = self.path(layer, table)
         if not self.exists(layer, table):
-            raise TableMissingError(f"no finished table at {self.path(layer, table)}")
-        name = self._sql_name(layer, table)
+            raise TableMissingError(f"no finished table at {path}")
+        name, committed = self._sql_name(layer, table), files.commit_time(self.spark, path)
         if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {{location}}",
-                location=self.path(layer, table),
-            )
+            create = f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {{path}}"
+            self.spark.sql(create, path=path)
+        elif self._seen_commits.get(path) != committed:
+            # Another process may have replaced the files that this session has listed.
+            self.spark.catalog.refreshTable(name)
+        self._seen_commits[path] = committed
         return name
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -145,15 +149,15 @@ class Warehouse(Tables):
         return f"{self.create_layer(layer)}.`{_identifier(table)}`"
 
     def _write(self, layer: str, table: str, rows: DataFrame, mode: str) -> DataFrame:
-        name = self._sql_name(layer, table)
+        name, path = self._sql_name(layer, table), self.path(layer, table)
         self._claim(layer)
         writer = rows.write
         if self.buckets and layer == CURATED and table in MODELS:
             # Matching partitions to buckets gives one file per bucket, not one per task and bucket.
             writer = rows.repartition(self.buckets, STUDY_KEY).write
             writer = writer.bucketBy(self.buckets, STUDY_KEY).sortBy(STUDY_KEY)
-        writer = writer.options(path=self.path(layer, table), **files.MARK_COMMITS)
-        writer.saveAsTable(name, "parquet", mode)
+        writer.saveAsTable(name, "parquet", mode, path=path, **files.MARK_COMMITS)
+        self._seen_commits[path] = files.commit_time(self.spark, path)
         return self.spark.table(name)
 
 
