@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialhouse.operators.ranking import keep_first
-from trialhouse.operators.stacking import union_all
 from trialhouse.sources import files
 from trialhouse.sources.warehouse import conform
 
@@ -106,13 +105,15 @@ class UpsertTable(VersionedTable):
         base, recent = self._base_and_recent_steps()
         if not recent:
             return base
-        changes = union_all(self.written_by(n).withColumn("_step", F.lit(n)) for n in recent)
+        changes = self._scan(_STEP, recent)
         # The base meets only the changed keys, so it is not shuffled as long as they are few.
         changed = changes.select(*self.keys)
         kept = base.join(changed, [base[k].eqNullSafe(changed[k]) for k in self.keys], "left_anti")
         if len(recent) > 1:
-            changes = keep_first(changes, self.keys, [F.desc("_step")])
-        return kept.unionByName(changes.drop("_step"))
+            # Step numbers are padded, so a later step has the greater folder name.
+            located = changes.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS _step")
+            changes = keep_first(located, self.keys, [F.desc("_step")]).drop("_step")
+        return kept.unionByName(changes)
 
     def write(self, step: int, rows: DataFrame) -> None:
         super().write(step, rows)
