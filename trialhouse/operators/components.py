@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.operators.joins import spread_join
-from trialhouse.sources.scratch import materialize
+from trialhouse.sources.scratch import materialize, release
 
 _WALK_LENGTH = 3
 
@@ -31,8 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     merges = []
     for seed in count():
-        merges.append(materialize(_choose_leaders(edges, seed)))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(_choose_leaders(edges, seed))
+        superseded, edges = edges, materialize(_contract(edges, merges[-1]))
+        release(superseded)
         if edges.isEmpty():
             break
 
@@ -40,7 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         merged_again = _step(earlier, "leader", roots)
         roots = merged_again.select("node", F.coalesce("next", "leader").alias("leader"))
-    roots = materialize(roots)
+    if merges:
+        roots = materialize(roots)
+    release(edges, *merges)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -48,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``node`` to the ``leader`` that it merges into."""
+    """A stored map from each ``node`` to the ``leader`` that it merges into."""
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
@@ -64,7 +67,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     for _ in range(_WALK_LENGTH - 1):
         moved = _step(walks, "at", preferred)
         walks = moved.select("node", F.col("next").alias("at"), best.alias("leader"))
-    return walks.select("node", "leader")
+    leaders = materialize(walks.select("node", "leader"))
+    release(preferred)
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialhouse.operators.joins import spread_join
-from trialhouse.sources.scratch import materialize
+from trialhouse.sources.scratch import materialize, release
 
 # A lost executor costs at most this many iterations of work.
 _ITERATIONS_PER_SAVE = 5
-# A hash join saves sorting the links in every iteration, but holds a task's scores in memory.
-_MAX_SCORES_IN_MEMORY = 1_000_000
 
 
 def pagerank(
@@ -55,21 +53,21 @@ def pagerank(
         ((1 - damping) * even_share + damping * received).alias("score"),
     ]
 
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if node_count <= tasks * _MAX_SCORES_IN_MEMORY else "merge"
-
     def pass_on(scores: DataFrame) -> DataFrame:
         # Without hubs, scores stay where they were summed, and an iteration takes one shuffle.
         keys = ["node"]
         if hubs:
             keys.append("slice")
             scores = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        sent = transitions.join(scores.hint(strategy), keys)
+        sent = transitions.join(scores, keys)
         return sent.groupBy("partner").agg(*updated).withColumnRenamed("partner", "node")
 
     scores = nodes.select("node", "degree", F.lit(even_share).alias("score"))
+    saved = links
     for done in range(1, iterations + 1):
         scores = pass_on(scores)
         if done % _ITERATIONS_PER_SAVE == 0 and done < iterations:
             scores = materialize(scores)
+            release(saved)
+            saved = scores
     return scores

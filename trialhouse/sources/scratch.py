@@ -1,42 +1,68 @@
 """Working folders on storage that all executors share, so that losing one loses no data."""
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialhouse.sources import files
 
+_folder_of: WeakKeyDictionary[DataFrame, files.TransientFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names in ``spark.checkpoint.dir``.
+    """The folder named in ``spark.checkpoint.dir``, or else one inside the SQL warehouse.
 
-    A single-machine session without one is given a temporary folder. On a cluster that folder
-    would differ from machine to machine, so the setting is required there.
+    On a cluster, a warehouse on a machine's own disk is refused. No setting is changed.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trialhouse-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse.rstrip('/')}/trialhouse-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder inside the shared one. It lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/trialhouse-{purpose}-{uuid.uuid4().hex}"
-    files.create_transient_folder(spark, path)
-    return path
+    return _new_folder(spark, purpose).path
+
 
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, which lasts for the length of a block."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute a DataFrame once into shared storage, and continue from there.
 
-    This cuts the lineage, and tells the optimizer how large the result really is.
+    This cuts the lineage, and tells the optimizer how large the result really is. The files last
+    until ``release`` is called or the application ends.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free what ``materialize`` stored, once nothing will read it. Other DataFrames are ignored."""
+    for step in steps:
+        if folder := _folder_of.pop(step, None):
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> files.TransientFolder:
+    path = f"{shared_folder(spark)}/trialhouse-{purpose}-{uuid.uuid4().hex}"
+    return files.TransientFolder(spark, path)
