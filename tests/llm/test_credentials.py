@@ -51,7 +51,7 @@ def test_the_rules_give_exact_spans(spark):
 
 def test_named_keys_teach_the_format_of_bare_ones(spark):
     bare = made_up(-1_000)
-    harmless = ["w" + "eatonirslu" * 4, "4000123412341234", "docs/setup/first_steps/getting_started"]
+    harmless = ["w" + "eatonirslu" * 4, "4000123412341234", "docs/setup/first_steps/getting_ready"]
     texts = [f"{' '.join(prose(seed, 200))} token = {made_up(seed)}" for seed in range(60)]
     docs = documents(spark, enumerate([*texts, f"use {bare}.", *harmless]))
     found = dict(spans(find_secrets(docs, learn_formats(docs))))

@@ -12,6 +12,7 @@ from trialhouse.llm.markup import Page
 
 PAGES = "page_id long, url string, html string"
 FILLER = " ".join(prose(0, 60))
+FRAGMENTS = [*"<>/='\" x&", *"<p> </p> <div> </div> <td <li> <a> <!--".split()]
 
 
 def own_text(html: str) -> str:
@@ -23,7 +24,8 @@ def own_text(html: str) -> str:
     ("html", "text"),
     [
         ("plain  words\n", "plain words"),
-        ("<p>a &amp;lt; b&#233;&#x21; 1 < 2<p>in<b>line</b><br>next</p>end", "a &lt; bé! 1 < 2 inline next end"),
+        ("<p>a &amp;lt; b&#233;&#x21; 1 < 2", "a &lt; bé! 1 < 2"),
+        ("<p>first<p>in<b>line</b><br>next</p>end", "first inline next end"),
         ('<title>no</title><script>x="</p>"</script><STYLE>p{}</style><!-- <p>no -->yes', "yes"),
         ('<div title="a > b"><p>kept</div></span></div><div hidden>long and hidden', "kept"),
         ("<nav><div>menu</div></nav><footer><p>legal</p></footer><aside>more</aside>", ""),
@@ -52,7 +54,7 @@ def test_a_page_alone(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" x&", *"<p> </p> <div> </div> <td <li> <a> <!--".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_read_and_its_best_path_leads_back(fragments):
     page = Page("".join(fragments))
     if best := page.best_container():

@@ -31,7 +31,9 @@ def test_wavelet_queries_agree_with_the_sequence(size, alphabet):
 
 
 @patient
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 def test_the_fm_index_locates_every_occurrence(text, pattern):
     ended = [*text, 0]
     assert suffix_array(array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])

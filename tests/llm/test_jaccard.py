@@ -19,7 +19,10 @@ def shingles(text: str | None, width: int = 5) -> set:
 
 def all_links(rows: list[tuple], threshold: Fraction, width: int = 5) -> list[tuple]:
     sets = [(doc_id, own) for doc_id, text in rows if (own := shingles(text, width))]
-    pairs = ((a, b, Fraction(len(x & y), len(x) + len(y) - len(x & y))) for (a, x), (b, y) in combinations(sets, 2))
+    pairs = (
+        (a, b, Fraction(len(x & y), len(x) + len(y) - len(x & y)))
+        for (a, x), (b, y) in combinations(sets, 2)
+    )
     return [(a, b, float(share)) for a, b, share in pairs if share >= threshold]
 
 
@@ -74,7 +77,7 @@ def test_every_link_between_different_texts_is_listed(spark):
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = " ".join(prose(1, 80))
-    rows = [(2, text), (2, text), (3, text + " more"), (4, "alone"), (5, None), (6, ""), (None, text)]
+    rows = [(2, text), (2, text), (3, f"{text} too"), (4, "one"), (5, None), (6, ""), (None, text)]
     docs = documents(spark, rows, "row", "leads")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

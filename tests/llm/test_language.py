@@ -78,9 +78,10 @@ def test_an_even_case_is_not_accepted(verdicts):
 def test_held_out_documents_get_their_labels(spark, medium):
     docs = read_table(spark, medium, "documents")
     model = train_language_model(docs.where("doc_id % 3 > 0"))
-    held_out = docs.where("doc_id % 3 = 0").withColumns({"host": docs.source, "declared": F.lit("")})
-    fused = tuples(fuse_evidence(weigh_texts(held_out, model), model), "lang", "language", "accepted")
-    assert sum(lang == language and accepted for lang, language, accepted in fused) > 0.97 * len(fused)
+    origin = {"host": docs.source, "declared": F.lit("")}
+    held_out = weigh_texts(docs.where("doc_id % 3 = 0").withColumns(origin), model)
+    fused = fuse_evidence(held_out, model).collect()
+    assert sum(row.lang == row.language and row.accepted for row in fused) > 0.97 * len(fused)
     with pytest.raises(ValueError, match="languages"):
         train_language_model(docs, max_languages=3)
 
@@ -92,4 +93,5 @@ def test_pages_declare_their_origin(spark):
         (None, None),
     ]
     found = with_origin(frame(spark, pages, "url string, html string"))
-    assert tuples(found, "host", "declared") == [("www.site.de", "de"), ("site.fr", "fr"), ("", None)]
+    expected = [("www.site.de", "de"), ("site.fr", "fr"), ("", None)]
+    assert tuples(found, "host", "declared") == expected

@@ -24,6 +24,7 @@ from trialhouse.llm.tokens import DEFAULT_TOKENIZER, TOKEN_ID, Encoder, load_tok
 
 KEEPS_WHITE_SPACE = "byte_bpe_50k.json"
 FRAGMENTS = [*"aZßÉÿ'.<|1 \n ̸́\x1cΣİ😀", "'s", "'LL", "<|endoftext|>", "Word"]
+ANY_TEXT = st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @cache
@@ -49,7 +50,7 @@ def corpus() -> list[tuple]:
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, KEEPS_WHITE_SPACE])
 @hypothesis_settings(deadline=None, max_examples=200)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(ANY_TEXT, min_size=1))
 def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     encoder, _ = tools(name)
     ids, counts = encoder.encode(pa.array(texts, pa.string()), end_id=1)

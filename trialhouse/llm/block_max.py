@@ -55,7 +55,8 @@ class BlockMaxIndex:
                 inside = slice(*postings.vectors.searchsorted((first, first + self._block_size)))
                 scores[postings.vectors[inside] - first] += weight * postings.weights[inside]
             if len(rivals := np.flatnonzero((scores >= to_beat) & (scores > 0))):
-                best, products = np.append(best, first + rivals), np.append(products, scores[rivals])
+                best = np.append(best, first + rivals)
+                products = np.append(products, scores[rivals])
                 order = np.lexsort((best, -products))[:count]
                 best, products = best[order], products[order]
         return best, products

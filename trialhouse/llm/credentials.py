@@ -132,7 +132,7 @@ def learn_formats(
 def find_secrets(docs: DataFrame, model: CredentialModel, min_log_odds: float = 20.0) -> DataFrame:
     """Add the ``secrets`` in each ``text``; a null or empty one has none.
 
-    Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the ``format`` that
+    Each has a ``kind``, a ``start`` and exclusive ``end`` in code points, and the ``format`` that
     fits best with its ``log_odds``, or nulls. A rule's matches are leftmost and do not overlap each
     other; an assignment's span includes its name. They are always reported. A token that none of
     them covers is added, as kind ``INFERRED``, from ``min_log_odds`` bits. Secrets are ordered by
@@ -198,7 +198,8 @@ def _markov_chain(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(256 * 256, np.int64)
         for texts in (b["text"][rows] for b in batches for rows in chunks_of(b["text"])):
             data, _ = from_binary(texts, np.uint8)
-            counts += np.bincount(data[:-1].astype(np.uint16) << 8 | data[1:], minlength=len(counts))
+            pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+            counts += np.bincount(pairs, minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     pairs = _texts(docs).mapInArrow(count_pairs, "pair long, count long")

@@ -113,7 +113,8 @@ def near_duplicate_vectors(
     components = connected_components(links).select(F.col("node").alias("id"), "component")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = distinct.select(*content, "node", "id", "copies")
-    classes = spread_join(spread_join(classes, partners, ["node"], "left"), components, ["id"], "left")
+    classes = spread_join(classes, partners, ["node"], "left")
+    classes = spread_join(classes, components, ["id"], "left")
     n_links = F.coalesce("partners", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("component", "id", "vec_id")
     return spread_join(rows.select("vec_id", *content), classes, content, "left").select(
@@ -136,7 +137,8 @@ def _with_content_hashes(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite
     usable = F.coalesce(usable & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    rows = vectors.select("vec_id", F.col("label").cast("string"), "embedding", usable.alias("usable"))
+    label = F.col("label").cast("string")
+    rows = vectors.select("vec_id", label, "embedding", usable.alias("usable"))
     identity = ("usable", "label", "embedding")
     return rows.withColumns(
         {"content": F.xxhash64(*identity), "content_check": F.xxhash64(F.lit(-1), *identity)}
@@ -185,7 +187,7 @@ def _compare(
     threshold: float,
     slice_rows: int,
 ) -> DataFrame:
-    """Per tile and linked ``node``: its ``id``, its ``partners`` there, and an id that it reaches."""
+    """Per tile and linked ``node``: its ``id``, its ``partners`` there, and its ``root`` id."""
     sizes = visits.groupBy("place").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
     payload = distinct.select("node", "id", "copies", "label", "dimensions", "embedding")
     tile = ["place", "dimensions", "low", "high"]

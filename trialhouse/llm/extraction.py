@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     Character references are decoded, and all white space, also between blocks, becomes one space. A
     page that has none of its host's paths, or no ``url``, uses its own best container. The text is
-    empty where ``html`` is null, empty or holds no article. Broken markup is read as far as it goes.
+    empty where ``html`` is null, empty or holds no article. Broken markup is read as it comes.
 
     Args:
         pages: ``url`` and ``html``.
@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         return pa.array([_main_text(h.as_py() or "", own or []) for h, own in pairs], pa.string())
 
     winners = materialize(consensus_paths(pages) if paths is None else paths)
-    hosted = pages.drop("text").select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"))
+    host = host_of(F.col("url")).alias("host")
+    hosted = pages.drop("text").select(F.struct("*").alias("page"), host)
     text = main_text(F.col("page.html").cast("string"), "paths")
     return lookup_join(hosted, winners, ["host"], "left").select("page.*", text.alias("text"))
 

@@ -134,7 +134,9 @@ def _members_and_sets(
         raise ValueError("a shingle needs at least one word")
     text = F.coalesce("text", F.lit(""))
     members = materialize(
-        docs.select("doc_id", text_digest(text).alias("digest"), F.octet_length(text).alias("bytes"))
+        docs.select(
+            "doc_id", text_digest(text).alias("digest"), F.octet_length(text).alias("bytes")
+        )
     )
     total_bytes = members.select(F.sum(F.col("bytes") + width)).first()[0] or 0
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text"))
@@ -162,7 +164,8 @@ def _visits(sets: DataFrame, slice_load: int) -> DataFrame:
         shared_keys(groups.select("group", "rank", "holders", F.explode("prefix").alias("key")))
     )
     homes = postings.groupBy("group").agg(F.min("hub").alias("home"))
-    places = spread_join(postings, homes, ["group"]).groupBy("key").agg(F.min("home").alias("place"))
+    at_home = spread_join(postings, homes, ["group"])
+    places = at_home.groupBy("key").agg(F.min("home").alias("place"))
     trips = spread_join(postings, places, ["key"]).select("group", "place").distinct()
     trips = spread_join(trips, groups.select("group", "rank", "first_id"), ["group"])
     is_hub = (F.col("rank") == F.col("place")) & (F.col("id") == F.col("first_id"))

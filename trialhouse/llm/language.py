@@ -110,7 +110,8 @@ def weigh_texts(rows: DataFrame, model: LanguageModel) -> DataFrame:
 def with_origin(pages: DataFrame) -> DataFrame:
     """Add the ``host`` of each ``url`` and the language ``declared`` in its ``html``, if any."""
     found = (F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
-    return pages.withColumns({"host": host_of(F.col("url")), "declared": F.lower(F.coalesce(*found))})
+    declared = F.lower(F.coalesce(*found))
+    return pages.withColumns({"host": host_of(F.col("url")), "declared": declared})
 
 
 def fuse_evidence(
@@ -205,7 +206,8 @@ def _tallies(evidence: DataFrame, size: int) -> DataFrame:
     in_corpus = [total or 0.0 for total in cells.select(add_up("n")).first()[0]]
     tallies = cells.withColumn("in_corpus", F.lit(in_corpus))
     for group in (*_LEVELS, "declared"):
-        totals = cells.where(F.col(group) != "").groupBy(group).agg(add_up("n").alias(f"in_{group}"))
+        known = cells.where(F.col(group) != "")
+        totals = known.groupBy(group).agg(add_up("n").alias(f"in_{group}"))
         tallies = spread_join(tallies, totals, [group], "left")
     return materialize(tallies.drop("n", "domain"))
 

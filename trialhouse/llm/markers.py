@@ -77,7 +77,7 @@ def select_markers(examples: DataFrame, max_terms: int, false_discoveries: float
 
 
 def count_markers(text: Column, markers: list[str]) -> Column:
-    """A struct of the ``terms`` in a text, as ascending places in ``markers``, and their ``counts``."""
+    """A struct of a text's ``terms``, as ascending places in ``markers``, and their ``counts``."""
 
     def count_chunk(texts: pa.Array) -> pa.Array:
         owner, term, counts, _ = _holdings(texts, pa.array(markers, pa.string()))

@@ -69,7 +69,7 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
         with_origin(pages).select("page_id", "host", "declared", "text"), allowMissingColumns=True
     )
     fused = fuse_evidence(materialize(weigh_texts(texts, model).drop("text")), model)
-    return fused.select("doc_id", "page_id", "host", "declared", "language", "confidence", "accepted")
+    return fused.select("doc_id", "page_id", *fused.drop("doc_id", "page_id").columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

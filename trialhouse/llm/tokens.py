@@ -71,7 +71,7 @@ class Encoder:
         return from_binary(pa.array([_packed(e.ids) for e in encodings], pa.binary()), TOKEN_ID)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most words are a stem of letters and then marks; the stem can go straight to the model."""
+        """Most words are a stem of letters and then marks; the stem goes straight to the model."""
         vocabulary, word_ids, word_counts = split_words(texts)
         stems = pc.ascii_rtrim(vocabulary, string.punctuation)
         marks = pc.utf8_ltrim(vocabulary, _LETTERS)
