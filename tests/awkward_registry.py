@@ -11,12 +11,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trialhouse.schema import (
-    CORE_TABLES,
+    COUNTRIES,
     FLAG,
     INTEGER,
     PHARMA_TRIALS,
+    REMOVED_COUNTRIES,
     SERIAL,
     STAGING_SCHEMAS,
     STUDIES,
@@ -25,6 +27,12 @@ from trialhouse.schema import (
     TIMESTAMP,
 )
 
+# The files of a staging folder, which has both country lists in one.
+STORED_SCHEMAS = {
+    **{t: s for t, s in STAGING_SCHEMAS.items() if t not in (COUNTRIES, REMOVED_COUNTRIES)},
+    "country_lists": StructType(list(STAGING_SCHEMAS[COUNTRIES])).add("removed", FLAG),
+}
+
 _ORGANISATIONS = [
     *["QDV", "Acme", " acme", "ACME ", "Hôpital Nord", "HÔPITAL NORD", "", "  ", "\tAcme"],
     *[f"Lab {number}" for number in range(25)],
@@ -63,6 +71,10 @@ _BY_COLUMN = {
     "facility_city": ["Houston", " HOUSTON", "", *[f"São Town {n}" for n in range(14)]],
     "facility_zip": ["02115", "77030"],
     "facility_country": ["China", "China", "United Kingdom", "Korea, Republic of", ""],
+    "country": [
+        *["China", "china", "", " , ", "Congo", "Congo, The Democratic Republic of the"],
+        *["Isle of, Bay of,Peru", "Korea,, Republic of , China, China", "\tPeru, United Kingdom"],
+    ],
 }
 _BY_TYPE = {
     TEXT: ["", " ", "a", "B", "N/A", 'say "no", twice', "two\nlines\r\n", "back\\", "\uff5e", "😀"],
@@ -81,11 +93,10 @@ _BY_TYPE = {
 
 
 def write_awkward_registry(folder: Path, records: int, seed: int, null_rate: float = 0.08) -> str:
-    """Write the twelve staging tables, each with about ``records`` rows, and return the folder."""
+    """Write all staging tables, each with about ``records`` rows, and return the folder."""
     chance = random.Random(seed)
     studies = [f"NCT{number:08d}" for number in range(records // 2 + 1)]
-    for table in CORE_TABLES:
-        schema = STAGING_SCHEMAS[table]
+    for table, schema in STORED_SCHEMAS.items():
         rows = []
         for serial in chance.sample(range(2**62), records):
             row = {

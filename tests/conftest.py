@@ -28,9 +28,19 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """The sample tables with further nulls and repeats."""
+    if not (data_root / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return str(data_root / "sf0.001")

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tests.awkward_registry import STORED_SCHEMAS
 from trialhouse import StagingFrames
-from trialhouse.schema import CORE_TABLES, SERIAL, STAGING_SCHEMAS, STUDIES
+from trialhouse.schema import SERIAL, STAGING_SCHEMAS, STUDIES
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -43,7 +44,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the staging tables in a folder."""
     connection = duckdb.connect()
-    for table in CORE_TABLES:
+    for table in filter(sql.__contains__, STORED_SCHEMAS):
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     return connection.sql(sql)
 

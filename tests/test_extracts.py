@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tests.support import assert_same_rows, settings, tuples
 from trialhouse import StagingFolder
 from trialhouse.jobs.load import load_extract, load_untyped_extracts, read_extract
-from trialhouse.schema import STUDIES
-from trialhouse.sources import splitting
+from trialhouse.schema import STAGING_SCHEMAS, STUDIES
+from trialhouse.sources import extracts, files, scratch, splitting
 from trialhouse.sources.extracts import ExtractError, find_extract, read_cells, write_extract
 from trialhouse.sources.splitting import is_worth_splitting
 
@@ -40,6 +40,14 @@ def extract(tmp_path):
     return write
 
 
+@pytest.fixture(params=["whole", "split"])
+def either_way(request, spark, monkeypatch):
+    """Loads parse each file as a whole, or cut it at every few bytes first."""
+    monkeypatch.setattr(extracts, "has_oversized_file", lambda *_: request.param == "split")
+    with settings(spark, blocks_of(30)):
+        yield
+
+
 @pytest.mark.parametrize("table", [STUDIES, "clinical_results"])
 def test_an_export_loads_back_unchanged_but_for_empty_text(spark, folder, tmp_path, table):
     rows, path = StagingFolder(spark, folder).staging(table), str(tmp_path / "export")
@@ -123,27 +131,60 @@ def test_a_missing_column_fails_before_anything_is_written(spark, extract, wareh
     assert not warehouse.exists("staging", "location_countries")
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
+BAD_RECORDS = [
+    "A,m,t,Yes,d",
+    "A,m,t,Yes,d,1,surplus",
+    'A,"never closed,t,Yes,d,1',
+    'A,"stray" quote,t,Yes,d,1',
+    "A,m,t,Perhaps,d,1",
+    "A,m,t,Yes,d,1.5",
+    "A,m,t,Yes,d,9223372036854775808",
+]
+
+
 @pytest.mark.parametrize(
     "record",
     [
-        "A,m,t,Yes,d",
-        "A,m,t,Yes,d,1,surplus",
-        'A,"never closed,t,Yes,d,1',
-        'A,"stray" quote,t,Yes,d,1',
-        "A,m,t,Perhaps,d,1",
-        "A,m,t,Yes,d,1.5",
-        "A,m,t,Yes,d,9223372036854775808",
+        *BAD_RECORDS,
+        'A,a 5" disc,t,Yes,d,1',
+        'A,a 5" by 3" card,t,Yes,d,1',
+        'A,a 5" disc,t,Yes,d,1\nC,a 3" disc,t,Yes,d,3',
+        'A,"two\nlines" and more,t,Yes,d,1',
+        "A,m,t,1,d,1",
+        "A,m,t,n,d,1",
     ],
 )
-def test_a_bad_record_fails_the_load(spark, extract, warehouse, record, ansi):
+def test_a_bad_record_fails_the_load(spark, extract, warehouse, either_way, record):
+    path = extract(f'{OUTCOME_HEADER}B,"m\n""m""",t,No,d,2\n{record}\n')
+    with pytest.raises(Exception, match="(?i)malformed|quote|expects"):
+        load_extract(spark, path, "primary_outcomes", warehouse)
+    assert not warehouse.exists("staging", "primary_outcomes")
+
+
+@pytest.mark.parametrize("record", BAD_RECORDS)
+def test_a_bad_record_also_fails_without_ansi_mode(spark, extract, warehouse, record):
     path = extract(f"{OUTCOME_HEADER}B,m,t,No,d,2\n{record}\n")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
         with pytest.raises(Exception, match="(?i)malformed|quote|expects"):
             load_extract(spark, path, "primary_outcomes", warehouse)
     assert not warehouse.exists("staging", "primary_outcomes")
 
 
+@pytest.mark.parametrize("moment", ["1234", "2010-01", "2010-01-01T23:00:00-08:00", "2010-02-30"])
+def test_a_timestamp_must_be_whole_and_without_a_zone(spark, extract, moment):
+    header = ",".join(STAGING_SCHEMAS["clinical_results"].names)
+    with pytest.raises(Exception, match="posting_date expects"):
+        load_extract(spark, extract(f"{header}\nA,,,,,,{moment},,1\n"), "clinical_results")
+
+
+def test_a_load_leaves_no_working_files(spark, extract, warehouse, either_way):
+    content = 'nct_number,country,serialid\r\nA,"Peru,\r\n""Fiji""",1\r\nB,Chad,2'
+    before = files.names_in(spark, scratch.shared_folder(spark))
+    loaded = load_extract(spark, extract(content, content), "location_countries", warehouse)
+    assert_same_rows(tuples(loaded), [("A", 'Peru,\r\n"Fiji"', 1), ("B", "Chad", 2)] * 2)
+    assert files.names_in(spark, scratch.shared_folder(spark)) == before
+
+
 def test_an_open_quote_in_the_last_column_swallows_no_records(spark, extract):
     path = extract('serialid,nct_number,country\n1,A,"Peru\n2,B,Fiji\n')
     with pytest.raises(ExtractError, match="never closed"):
@@ -192,7 +233,7 @@ def test_other_timestamp_forms_need_a_format(spark, extract):
 def test_compressed_extracts_are_read(spark, tmp_path):
     path = tmp_path / "references.csv.gz"
     path.write_bytes(gzip.compress(b'nct_number,citation,pmid,serialid\nA,"a,\nb",12,1\n'))
-    assert tuples(load_extract(spark, str(path), "references")) == [("A", "a,\nb", 12, 1)]
+    assert tuples(load_extract(spark, str(path), "study_references")) == [("A", "a,\nb", 12, 1)]
 
 
 def test_types_are_detected_from_all_cells(spark, extract, warehouse):
@@ -226,9 +267,25 @@ def test_types_are_detected_from_all_cells(spark, extract, warehouse):
 
 
 def test_extracts_are_found_by_name(spark, tmp_path):
-    wanted = ["Registry-Locations-02.csv.gz", "locations.csv"]
-    for name in [*wanted, "location_countries.csv", "locations.csv.part", "_locations.csv"]:
+    wanted = {
+        "locations": ["Registry-Locations-02.csv.gz", "locations.csv"],
+        "arm_groups": ["ArmGroups4", "arm_groups.02.csv", "arm_groups.csv", "arm_groups_03.csv"],
+        "location_countries": ["location_countries.csv"],
+        "removed_trial_location_countries": ["removed_trial_location_countries.csv"],
+        "submitted_locations": ["submitted_locations part 1.csv"],
+        "study_references": ["references.csv"],
+    }
+    for name in [*sum(wanted.values(), []), "_locations.csv", ".locations.csv.crc", "notes.txt"]:
         (tmp_path / name).touch()
-    assert find_extract(spark, str(tmp_path), "locations") == [f"{tmp_path}/{n}" for n in wanted]
+    for table, names in wanted.items():
+        assert find_extract(spark, str(tmp_path), table) == [f"{tmp_path}/{n}" for n in names]
     with pytest.raises(ExtractError, match="no extract of contacts"):
         find_extract(spark, str(tmp_path), "contacts")
+
+
+@pytest.mark.parametrize("name", ["locations-old.csv", "old-locations.csv", "locations.csv.part"])
+def test_an_unclear_name_is_neither_loaded_nor_skipped(spark, tmp_path, name):
+    (tmp_path / "locations.csv").touch()
+    (tmp_path / name).touch()
+    with pytest.raises(ExtractError, match=name):
+        find_extract(spark, str(tmp_path), "locations")

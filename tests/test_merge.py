@@ -111,3 +111,11 @@ def test_only_committed_steps_count_and_none_counts_twice(spark, tmp_path, kind,
     assert sorted(value for (value,) in tuples(table.read(), "value")) == expected
     with pytest.raises(ValueError, match="lacks the steps"):
         table.write(5, rows(5))
+
+
+def test_appended_steps_are_folded_without_losing_or_doubling_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), spark.range(0).schema.toNullable(), compact_after=2)
+    for step in range(5):
+        table.write(step, spark.range(step, step + 1))
+        assert sorted(tuples(table.read())) == [(number,) for number in range(step + 1)]
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3

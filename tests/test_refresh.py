@@ -7,8 +7,15 @@ from tests.support import assert_same_rows, tuples
 from trialhouse import StagingFolder
 from trialhouse.jobs import refresh
 from trialhouse.jobs.refresh import RefreshError, refresh_status, refresh_warehouse
-from trialhouse.plans import lookups
-from trialhouse.schema import CORE_TABLES, MODELS, STUDIES
+from trialhouse.plans import audits, lookups
+from trialhouse.schema import (
+    CORE_TABLES,
+    LIST_TABLES,
+    MODELS,
+    REGISTRY_TABLES,
+    STAGING_SCHEMAS,
+    STUDIES,
+)
 from trialhouse.sources.extracts import write_extract
 from trialhouse.sources.warehouse import TableMissingError
 
@@ -71,6 +78,7 @@ def test_tables_of_an_earlier_refresh_do_not_count_as_finished(spark, extracts,
     (extracts / "arm_groups.csv").write_text(BROKEN_ARMS)
     with pytest.raises(RefreshError):
         refresh_warehouse(spark, extracts, warehouse, PAIR)
+    assert sorted(tuples(warehouse.staging("arm_groups"), "arm_group_label")) == [("old",), ("z",)]
     assert tuples(warehouse.curated("arm_groups", "arm_group_label")) == [("A", "old")]
 
     (extracts / "arm_groups.csv").write_text(ARMS.format("new"))
@@ -85,13 +93,14 @@ def test_a_half_written_table_is_written_again(spark, extracts, warehouse, tmp_p
         with pytest.raises(Exception, match="stopped"):
             target.replace("modeled", table, failing, MODELS[table].schema)
         # Stands in for a file that the stopped job left behind; it is made up for the test.
-        (tmp_path / "warehouse" / "modeled" / table / "part-00000.parquet").write_bytes(b"PAR1")
+        [unfinished] = (tmp_path / "warehouse" / "modeled" / table).glob("version-*")
+        (unfinished / "part-00000.parquet").write_bytes(b"PAR1")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RefreshError):
         patch.setattr(refresh, "model_table", stop_midway)
         refresh_warehouse(spark, extracts, warehouse, ["arm_groups"])
-    assert list((tmp_path / "warehouse" / "modeled" / "arm_groups").glob("*.parquet"))
+    assert list((tmp_path / "warehouse" / "modeled" / "arm_groups").glob("*/*.parquet"))
     with pytest.raises(TableMissingError):
         warehouse.modeled("arm_groups")
 
@@ -100,6 +109,29 @@ def test_a_half_written_table_is_written_again(spark, extracts, warehouse, tmp_p
     assert warehouse.modeled("arm_groups").count() == 2
 
 
+def test_a_refresh_dumps_its_deduplications_on_request(spark, extracts, warehouse):
+    for run, (dumps, before, after) in enumerate([(False, None, None), (True, 2, 1)], start=1):
+        refresh_warehouse(spark, extracts, warehouse, ["arm_groups"], dumps=dumps)
+        assert sorted(tuples(refresh.take_inventory(spark, warehouse))) == [
+            ("curated", "arm_groups", run, 1, 1, after),
+            ("modeled", "arm_groups", run, 2, 1, before),
+            ("staging", "arm_groups", run, 2, 1, None),
+        ]
+
+
+def test_all_fourteen_children_are_loaded_and_audited(spark, tmp_path, warehouse):
+    for table in (*REGISTRY_TABLES, *LIST_TABLES):
+        names = STAGING_SCHEMAS[table].names
+        keys = {STUDIES: "AAB", "results_reference": ["A", "A", "B", "a", ""]}.get(table, [])
+        records = [f"{key}{',' * (len(names) - 1)}1" for key in keys]
+        (tmp_path / f"{table}.csv").write_text("\n".join([",".join(names), *records]))
+    audit = tuples(refresh.load_and_audit_registry(spark, tmp_path, warehouse))
+    assert len(audit) == 14
+    assert [row for row in audit if any(row[1:])] == [("results_reference", 5, 2, 2, 2)]
+    orphans = tuples(audits.audit_foreign_keys(spark, warehouse))
+    assert_same_rows(orphans, [(row[0], row[2]) for row in audit])
+
+
 def test_unmodeled_extracts_are_staged_for_lookups(spark, extracts, warehouse):
     (extracts / "Registry-LocationCountries.csv").write_text(
         'NCT Number,Country,Serial ID\nA,China,1\nB,"China, Japan",2\n'

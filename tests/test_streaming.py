@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, registry, settings, staging_rows, tuples
 from trialhouse import StagingFolder
+from trialhouse.jobs import curate, model
+from trialhouse.plans.listings import drug_sponsors
 from trialhouse.schema import MODELS, PHARMA_TRIALS, STUDIES
 from trialhouse.sources.versioned import VersionedTable
 from trialhouse.streaming import counts, interventions, locations
@@ -165,3 +167,35 @@ def test_a_job_refuses_a_table_whose_progress_is_gone(spark, small, warehouse, t
     locations.curated_locations(warehouse).write(0, sites)
     with pytest.raises(RuntimeError, match="progress is gone"):
         locations.start_location_curation(read_arrivals(spark, tmp_path, "locations"), warehouse)
+
+
+def test_streamed_sites_join_the_stored_curated_table(spark, warehouse, tmp_path):
+    def sites(*listed):
+        return [{"nct_number": key, "serialid": serial} for key, serial in listed]
+
+    stored = sites(("kept", 1), ("replaced", 9), ("untouched", 2), (None, 8))
+    curate.dedup_locations(spark, registry(spark, locations=stored), warehouse)
+    arrived = sites(("kept", 7), ("replaced", 3), ("new", 4), (None, 5))
+    staging_rows(spark, "locations", arrived).write.parquet(str(tmp_path / "inbox"))
+    arrivals = read_arrivals(spark, tmp_path / "inbox", "locations")
+    locations.start_location_curation(arrivals, warehouse).awaitTermination()
+    assert_same_rows(
+        tuples(warehouse.curated("locations", "serialid")),
+        [("kept", 1), ("replaced", 3), ("untouched", 2), ("new", 4), (None, 5)],
+    )
+
+
+def test_accepted_interventions_reach_the_reports_once(spark, warehouse, tmp_path):
+    drugs = [
+        {"nct_number": key, "intervention_type": "Drug", "intervention_name": name}
+        for key, name in [("A", "stored"), ("A", "new"), ("unknown", "quarantined")]
+    ]
+    source = registry(spark, [{"nct_number": "A"}], interventions=drugs[:1])
+    for table in (STUDIES, "interventions"):
+        model.model_table(spark, source, table, warehouse)
+    staging_rows(spark, "interventions", drugs).write.parquet(str(tmp_path / "inbox"))
+    arrivals = read_arrivals(spark, tmp_path / "inbox", "interventions")
+    studies = source.staging(STUDIES)
+    interventions.start_intervention_validation(arrivals, studies, warehouse).awaitTermination()
+    listed = tuples(drug_sponsors(spark, warehouse), "intervention_name")
+    assert sorted(listed) == [("new",), ("stored",)]

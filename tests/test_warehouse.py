@@ -3,12 +3,15 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import registry, settings, tuples
-from trialhouse import Warehouse
+from trialhouse import StagingFolder, Warehouse
 from trialhouse.jobs import curate, views
+from trialhouse.operators.components import connected_components
+from trialhouse.operators.pagerank import pagerank
 from trialhouse.schema import MODELS, STUDIES
-from trialhouse.sources import scratch
+from trialhouse.sources import files, scratch
 from trialhouse.sources.warehouse import TableExistsError, TableMissingError
 
 SCHEMA = MODELS["collaborators"].schema
@@ -46,6 +49,45 @@ def test_a_reader_notices_that_another_catalog_replaced_a_table(spark, tmp_path)
         assert tuples(reader.curated(STUDIES, "overall_status")) == [("A", status)]
 
 
+def test_old_rows_stay_readable_through_a_failed_and_a_finished_replacement(spark, warehouse):
+    def replace(rows):
+        return warehouse.replace("curated", STUDIES, rows, MODELS[STUDIES].schema)
+
+    old = replace(one_study(spark, "Recruiting").curated(STUDIES))
+    new = one_study(spark, "Completed").curated(STUDIES)
+    with pytest.raises(Exception, match="stopped"):
+        replace(new.where(F.raise_error("stopped").isNull()))
+    assert tuples(Warehouse(spark, warehouse.root).curated(STUDIES)) == tuples(old)
+    first = warehouse.location("curated", STUDIES)
+    assert warehouse.superseded("curated", STUDIES) == []
+
+    assert tuples(replace(new), "overall_status") == [("Completed",)]
+    assert tuples(old, "overall_status") == [("Recruiting",)]
+    assert warehouse.superseded("curated", STUDIES)[0] == first
+
+
+def test_a_table_may_be_replaced_under_another_schema(spark, warehouse):
+    for rows in (spark.range(2), spark.range(3).selectExpr("string(id) AS name")):
+        stored = warehouse.replace("audit", "notes", rows, rows.schema)
+        assert (stored.dtypes, sorted(tuples(stored))) == (rows.dtypes, tuples(rows))
+
+
+def test_a_second_session_reads_the_views_after_a_refresh(spark, warehouse):
+    views.publish_reporting_views(spark, one_study(spark, "Completed"), warehouse)
+    reader = Warehouse(spark.newSession(), warehouse.root)
+    assert tuples(views.read_view(reader, "v_terminated_cases")) == []
+    curate.dedup_studies(spark, one_study(spark, "Terminated"), warehouse)
+    assert reader.spark.table(f"{warehouse.name}_reporting.v_status").count() == 1
+    assert tuples(views.read_view(reader, "v_terminated_cases")) == [("NIH", 1)]
+
+
+def test_parquet_files_that_lack_a_column_are_refused(spark, tmp_path):
+    rows = one_study(spark, None).staging(STUDIES).withColumnRenamed("overall_status", "status")
+    rows.write.parquet(str(tmp_path / f"{STUDIES}.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns .'overall_status'"):
+        StagingFolder(spark, tmp_path).staging(STUDIES)
+
+
 def test_two_warehouses_cannot_share_a_name(spark, tmp_path):
     Warehouse(spark, tmp_path / "one", name="shared").create_layer("staging")
     with pytest.raises(ValueError, match="belongs to"):
@@ -93,6 +135,21 @@ def test_working_files_go_to_the_configured_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in saved.inputFiles())
 
 
+@pytest.mark.parametrize("master, tables", [("local[2]", "file:/tables"), ("yarn", "hdfs:/tables")])
+def test_working_files_default_to_the_sql_warehouse(master, tables):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": tables})
+    assert scratch.shared_folder(session).startswith(f"{tables}/")
+
+
+@pytest.mark.parametrize("algorithm", [connected_components, pagerank])
+def test_superseded_steps_of_an_iteration_are_freed(spark, algorithm):
+    chain = spark.range(200).selectExpr("id AS src", "id + 1 AS dst", "1 AS weight")
+    before = files.names_in(spark, scratch.shared_folder(spark))
+    assert algorithm(chain).count() == 201
+    assert len(files.names_in(spark, scratch.shared_folder(spark))) <= len(before) + 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

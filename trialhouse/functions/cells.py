@@ -13,6 +13,13 @@ _PATTERNS = {
     INTEGER: r"-?(?:0|[1-9][0-9]*)",
     TIMESTAMP: r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+# What a declared type accepts. A cast alone would take a bare year for a timestamp, drop a time
+# zone, and read 1 or n as a boolean.
+_ACCEPTED = {
+    FLAG: _PATTERNS[FLAG],
+    INTEGER: r"[-+]?[0-9]+",
+    TIMESTAMP: r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?)?",
+}
 # One bit per type, so that the set of types in a column is a single number.
 TYPE_BITS = {data_type: 1 << place for place, data_type in enumerate([*_PATTERNS, TEXT])}
 
@@ -31,12 +38,14 @@ def type_bit(cell: Column) -> Column:
 def parse_cell(field: StructField, timestamp_format: str | None = None) -> Column:
     """Convert the text column that a field names. A misfit fails the job, in ANSI mode or not.
 
-    Booleans may be written Yes/No. Timestamps are in ISO form, or else in ``timestamp_format``.
+    Booleans are yes, no, true or false. Timestamps are whole ISO dates, with or without a time but
+    without a zone, or else in ``timestamp_format``.
     """
     cell = F.col(field.name)
     if field.dataType == TEXT:
         return cell
-    attempts = [cell.try_cast(field.dataType)]
+    fits = cell.rlike(rf"\A *{_ACCEPTED[field.dataType]} *\z")
+    attempts = [F.when(fits, cell.try_cast(field.dataType))]
     if field.dataType == TIMESTAMP and timestamp_format:
         attempts.append(F.to_timestamp_ntz(cell, F.lit(timestamp_format)))
     complaint = f"column {field.name} expects {field.dataType.simpleString()} but holds: "

@@ -1,31 +1,31 @@
 """Loading CSV extracts into the staging layer."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trialhouse.concurrency import run_together
 from trialhouse.operators.stacking import stack
-from trialhouse.schema import STAGING_SCHEMAS, TEXT, header_aliases
-from trialhouse.sources.extracts import (
-    Paths,
-    apply_schema,
-    detect_schema,
-    read_cells,
-    require_closed_quotes,
-)
+from trialhouse.schema import STAGING_SCHEMAS, header_aliases
+from trialhouse.sources.extracts import Paths, apply_schema, detect_schema, read_cells
 from trialhouse.sources.warehouse import STAGING, Target, open_warehouse
 
 
 def read_extract(
-    spark: SparkSession, paths: Paths, table: str, timestamp_format: str | None = None
+    spark: SparkSession,
+    paths: Paths,
+    table: str,
+    timestamp_format: str | None = None,
+    cleanup: ExitStack | None = None,
 ) -> DataFrame:
-    """Read an extract under a staging table's declared schema, without storing it."""
-    cells = read_cells(spark, paths, header_aliases(table))
-    _check_last_column(cells, STAGING_SCHEMAS[table], paths)
+    """Read an extract under a staging table's declared schema, without storing it.
+
+    The rows may need working files, which last until ``cleanup`` closes if one is given.
+    """
+    cells = read_cells(spark, paths, header_aliases(table), cleanup=cleanup)
     return apply_schema(cells, STAGING_SCHEMAS[table], timestamp_format)
 
 
@@ -40,7 +40,7 @@ def load_extract(
     """Replace a staging table with an extract, read under the table's declared schema.
 
     Text is kept as it is, except that an empty cell is null. A missing column, a malformed record
-    or a cell of the wrong type fails the load.
+    or a cell of the wrong type fails the load, which leaves the table as it was.
 
     Args:
         spark: The session.
@@ -52,8 +52,9 @@ def load_extract(
     Returns:
         The stored table.
     """
-    rows = read_extract(spark, paths, table, timestamp_format)
-    return open_warehouse(spark, target).replace(STAGING, table, rows, STAGING_SCHEMAS[table])
+    with ExitStack() as cleanup:
+        rows = read_extract(spark, paths, table, timestamp_format, cleanup)
+        return open_warehouse(spark, target).replace(STAGING, table, rows, STAGING_SCHEMAS[table])
 
 
 def load_untyped_extracts(
@@ -73,24 +74,15 @@ def load_untyped_extracts(
     warehouse = open_warehouse(spark, target)
 
     def load(table: str) -> DataFrame:
-        cells = read_cells(spark, extracts[table])
-        schema = detect_schema(cells)
-        _check_last_column(cells, schema, extracts[table])
-        return _describe(warehouse.replace(STAGING, table, apply_schema(cells, schema), schema))
+        with ExitStack() as cleanup:
+            cells = read_cells(spark, extracts[table], cleanup=cleanup)
+            schema = detect_schema(cells)
+            return _describe(warehouse.replace(STAGING, table, apply_schema(cells, schema), schema))
 
     described = run_together(spark, [partial(load, table) for table in extracts])
     return stack(dict(zip(extracts, described)))
 
 
-def _check_last_column(cells: DataFrame, schema: StructType, paths: Paths) -> None:
-    """An open quote in the last column swallows all later records and still leaves a whole one.
-
-    Converting that cell exposes it, so the files are only read once more if nothing converts it.
-    """
-    if cells.columns[-1] not in [field.name for field in schema if field.dataType != TEXT]:
-        require_closed_quotes(cells.sparkSession, paths)
-
-
 def _describe(table: DataFrame) -> DataFrame:
     columns = [
         F.struct(

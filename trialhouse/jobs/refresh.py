@@ -1,12 +1,12 @@
 """Rebuilding the warehouse from CSV extracts.
 
 Each extract is a branch of its own: it is staged, then modeled, then curated. Branches run side by
-side, and one that fails holds up no other.
+side, and one that fails holds up no other. Its tables keep the rows that they had.
 """
 
 import logging
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,22 @@ from trialhouse.jobs import runs
 from trialhouse.jobs.curate import curate_table
 from trialhouse.jobs.load import load_extract
 from trialhouse.jobs.model import model_table
-from trialhouse.operators.stacking import literal_rows, union_all
-from trialhouse.plans.audits import key_profile
-from trialhouse.schema import CORE_TABLES, PHARMA_TRIALS, STAGING_SCHEMAS, models_of
+from trialhouse.operators.stacking import literal_rows, stack, union_all, with_zero_rows
+from trialhouse.plans.audits import key_profile, link_profile
+from trialhouse.schema import (
+    CHILD_TABLES,
+    CORE_TABLES,
+    LIST_TABLES,
+    PHARMA_TRIALS,
+    STAGING_SCHEMAS,
+    STUDIES,
+    models_of,
+)
+from trialhouse.sources import files
 from trialhouse.sources.extracts import find_extract
 from trialhouse.sources.warehouse import (
     CURATED,
+    DUMPS,
     MODELED,
     STAGING,
     TableMissingError,
@@ -49,6 +59,7 @@ def refresh_warehouse(
     tables: Sequence[str] = CORE_TABLES,
     *,
     resume: bool = False,
+    dumps: bool = False,
     timestamp_format: str | None = None,
 ) -> DataFrame:
     """Replace the staging, modeled and curated tables. Running it twice leaves the same tables.
@@ -59,6 +70,7 @@ def refresh_warehouse(
         target: The warehouse.
         tables: The extracts to refresh.
         resume: Continue the last refresh, leaving the tables that it finished untouched.
+        dumps: Also write each deduplication's input and output as JSON lines.
         timestamp_format: A Spark datetime pattern for timestamps that are not in ISO form.
 
     Returns:
@@ -73,8 +85,8 @@ def refresh_warehouse(
         raise ValueError(f"no such extracts: {unknown}")
     tables = list(dict.fromkeys(tables))
     warehouse = open_warehouse(spark, target)
-    _refresh(warehouse, os.fspath(extracts), tables, resume, timestamp_format)
-    measured = _measure(warehouse, tables)
+    _refresh(warehouse, os.fspath(extracts), tables, resume, dumps, timestamp_format)
+    measured = _measure(warehouse, _tables_made_from(tables))
     return measured.select("layer", "table_name", "column_count", "row_count", "key_count")
 
 
@@ -89,10 +101,61 @@ def ingest_pharma_trials(
     """
     warehouse = open_warehouse(spark, target)
     _refresh(warehouse, os.fspath(extracts), [PHARMA_TRIALS])
-    measured = _measure(warehouse, [PHARMA_TRIALS])
+    measured = _measure(warehouse, _tables_made_from([PHARMA_TRIALS]))
     return measured.select("layer", "column_names", "row_count", "key_count", "repeated_keys")
 
 
+def load_and_audit_registry(
+    spark: SparkSession,
+    extracts: str | os.PathLike,
+    target: Target = None,
+    *,
+    timestamp_format: str | None = None,
+) -> DataFrame:
+    """Stage all fifteen registry extracts and check the foreign key of the fourteen child tables.
+
+    Returns:
+        The ``link_profile`` of each stored child table. Orphans stay and stop nothing.
+
+    Raises:
+        RefreshError: If any extract failed to load, once all the others have been stored.
+    """
+    warehouse, children = open_warehouse(spark, target), (*CHILD_TABLES, *LIST_TABLES)
+    load = partial(_load, os.fspath(extracts), timestamp_format, target=warehouse)
+    _each_branch(spark, load, (STUDIES, *children))
+    stored = {table: warehouse.staging(table) for table in children}
+    return link_profile(stored, warehouse.staging(STUDIES))
+
+
+def take_inventory(spark: SparkSession, target: Target) -> DataFrame:
+    """Measure every stored table, for a reader that wants to know how fresh its data is.
+
+    Returns:
+        Per ``layer`` and ``table_name``: the run that it was ``written_in_run``, or 0 for another
+        job; its ``row_count`` and ``key_count``; and the ``dumped_rows`` of its last dump, if any.
+    """
+    warehouse = open_warehouse(spark, target)
+    stored = [pair for pair in _tables_made_from(STAGING_SCHEMAS) if warehouse.exists(*pair)]
+    if not stored:
+        raise TableMissingError(f"there is no finished table in {warehouse.root}")
+    labels = {MODELED: "input", CURATED: "output"}
+    dumps = {
+        f"{layer}.{table}": warehouse.spark.read.text(path)
+        for layer, table in stored
+        if layer in labels
+        if files.exists(spark, path := warehouse.path(DUMPS, table, labels[layer]))
+    }
+    measured = _measure(warehouse, stored)
+    if dumps:
+        lines = stack(dumps).groupBy("table_name").agg(F.count("*").alias("dumped_rows"))
+        lines = with_zero_rows(lines, dumps).withColumnRenamed("table_name", "full_name")
+        measured = measured.join(lines, "full_name", "left")
+    else:
+        measured = measured.withColumn("dumped_rows", F.lit(None).cast("long"))
+    shown = ["layer", "table_name", "written_in_run", "row_count", "key_count", "dumped_rows"]
+    return measured.select(shown)
+
+
 def refresh_status(spark: SparkSession, target: Target) -> DataFrame:
     """Per finished ``layer`` and ``table_name``: its ``finished_in_run`` and its ``row_count``."""
     warehouse = open_warehouse(spark, target)
@@ -116,30 +179,12 @@ def _refresh(
     folder: str,
     extracts: Sequence[str],
     resume: bool = False,
+    dumps: bool = False,
     timestamp_format: str | None = None,
 ) -> None:
-    run = runs.start_run(warehouse, resume)
-
-    def attempt(extract: str) -> Exception | None:
-        try:
-            _refresh_branch(warehouse, run, folder, extract, timestamp_format)
-        except Exception as error:
-            log.error("run %d could not refresh %s: %s", run.number, extract, error)
-            return error
-        return None
-
-    errors = run_together(warehouse.spark, [partial(attempt, extract) for extract in extracts])
-    failures = {extract: error for extract, error in zip(extracts, errors) if error}
-    if failures:
-        raise RefreshError(failures) from next(iter(failures.values()))
-
-
-def _refresh_branch(
-    warehouse: Warehouse, run: runs.Run, folder: str, extract: str, timestamp_format: str | None
-) -> None:
-    spark = warehouse.spark
+    spark, run = warehouse.spark, runs.start_run(warehouse, resume)
 
-    def ensure(layer: str, table: str, not_before: int, build) -> int:
+    def ensure(layer: str, table: str, not_before: int, build: Callable) -> int:
         """Build a table unless it is at least as new as its input; return the run that built it."""
         finished = runs.finished_in(warehouse, layer, table)
         if finished >= not_before:
@@ -149,14 +194,34 @@ def _refresh_branch(
         log.info("run %d finished %s.%s", run.number, layer, table)
         return run.number
 
-    def load(table: str, target: Warehouse) -> None:
-        paths = find_extract(spark, folder, table)
-        load_extract(spark, paths, table, target, timestamp_format=timestamp_format)
+    def refresh_branch(extract: str) -> None:
+        load = partial(_load, folder, timestamp_format)
+        staged = ensure(STAGING, extract, run.refresh_start, load)
+        for table in models_of(extract):
+            modeled = ensure(MODELED, table, staged, partial(model_table, spark, warehouse))
+            ensure(CURATED, table, modeled, partial(curate_table, spark, warehouse, dumps=dumps))
+
+    _each_branch(spark, refresh_branch, extracts)
+
 
-    staged = ensure(STAGING, extract, run.refresh_start, load)
-    for table in models_of(extract):
-        modeled = ensure(MODELED, table, staged, partial(model_table, spark, warehouse))
-        ensure(CURATED, table, modeled, partial(curate_table, spark, warehouse, dumps=False))
+def _load(folder: str, timestamp_format: str | None, table: str, target: Warehouse) -> None:
+    paths = find_extract(target.spark, folder, table)
+    load_extract(target.spark, paths, table, target, timestamp_format=timestamp_format)
+
+
+def _each_branch(spark: SparkSession, work: Callable[[str], None], extracts: Sequence[str]) -> None:
+    def attempt(extract: str) -> Exception | None:
+        try:
+            work(extract)
+        except Exception as error:
+            log.error("could not refresh %s: %s", extract, error)
+            return error
+        return None
+
+    errors = run_together(spark, [partial(attempt, extract) for extract in extracts])
+    failures = {extract: error for extract, error in zip(extracts, errors) if error}
+    if failures:
+        raise RefreshError(failures) from next(iter(failures.values()))
 
 
 def _tables_made_from(extracts: Iterable[str]) -> list[tuple[str, str]]:
@@ -165,10 +230,10 @@ def _tables_made_from(extracts: Iterable[str]) -> list[tuple[str, str]]:
     return [(layer, table) for layer, tables in layers.items() for table in tables]
 
 
-def _measure(warehouse: Warehouse, extracts: Sequence[str]) -> DataFrame:
-    """The columns and the key profile of every stored table that is made from the extracts."""
+def _measure(warehouse: Warehouse, tables: Iterable[tuple[str, str]]) -> DataFrame:
+    """The columns, the run and the key profile of stored tables, given by layer and name."""
     stored, descriptions = {}, []
-    for layer, table in _tables_made_from(extracts):
+    for layer, table in tables:
         rows = stored[f"{layer}.{table}"] = warehouse.read(layer, table)
         descriptions.append(
             {
@@ -177,11 +242,13 @@ def _measure(warehouse: Warehouse, extracts: Sequence[str]) -> DataFrame:
                 "table_name": table,
                 "column_count": len(rows.columns),
                 "column_names": ",".join(rows.columns),
+                "written_in_run": runs.finished_in(warehouse, layer, table),
             }
         )
     profiles = key_profile(stored).withColumnRenamed("table_name", "full_name")
     schema = (
-        "full_name string, layer string, table_name string, column_count long, column_names string"
+        "full_name string, layer string, table_name string, column_count long, "
+        "column_names string, written_in_run long"
     )
     described = literal_rows(warehouse.spark, descriptions, schema)
     return described.join(profiles, "full_name").orderBy(F.desc("layer"), "table_name")

@@ -1,7 +1,7 @@
 """The record of which refresh run finished which table, kept where a new process finds it.
 
-Both runs and finished tables are recorded as empty files. A table's marker lies inside its folder
-and is made after the write has been committed, so the next write removes it with the old rows.
+Both runs and finished tables are recorded as empty files. A table's marker lies beside its current
+rows and is made after they have been committed, so it does not count for those of the next write.
 """
 
 from dataclasses import dataclass
@@ -38,12 +38,13 @@ def start_run(warehouse: Warehouse, resume: bool) -> Run:
 
 
 def mark_finished(warehouse: Warehouse, layer: str, table: str, run: Run) -> None:
-    files.create_marker(warehouse.spark, warehouse.path(layer, table, f"{_FINISHED}{run.number}"))
+    folder = warehouse.location(layer, table)
+    files.create_marker(warehouse.spark, f"{folder}/{_FINISHED}{run.number}")
 
 
 def finished_in(warehouse: Warehouse, layer: str, table: str) -> int:
     """The number of the run that finished a table, or 0 if none did."""
-    if not warehouse.exists(layer, table):
+    if not (folder := warehouse.location(layer, table)):
         return 0
-    markers = files.names_in(warehouse.spark, warehouse.path(layer, table), f"{_FINISHED}*")
+    markers = files.names_in(warehouse.spark, folder, f"{_FINISHED}*")
     return max((int(name.removeprefix(_FINISHED)) for name in markers), default=0)

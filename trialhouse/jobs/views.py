@@ -16,7 +16,9 @@ from trialhouse.sources.warehouse import CURATED, REPORTING, Target, Warehouse,
 def create_views(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace the views in the reporting layer, and return each one's name in SQL.
 
-    A view holds no rows, so it follows every refresh without being published again.
+    A view holds no rows, so it follows every refresh without being published again. Spark
+    remembers a table's files, though: a session other than the one that refreshed sees the new rows
+    through ``read_view``, or after ``REFRESH TABLE`` on the curated tables.
     """
     database = warehouse.create_layer(REPORTING)
     views = {}
@@ -28,6 +30,13 @@ def create_views(warehouse: Warehouse) -> dict[str, str]:
     return views
 
 
+def read_view(warehouse: Warehouse, view: str) -> DataFrame:
+    """A published view over the current tables, whichever session replaced them last."""
+    for table in dashboard_statements()[view].reads:
+        warehouse.attach(CURATED, table)
+    return warehouse.spark.table(f"{warehouse.create_layer(REPORTING)}.{view}")
+
+
 def publish_reporting_views(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialhouse.operators.joins import spread_join
 from trialhouse.operators.ranking import keep_first
 from trialhouse.schema import MODELS, SERIAL, STUDY_KEY, Model
+from trialhouse.sources.scratch import materialize
 
 Grain = Literal["study", "record"]
 
@@ -44,7 +46,25 @@ def to_curated(
         return modeled.select(*keys).distinct().select(columns)
     if set(columns) <= {*keys, SERIAL}:
         return modeled.groupBy(*keys).agg(F.min(SERIAL).alias(SERIAL)).select(columns)
-    return keep_first(modeled, keys, _survivor_order(model, columns)).select(columns)
+    order = _survivor_order(model, columns)
+    if tie_breakers := [name for name in model.long_texts if name in order and name not in columns]:
+        modeled = _only_where_versions_differ(modeled, tie_breakers, columns)
+    return keep_first(modeled, keys, [F.asc_nulls_last(name) for name in order]).select(columns)
+
+
+def with_new_records(modeled: DataFrame, arrived: DataFrame) -> DataFrame:
+    """A modeled table and those ``arrived`` records that it does not hold yet."""
+    # The table meets only the arrived ids, so it is not shuffled as long as they are few.
+    held = modeled.join(arrived.select(SERIAL), SERIAL, "left_semi").select(SERIAL).distinct()
+    return modeled.unionByName(arrived.join(held, SERIAL, "left_anti"))
+
+
+def with_earlier_listings(curated: DataFrame, arrived: DataFrame, table: str) -> DataFrame:
+    """What a curated table would be had it also seen the ``arrived`` rows, one per study."""
+    changed = arrived.select(F.col(STUDY_KEY).alias("changed"))
+    is_changed = F.col(STUDY_KEY).eqNullSafe(F.col("changed"))
+    rivals = curated.join(changed, is_changed, "left_semi").unionByName(arrived)
+    return curated.join(changed, is_changed, "left_anti").unionByName(to_curated(rivals, table))
 
 
 def newest_versions(studies: DataFrame) -> DataFrame:
@@ -52,9 +72,20 @@ def newest_versions(studies: DataFrame) -> DataFrame:
     return keep_first(studies, [STUDY_KEY], [F.desc("last_changed_date"), F.desc(SERIAL)])
 
 
-def _survivor_order(model: Model, columns: Sequence[str]) -> list[Column]:
+def _survivor_order(model: Model, columns: Sequence[str]) -> Sequence[str]:
     if model.has_serial:
-        return [F.asc_nulls_last(SERIAL)]
+        return [SERIAL]
     # The least row survives. Columns after the last wanted one cannot change the wanted values.
     last_wanted = max(model.attributes.index(name) for name in columns if name in model.attributes)
-    return [F.asc_nulls_last(name) for name in model.attributes[: last_wanted + 1]]
+    return model.attributes[: last_wanted + 1]
+
+
+def _only_where_versions_differ(
+    modeled: DataFrame, tie_breakers: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Blank long texts before the shuffle, except for the few studies whose result they decide."""
+    variants = modeled.select(*dict.fromkeys([STUDY_KEY, *columns])).distinct()
+    disputed = materialize(variants.groupBy(STUDY_KEY).count().where("count > 1"))
+    matters = F.isnotnull("count") | F.isnull(STUDY_KEY)
+    marked = spread_join(modeled, disputed, [STUDY_KEY], "left")
+    return marked.withColumns({name: F.when(matters, F.col(name)) for name in tie_breakers})

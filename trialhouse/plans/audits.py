@@ -15,6 +15,7 @@ from trialhouse.operators.stacking import stack, with_zero_rows
 from trialhouse.schema import (
     CHILD_TABLES,
     CORE_TABLES,
+    LIST_TABLES,
     MODELED_REGISTRY_TABLES,
     MODELS,
     REGISTRY_TABLES,
@@ -24,6 +25,9 @@ from trialhouse.schema import (
 )
 from trialhouse.sources.tables import Source, Tables, open_tables
 
+# The length of a SHA-256 digest in hexadecimal. No shorter value can be mistaken for one.
+_DIGEST_LENGTH = 64
+
 
 def rows_per_key(frames: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``table_name`` and study key. A table's null keys are one group."""
@@ -49,12 +53,32 @@ def key_profile(frames: Mapping[str, DataFrame], studies: DataFrame | None = Non
         F.count_if(keyed & (rows == 1)).alias("single_keys"),
     ]
     if studies is not None:
-        known = studies.select(STUDY_KEY).distinct().withColumn("known", F.lit(True))
-        counts = counts.join(known, STUDY_KEY, "left")
+        counts = _with_known(counts, studies)
         measures.append(F.sum(F.when(F.col("known").isNull(), rows)).alias("orphan_rows"))
     return with_zero_rows(counts.groupBy("table_name").agg(*measures), frames)
 
 
+def link_profile(children: Mapping[str, DataFrame], studies: DataFrame) -> DataFrame:
+    """Describe how each child table links to the studies in one row, also if it is empty.
+
+    Returns:
+        ``table_name``; ``row_count``; ``orphan_rows``, whose key is null or unknown; the
+        ``linked_studies`` of the other rows; and the ``max_rows_per_study`` among those.
+    """
+    known, rows = F.isnotnull("known"), F.col("row_count")
+    links = (
+        _with_known(rows_per_key(children), studies)
+        .groupBy("table_name")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(~known, rows)).alias("orphan_rows"),
+            F.count_if(known).alias("linked_studies"),
+            F.max(F.when(known, rows)).alias("max_rows_per_study"),
+        )
+    )
+    return with_zero_rows(links, children)
+
+
 def profile_staging_layer(
     spark: SparkSession, source: Source, *, tables: Sequence[str] = REGISTRY_TABLES
 ) -> DataFrame:
@@ -80,11 +104,17 @@ def audit_foreign_keys(
     spark: SparkSession,
     source: Source,
     *,
-    tables: Sequence[str] = CHILD_TABLES,
+    tables: Sequence[str] = (),
     layer: str = "staging",
 ) -> DataFrame:
-    """How many rows of each child table in a layer belong to no known study."""
+    """How many rows of each child table in a layer belong to no known study.
+
+    Unless ``tables`` are named, staging also covers the country and citation lists that it has.
+    """
     registry = open_tables(spark, source)
+    if not tables:
+        lists = filter(registry.is_staged, LIST_TABLES) if layer == "staging" else ()
+        tables = [*CHILD_TABLES, *lists]
     profile = key_profile(_read(registry, tables, layer), registry.staging(STUDIES))
     return profile.select("table_name", "orphan_rows")
 
@@ -238,13 +268,26 @@ def _read(registry: Tables, tables: Iterable[str], layer: str = "staging") -> di
     return {table: read[layer](table) for table in tables}
 
 
+def _with_known(counts: DataFrame, studies: DataFrame) -> DataFrame:
+    known = studies.select(STUDY_KEY).distinct().withColumn("known", F.lit(True))
+    return counts.join(known, STUDY_KEY, "left")
+
+
 def _count_copies(registry: Tables, table: str) -> DataFrame:
     records = registry.modeled(table).groupBy(*MODELS[table].record_key)
     return records.agg(F.count("*").alias("copies"))
 
 
 def _copies_per_record(registry: Tables, tables: Iterable[str]) -> DataFrame:
-    return stack({t: _count_copies(registry, t).select(STUDY_KEY, "copies") for t in tables})
+    """Count all tables' records in one shuffle, with digests in place of long values."""
+
+    def records(table: str) -> DataFrame:
+        values = (f"string({name})" for name in MODELS[table].record_key if name != STUDY_KEY)
+        short = (f"if(octet_length({v}) < {_DIGEST_LENGTH}, {v}, sha2({v}, 256))" for v in values)
+        return registry.modeled(table).selectExpr(STUDY_KEY, f"array({', '.join(short)}) AS record")
+
+    stacked = stack({table: records(table) for table in tables})
+    return stacked.groupBy("table_name", STUDY_KEY, "record").agg(F.count("*").alias("copies"))
 
 
 def _is_repeated() -> Column:

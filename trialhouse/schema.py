@@ -1,7 +1,7 @@
 """The warehouse's tables: what the extracts hold, and what the model keeps of them.
 
 Eleven registry extracts and one list of large drug firms' trials (``birds_eye``) are modeled into
-thirteen tables. Four further registry extracts can be staged and searched, but are never modeled.
+thirteen tables. Five further registry extracts can be staged and searched, but are never modeled.
 """
 
 from collections.abc import Mapping
@@ -38,6 +38,11 @@ CHILD_TABLES = (
     "other_outcomes",
     "responsible_parties",
 )
+# Child tables that are staged but never modeled.
+COUNTRIES, REMOVED_COUNTRIES = "location_countries", "removed_trial_location_countries"
+LIST_TABLES = (COUNTRIES, REMOVED_COUNTRIES, "study_references", "results_reference")
+SUBMITTED_SITES = "submitted_locations"
+
 REGISTRY_TABLES = (STUDIES, *CHILD_TABLES)
 CORE_TABLES = (*REGISTRY_TABLES, PHARMA_TRIALS)
 MODELED_REGISTRY_TABLES = (STUDIES, "eligibility", *CHILD_TABLES)
@@ -176,10 +181,11 @@ STAGING_SCHEMAS: Mapping[str, StructType] = {
         status=TEXT,
         condition=TEXT,
     ),
-    "location_countries": _registry_extract(country=TEXT),
-    "removed_trial_location_countries": _registry_extract(country=TEXT),
-    "references": _registry_extract(citation=TEXT, pmid=INTEGER),
+    COUNTRIES: _registry_extract(country=TEXT),
+    REMOVED_COUNTRIES: _registry_extract(country=TEXT),
+    "study_references": _registry_extract(citation=TEXT, pmid=INTEGER),
     "results_reference": _registry_extract(citation=TEXT, pmid=INTEGER),
+    SUBMITTED_SITES: _registry_extract(**dict.fromkeys(FACILITY_COLUMNS, TEXT)),
 }
 
 # Headers under which publishers ship a column, by table, where they differ from its name here.
@@ -216,6 +222,7 @@ class Model:
         renamed: Staging names of the attributes that are called differently there.
         has_serial: Whether it keeps the serial id.
         describes_study: Whether a study has one true record, so that others are mere versions.
+        long_texts: The attributes that may run to many kilobytes.
     """
 
     extract: str
@@ -224,6 +231,7 @@ class Model:
     renamed: Mapping[str, str] = field(default_factory=dict)
     has_serial: bool = True
     describes_study: bool = False
+    long_texts: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -293,6 +301,7 @@ MODELS: Mapping[str, Model] = {
         ),
         has_serial=False,
         describes_study=True,
+        long_texts=("eligibility_study_pop", "eligibility_criteria"),
     ),
     "arm_groups": Model(
         "arm_groups",

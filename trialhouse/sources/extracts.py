@@ -8,45 +8,56 @@ import csv
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from trialhouse.functions.cells import TYPE_BITS, parse_cell, type_bit
-from trialhouse.schema import FLAG, TEXT
+from trialhouse.schema import FLAG, STAGING_SCHEMAS, TEXT
 from trialhouse.sources import files
-from trialhouse.sources.splitting import has_oversized_file, quote_count, split_into_parts
+from trialhouse.sources.scratch import materialize, release, scratch_folder, scratch_space
+from trialhouse.sources.splitting import describe_stretches, has_oversized_file, write_parts
 
 # A quote inside a cell is doubled, and a backslash means nothing.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
+# The registry publishes this table under a name that SQL reserves.
+_PUBLISHED_AS = {"references": "study_references"}
+# What may follow the table's name in that of an extract.
+_NAME_ENDING = re.compile(
+    r"(?:[-_. ]?data)?(?:[-_. ]*(?:part[-_. ]*)?\(?(?P<part>\d+)\)?)?(?:\.csv(?:\.gz|\.bz2)?)?"
+)
+
 Paths = str | Sequence[str]
 
 
 class ExtractError(RuntimeError):
-    """An extract is absent or cut off, or its header does not fit."""
+    """An extract is absent, unclearly named or badly quoted, or its header does not fit."""
 
 
 def find_extract(spark: SparkSession, folder: str, table: str) -> list[str]:
     """List the files and folders in ``folder`` that hold a table's extract.
 
-    One part of the entry's name, between dashes and dots, must be the table's name, in any case and
-    with or without underscores: ``arm_groups.csv``, ``Registry-ArmGroups-02.csv.gz``.
+    An entry's name is the table's, in any case and with any separators, perhaps after a label and
+    before a part number: ``arm_groups.csv``, ``arm_groups.02.csv``, ``Trials-ArmGroups-3.csv.gz``.
+    Any other entry that names the table is an error, such as ``arm_groups-old.csv`` or a partial
+    upload, and so are two for the same part. Names that begin with a dot or underscore are hidden.
     """
-
-    def parts(name: str) -> list[str]:
-        return re.split(r"[-.]", name.lower().replace("_", ""))
-
-    found = [
-        f"{folder}/{name}"
-        for name in files.names_in(spark, folder)
-        if re.fullmatch(r"[^._][^.]*(\.csv(\.gz|\.bz2)?)?", name, re.IGNORECASE)
-        and parts(table)[0] in parts(name)
-    ]
+    found: dict[int | None, str] = {}
+    for name in files.names_in(spark, folder):
+        named, rest = _table_named_in(name.lower(), table)
+        if named != table or name.startswith((".", "_")):
+            continue
+        if not (ending := _NAME_ENDING.fullmatch(rest)):
+            raise ExtractError(f"cannot tell whether {folder}/{name} is part of {table}")
+        part = ending["part"] and int(ending["part"])
+        if found.setdefault(part, name) != name:
+            raise ExtractError(f"{found[part]} and {name} in {folder} are the same part of {table}")
     if not found:
         raise ExtractError(f"no extract of {table} in {folder}")
-    return found
+    return [f"{folder}/{name}" for name in found.values()]
 
 
 def read_cells(
@@ -55,43 +66,50 @@ def read_cells(
     aliases: Mapping[str, str] | None = None,
     *,
     split: bool | None = None,
+    cleanup: ExitStack | None = None,
 ) -> DataFrame:
     """Read an extract as text columns, named after its header in ``lower_snake_case``.
 
-    A record with too few or too many cells or a stray quote fails the job that reads it, and so
-    does a file whose header line differs from the others'.
+    A stray or open quote is refused at once, and so is a file whose header line differs from the
+    others'. A record with too few or too many cells fails the job that reads it.
 
     One task parses one file. With ``split``, the files are first cut into many parts; by default
-    they are if that is faster than waiting for the largest. Only gzip files cannot be cut.
+    they are if that is faster than waiting for the largest. The rows are the same either way. The
+    parts last until ``cleanup`` closes, or else until the application ends.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = _lines(spark, paths)
+    lines = spark.read.text(paths, lineSep="\n")
     header = _header_line(lines)
     if header is None:
         raise ExtractError(f"no header in {paths}")
     if split is None:
         split = has_oversized_file(lines, paths)
-    titles = next(csv.reader([header]))
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    titles = next(csv.reader([header.removeprefix("\ufeff")]))
     names = _column_names(titles, aliases or {})
+
+    stretches = describe_stretches(lines, header)
+    stretches = materialize(stretches) if split else stretches
+    try:
+        if faulty := stretches.select("fault").dropna().first():
+            raise ExtractError(faulty.fault)
+        if split:
+            space = cleanup and cleanup.enter_context(scratch_space(spark, "split"))
+            paths = [f"{space or scratch_folder(spark, 'split')}/parts"]
+            write_parts(lines, stretches, line_end, *paths)
+    finally:
+        release(stretches)
     reader = spark.read.schema(StructType([StructField(title, TEXT) for title in titles])).options(
         **_DIALECT,
         header=not split,
         # If Spark were left to guess the line ending, it would change those inside cells too.
-        lineSep="\r\n" if header.endswith("\r") else "\n",
+        lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )
-    return reader.csv(split_into_parts(lines, header) if split else paths).toDF(*names)
-
-
-def require_closed_quotes(spark: SparkSession, paths: Paths) -> None:
-    """Fail if a file leaves a quote open, which Spark would close silently at the file's end."""
-    per_file = _lines(spark, paths).groupBy(F.col("_metadata.file_path").alias("file"))
-    unclosed = per_file.agg(F.sum(quote_count()).alias("quotes")).where("quotes & 1 = 1").first()
-    if unclosed:
-        raise ExtractError(f"a quote is never closed in {unclosed.file}")
+    return reader.csv(paths).toDF(*names)
 
 
 def apply_schema(
@@ -135,8 +153,12 @@ def write_extract(
     ).csv(path)
 
 
-def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+def _table_named_in(name: str, sought: str) -> tuple[str | None, str]:
+    """The table with the longest name that an entry's name holds, and what follows it there."""
+    for table in sorted({sought, *STAGING_SCHEMAS, *_PUBLISHED_AS}, key=lambda t: (-len(t), t)):
+        if match := re.search(table.replace("_", "[-_. ]?"), name):
+            return _PUBLISHED_AS.get(table, table), name[match.end() :]
+    return None, name
 
 
 def _header_line(lines: DataFrame) -> str | None:

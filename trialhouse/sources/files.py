@@ -18,10 +18,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
-def commit_time(spark: SparkSession, folder: str) -> int:
-    """When the last write to a committed folder ended, in milliseconds."""
-    file_system, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime()
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    return file_system.getFileStatus(location).getModificationTime()
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

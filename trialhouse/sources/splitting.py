@@ -1,22 +1,34 @@
-"""Cutting large CSV files into parts that can be parsed in parallel.
+"""Checking the quotes of CSV files, and cutting large ones into parts that parse in parallel.
 
 Spark gives a file with quoted line breaks to a single task, since a task that starts in the middle
 cannot tell whether a line break ends a record. But all quotes come in pairs: a line lies inside a
-cell exactly if an odd number of them precede it. So the file is read as plain lines, in blocks, and
-a running total of the blocks' quotes shows which blocks begin in the middle of a record.
+cell exactly if an odd number of them precede it. So the file is read as plain lines, in stretches,
+and a running total of their quotes shows which begin in the middle of a record. The same pass
+finds stray quotes, for files of every size, so cutting never changes what is accepted.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialhouse.sources.scratch import materialize, scratch_folder
-
 # A file of this size takes seconds to parse.
 _SMALL_FILE_BYTES = 256 * 2**20
 # Cutting and parsing take about this many times the work of parsing alone.
 _COST_FACTOR = 3
+# A stretch is a run of up to 2**16 lines within one block of a file.
+_STRETCH = ["file", "block", "block_bytes", "stretch"]
+_STRETCH_BITS = 16
+
+# The rest of a quoted cell, which may go on in the next line; any cell; and all further cells.
+_QUOTED_REST = r'(?:[^"]++|"")*+(?:"|\z)'
+_CELL = rf'(?:"{_QUOTED_REST}|[^",]*+)'
+_FURTHER_CELLS = rf"(?:,{_CELL})*+\r?\z"
+_LINE_FROM_OUTSIDE = rf"\A\uFEFF?{_CELL}{_FURTHER_CELLS}"
+_LINE_FROM_INSIDE = rf"\A{_QUOTED_REST}{_FURTHER_CELLS}"
+# What is noted of a line: it is malformed if it starts outside a quoted cell, it is malformed if it
+# starts inside one, and it has an odd number of quotes.
+_BAD_OUTSIDE, _BAD_INSIDE, _ODD = 1, 2, 4
 
 
 def is_worth_splitting(largest_bytes: int, total_bytes: int, cores: int) -> bool:
@@ -35,63 +47,92 @@ def has_oversized_file(text: DataFrame, paths: Sequence[str]) -> bool:
     return is_worth_splitting(largest, total, spark.sparkContext.defaultParallelism)
 
 
-def quote_count() -> Column:
-    """The number of double quotes in a line of text."""
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-
-
-def split_into_parts(text: DataFrame, header: str) -> str:
-    """Rewrite CSV files, read as ``text``, as many that hold whole records and no header.
+def describe_stretches(text: DataFrame, header: str) -> DataFrame:
+    """One row per stretch of CSV files that were read as ``text``. No line is shuffled.
 
-    Fails unless every file starts with the line ``header``. Returns the folder of the parts.
+    Returns:
+        Where its own records start, the earlier stretch whose record it continues, and its
+        ``fault`` if it has one: a stray or open quote, or a first line other than ``header``.
     """
-    # The lines are stored, so that both passes below see the same blocks and line numbers.
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            quote_count().bitwiseAND(1).alias("odd"),
-            "value",
+    quoted = F.col("quotes") > 0
+    notes = (
+        F.when(F.col("value").rlike(_LINE_FROM_OUTSIDE), 0).otherwise(_BAD_OUTSIDE)
+        + F.when(F.col("value").rlike(_LINE_FROM_INSIDE), 0).otherwise(_BAD_INSIDE)
+        + F.expr(f"(quotes & 1) * {_ODD} + shiftleft(line % {1 << _STRETCH_BITS}, 3)")
+    )
+    # Lines add up to a stretch with the same three notes. After an odd one, the sides are swapped.
+    added_up = f"""aggregate(
+        sort_array(collect_list(notes)), 0,
+        (sum, line) -> (sum | if(sum < {_ODD}, line & 3, (line & 1) << 1 | (line & 2) >> 1))
+            ^ (line & {_ODD})
+    )"""
+    stretches = (
+        _numbered_lines(text)
+        .withColumn("quotes", F.expr("octet_length(value) - octet_length(replace(value, '\"'))"))
+        .withColumn("notes", F.when(quoted, notes.cast("int")))
+        .groupBy(_STRETCH)
+        .agg(
+            F.expr(f"{added_up} AS notes"),
+            F.expr("min(line) AS first"),
+            F.expr("max(line) AS last"),
+            F.expr("min(if(quotes & 1 = 1, line, NULL)) AS first_odd"),
+            F.min(F.when(F.col("value") == header, F.col("line"))).alias("header_line"),
         )
     )
-    is_header = F.col("line").eqNullSafe(F.col("header_line"))
-    complaint = F.concat(F.lit("the header differs in "), "file")
-    header_fits = F.isnull(F.assert_true(F.col("value") == header, complaint))
-    part = F.when(F.col("line") >= F.col("own_from"), F.col("block")).otherwise(F.col("continues"))
-    folder = f"{scratch_folder(text.sparkSession, 'split')}/parts"
+    in_order = Window.partitionBy("file").orderBy("block", "stretch")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = stretches.withColumns(
+        {
+            "inside": F.count_if(F.col("notes") >= _ODD).over(before) % 2 == 1,
+            "opens_file": F.lag("first").over(in_order).isNull(),
+            "ends_file": F.lead("first").over(in_order).isNull(),
+        }
+    )
+    fault = f"""CASE
+        WHEN opens_file AND NOT header_line <=> first THEN 'the header differs'
+        WHEN notes & if(inside, {_BAD_INSIDE}, {_BAD_OUTSIDE}) > 0 THEN 'there is a stray quote'
+        WHEN ends_file AND inside != (notes >= {_ODD}) THEN 'a quote is never closed'
+    END || ' in ' || file"""
+    # An open record ends with the first line that has an odd number of quotes, if there is one.
+    own_from = F.expr("if(inside, first_odd + 1, first)")
+    return placed.withColumns(
+        {
+            "fault": F.expr(fault),
+            "own_from": own_from,
+            "continues": F.last(F.when(own_from.isNotNull(), F.col("first")), True).over(before),
+        }
+    )
+
+
+def write_parts(text: DataFrame, stretches: DataFrame, line_end: str, folder: str) -> None:
+    """Rewrite faultless CSV files, read as ``text``, as many with whole records and no header."""
+    is_header = """CASE
+        WHEN first IS NULL OR line NOT BETWEEN first AND last
+        THEN raise_error(file || ' changed, or was cut differently, while it was read') IS NULL
+        ELSE opens_file AND line = first
+    END"""
+    value = F.col("value")
+    if line_end == "\r\n":
+        # A file may lack its last line end, which would join that record to the next one.
+        is_unended = F.expr("ends_file AND line = last") & ~value.endswith("\r")
+        value = F.when(is_unended, F.concat(value, F.lit("\r"))).otherwise(value)
     (
-        lines.join(materialize(_describe_blocks(lines)), ["file", "block"])
-        .where(F.when(is_header, ~header_fits).otherwise(True))
-        .repartition("file", part)
+        _numbered_lines(text)
+        .join(stretches, _STRETCH, "left")
+        .where(~F.expr(is_header))
+        .select("file", "block", "line", value.alias("value"), "own_from", "first", "continues")
+        .repartition(F.expr("if(line >= own_from, first, continues)"))
         .sortWithinPartitions("file", "block", "line")
         .select("value")
         .write.text(folder, lineSep="\n")
     )
-    return folder
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: where its own records start, and the earlier block whose record it continues."""
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_in_cell = F.sum("odd").over(before).bitwiseAND(1) == 1
-    # The open record ends with the first line that has an odd number of quotes, if there is one.
-    own_from = F.when(starts_in_cell, F.col("first_odd") + 1).otherwise(F.col("first"))
-    holds_a_start = F.col("own_from") <= F.col("last")
-    return (
-        lines.groupBy("file", "block")
-        .agg(
-            F.sum("odd").alias("odd"),
-            F.min("line").alias("first"),
-            F.max("line").alias("last"),
-            F.min(F.when(F.col("odd") == 1, F.col("line"))).alias("first_odd"),
-        )
-        .withColumn("own_from", own_from)
-        .select(
-            "file",
-            "block",
-            "own_from",
-            F.max(F.when(holds_a_start, F.col("block"))).over(before).alias("continues"),
-            F.when(F.col("block") == 0, F.col("first")).alias("header_line"),
-        )
-    )
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_bytes",
+        "monotonically_increasing_id() AS line",
+        "value",
+    ).withColumn("stretch", F.shiftright("line", _STRETCH_BITS))

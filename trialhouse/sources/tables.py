@@ -9,9 +9,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialhouse.layers import to_curated, to_modeled
-from trialhouse.schema import MODELS, STAGING_SCHEMAS, STUDY_KEY
+from trialhouse.operators.joins import spread_join
+from trialhouse.schema import COUNTRIES, FLAG, MODELS, REMOVED_COUNTRIES, STAGING_SCHEMAS, STUDY_KEY
+from trialhouse.sources import files
+
+# The columns of the Parquet tables that have been opened, by path and modification time.
+_stored_columns: dict[tuple[str, int | None], set[str]] = {}
 
 
 class Tables(ABC):
@@ -21,6 +28,10 @@ class Tables(ABC):
     def staging(self, table: str) -> DataFrame:
         """An extract as it was loaded."""
 
+    @abstractmethod
+    def is_staged(self, table: str) -> bool:
+        """Whether an extract has been loaded."""
+
     def modeled(self, table: str) -> DataFrame:
         """The analytic columns of every loaded row, repeats included."""
         return to_modeled(self.staging(MODELS[table].extract), table)
@@ -29,6 +40,10 @@ class Tables(ABC):
         """One row per study: its key and the named columns, or all columns if none is named."""
         return to_curated(self.modeled(table), table, (STUDY_KEY, *columns) if columns else ())
 
+    def curated_among(self, table: str, keys: DataFrame) -> DataFrame:
+        """The curated rows of some studies. All others are dropped before any deduplication."""
+        return to_curated(spread_join(self.modeled(table), keys, [STUDY_KEY], "left_semi"), table)
+
     def keys(self, table: str) -> DataFrame:
         """The distinct study keys of a table."""
         return self.staging(MODELS[table].extract).select(STUDY_KEY).distinct()
@@ -37,7 +52,8 @@ class Tables(ABC):
 class StagingFolder(Tables):
     """Staging tables stored as ``<folder>/<table>.parquet``, under their declared schemas.
 
-    As always in Spark, a declared column that the files lack is read as null.
+    Files that lack a declared column are refused, since Spark would read it as null. The two
+    country lists may also come as one table, ``country_lists``, told apart by a flag ``removed``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike):
@@ -45,8 +61,32 @@ class StagingFolder(Tables):
         self._folder = os.fspath(folder).rstrip("/")
 
     def staging(self, table: str) -> DataFrame:
-        reader = self._spark.read.schema(STAGING_SCHEMAS[table])
-        return reader.parquet(f"{self._folder}/{table}.parquet")
+        name, schema = self._stored_as(table), STAGING_SCHEMAS[table]
+        if name == table:
+            return self._read(name, schema)
+        both = self._read(name, StructType(list(schema)).add("removed", FLAG))
+        is_removed = F.col("removed").eqNullSafe(True)
+        return both.where(is_removed if table == REMOVED_COUNTRIES else ~is_removed).drop("removed")
+
+    def is_staged(self, table: str) -> bool:
+        return files.exists(self._spark, self._path(self._stored_as(table)))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+    def _stored_as(self, table: str) -> str:
+        if table in (COUNTRIES, REMOVED_COUNTRIES):
+            return table if files.exists(self._spark, self._path(table)) else "country_lists"
+        return table
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        path = self._path(name)
+        version = (path, files.modification_time(self._spark, path))
+        if version not in _stored_columns:
+            _stored_columns[version] = set(map(str.lower, self._spark.read.parquet(path).columns))
+        if missing := [name for name in schema.names if name not in _stored_columns[version]]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+        return self._spark.read.schema(schema).parquet(path)
 
 
 class StagingFrames(Tables):
@@ -58,6 +98,9 @@ class StagingFrames(Tables):
     def staging(self, table: str) -> DataFrame:
         return self._frames[table]
 
+    def is_staged(self, table: str) -> bool:
+        return table in self._frames
+
 
 Source = Tables | str | os.PathLike
 
@@ -65,3 +108,15 @@ Source = Tables | str | os.PathLike
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Accept either ready ``Tables`` or the path of a staging folder."""
     return source if isinstance(source, Tables) else StagingFolder(spark, source)
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Put rows into a declared schema, refusing a missing or surplus column.
+
+    ``DataFrame.to`` alone would fill the one with nulls and drop the other, hiding a misspelling.
+    """
+    missing = sorted(set(schema.names) - set(rows.columns))
+    surplus = sorted(set(rows.columns) - set(schema.names))
+    if missing or surplus:
+        raise ValueError(f"rows do not fit the schema: missing {missing}, surplus {surplus}")
+    return rows.to(schema)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from trialhouse.operators.ranking import keep_first
 from trialhouse.sources import files
-from trialhouse.sources.warehouse import conform
+from trialhouse.sources.tables import conform
 
 _STEP = "step"
 _COMPACTED = "compacted"
@@ -68,10 +68,34 @@ class VersionedTable(ABC):
 
 
 class AppendTable(VersionedTable):
-    """A table that only grows: each step adds its rows."""
+    """A table that only grows: each step adds its rows.
+
+    Every ``compact_after`` steps are folded into one folder, after which they may be expired.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, compact_after: int = 100
+    ):
+        super().__init__(spark, path, schema)
+        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        return self._scan(_STEP, range(self.next_step()))
+        folded, recent = self._folded_and_recent_steps()
+        return self._scan(_COMPACTED, folded).union(self._scan(_STEP, recent))
+
+    def write(self, step: int, rows: DataFrame) -> None:
+        super().write(step, rows)
+        due = self._folded_and_recent_steps()[1][: self.compact_after]
+        if len(due) == self.compact_after:
+            self._commit(_COMPACTED, due[-1], self._scan(_STEP, due))
+
+    def _folded_and_recent_steps(self) -> tuple[range, range]:
+        """The last step of each folded run, and the steps since."""
+        steps = range(self.next_step())
+        folded = steps[self.compact_after - 1 :: self.compact_after]
+        while folded and not self._is_committed(_COMPACTED, folded[-1]):
+            folded = folded[:-1]
+        return folded, steps[len(folded) * self.compact_after :]
 
 
 class SnapshotTable(VersionedTable):

@@ -1,4 +1,8 @@
-"""The stored warehouse: one catalog database per layer, over Parquet folders under one root."""
+"""The stored warehouse: one catalog database per layer, over Parquet folders under one root.
+
+Every write of a table goes to a new, numbered folder, which counts only once it is committed. A
+write that fails therefore leaves the old rows, and a reader never loses the files it is reading.
+"""
 
 import hashlib
 import os
@@ -9,10 +13,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trialhouse.layers import with_earlier_listings, with_new_records
 from trialhouse.schema import MODELS, STUDY_KEY
 from trialhouse.sources import files
 from trialhouse.sources.scratch import scratch_folder
-from trialhouse.sources.tables import Tables
+from trialhouse.sources.tables import Tables, conform
+from trialhouse.sources.versioned import AppendTable, UpsertTable
 
 STAGING = "staging"
 MODELED = "modeled"
@@ -24,6 +30,7 @@ LIVE = "live"
 DUMPS = "dumps"
 
 _OWNER_MARKER = "_trialhouse"
+_VERSION = re.compile(r"version-(?P<number>\d+)(?:-buckets-(?P<buckets>\d+))?$")
 
 
 class TableExistsError(RuntimeError):
@@ -31,21 +38,22 @@ class TableExistsError(RuntimeError):
 
 
 class TableMissingError(RuntimeError):
-    """A table was never written, or its last write did not finish."""
+    """No write of a table has ever finished."""
 
 
 class Warehouse(Tables):
     """Tables stored at ``<root>/<layer>/<table>`` and known to SQL as ``<name>_<layer>.<table>``.
 
     The files decide what exists: a table that the session's catalog does not know yet is attached
-    when it is first read, so no metastore is required.
+    when it is first read, so no metastore is required. ``modeled`` and ``curated`` also show the
+    rows that streams have added; SQL sees those once they are stored by a curation.
 
     Args:
         spark: The session.
         root: The warehouse's folder, on storage that all executors share.
         name: The prefix of its databases. By default it is derived from ``root``.
         buckets: If given, curated tables are bucketed by study, so that they join without a
-            shuffle for as long as the catalog remembers them.
+            shuffle.
     """
 
     def __init__(
@@ -58,24 +66,50 @@ class Warehouse(Tables):
     ):
         self.spark = spark
         self.root = files.qualified(spark, os.fspath(root))
-        self.name = _identifier(name or _name_for(self.root))
+        self.name = _identifier(name or f"trials_{_short_digest(self.root)}")
         self.buckets = buckets
         self._known_layers: set[str] = set()
-        self._seen_commits: dict[str, int] = {}
+        self._attached: dict[str, str] = {}
         self._lock = threading.Lock()
 
     def staging(self, table: str) -> DataFrame:
         return self.read(STAGING, table)
 
+    def is_staged(self, table: str) -> bool:
+        return self.exists(STAGING, table)
+
     def modeled(self, table: str) -> DataFrame:
-        return self.read(MODELED, table)
+        streamed = self.streamed_records(table)
+        if not streamed.next_step():
+            return self.read(MODELED, table)
+        if not self.exists(MODELED, table):
+            return streamed.read()
+        return with_new_records(self.read(MODELED, table), streamed.read())
 
     def curated(self, table: str, *columns: str) -> DataFrame:
-        rows = self.read(CURATED, table)
+        streamed = self.streamed_survivors(table)
+        if not streamed.next_step():
+            rows = self.read(CURATED, table)
+        elif not self.exists(CURATED, table):
+            rows = streamed.read()
+        else:
+            rows = with_earlier_listings(self.read(CURATED, table), streamed.read(), table)
         return rows.select(STUDY_KEY, *columns) if columns else rows
 
+    def curated_among(self, table: str, keys: DataFrame) -> DataFrame:
+        return self.curated(table).join(keys, STUDY_KEY, "left_semi")
+
     def keys(self, table: str) -> DataFrame:
-        return self.read(CURATED, table).select(STUDY_KEY)
+        return self.curated(table).select(STUDY_KEY)
+
+    def streamed_records(self, table: str) -> AppendTable:
+        """Where a stream appends the rows that it adds to a modeled table."""
+        return AppendTable(self.spark, self.path(LIVE, f"{MODELED}_{table}"), MODELS[table].schema)
+
+    def streamed_survivors(self, table: str) -> UpsertTable:
+        """Where a stream keeps each study's first-listed row for a curated table."""
+        path = self.path(LIVE, f"{CURATED}_{table}")
+        return UpsertTable(self.spark, path, MODELS[table].schema, [STUDY_KEY])
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -95,23 +129,29 @@ class Warehouse(Tables):
                 self._known_layers.add(layer)
         return database
 
+    def location(self, layer: str, table: str) -> str | None:
+        """The folder with a table's current rows, if any write of it has finished."""
+        newest_first = reversed(self._versions(layer, table))
+        return next((path for path in newest_first if files.is_committed(self.spark, path)), None)
+
+    def superseded(self, layer: str, table: str) -> list[str]:
+        """A table's older folders. They may be deleted once no running query reads them."""
+        current = self.location(layer, table) or ""
+        return [path for path in self._versions(layer, table) if path < current]
+
     def exists(self, layer: str, table: str) -> bool:
         """Whether a table is stored in full."""
-        return files.is_committed(self.spark, self.path(layer, table))
+        return self.location(layer, table) is not None
 
     def attach(self, layer: str, table: str) -> str:
         """Make sure that the catalog knows a table's current files, and return its name in SQL."""
-        path = self.path(layer, table)
-        if not self.exists(layer, table):
-            raise TableMissingError(f"no finished table at {path}")
-        name, committed = self._sql_name(layer, table), files.commit_time(self.spark, path)
-        if not self.spark.catalog.tableExists(name):
-            create = f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {{path}}"
-            self.spark.sql(create, path=path)
-        elif self._seen_commits.get(path) != committed:
-            # Another process may have replaced the files that this session has listed.
-            self.spark.catalog.refreshTable(name)
-        self._seen_commits[path] = committed
+        if not (path := self.location(layer, table)):
+            raise TableMissingError(f"no finished table at {self.path(layer, table)}")
+        name = self._sql_name(layer, table)
+        # Looking again makes sure that a write which ends meanwhile is not undone in the catalog.
+        while self._attached.get(name) != path:
+            self._point_catalog(name, path, self.spark.read.parquet(path).schema)
+            path = self.location(layer, table)
         return name
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -120,11 +160,11 @@ class Warehouse(Tables):
     def create(self, layer: str, table: str, rows: DataFrame, schema: StructType) -> DataFrame:
         """Store a new table and return its stored rows. An existing table is never touched."""
         self.require_absent(layer, table)
-        return self._write(layer, table, conform(rows, schema), "errorifexists")
+        return self._write(layer, table, conform(rows, schema))
 
     def replace(self, layer: str, table: str, rows: DataFrame, schema: StructType) -> DataFrame:
-        """Create a table or replace its rows, and return its stored rows."""
-        return self._write(layer, table, conform(rows, schema), "overwrite")
+        """Create a table or replace its rows, all at once, and return its stored rows."""
+        return self._write(layer, table, conform(rows, schema))
 
     def require_absent(self, layer: str, table: str) -> None:
         if self.exists(layer, table):
@@ -148,18 +188,46 @@ class Warehouse(Tables):
     def _sql_name(self, layer: str, table: str) -> str:
         return f"{self.create_layer(layer)}.`{_identifier(table)}`"
 
-    def _write(self, layer: str, table: str, rows: DataFrame, mode: str) -> DataFrame:
-        name, path = self._sql_name(layer, table), self.path(layer, table)
+    def _versions(self, layer: str, table: str) -> list[str]:
+        names = files.names_in(self.spark, self.path(layer, table))
+        return [self.path(layer, table, name) for name in names if _VERSION.match(name)]
+
+    def _write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+        name = self._sql_name(layer, table)
         self._claim(layer)
-        writer = rows.write
+        numbers = (int(_VERSION.search(path)["number"]) for path in self._versions(layer, table))
+        number = max(numbers, default=0) + 1
+        path = self.path(layer, table, f"version-{number:08d}")
         if self.buckets and layer == CURATED and table in MODELS:
+            # Spark buckets only a catalog table. Dropping that entry leaves the files.
+            path += f"-buckets-{self.buckets}"
+            draft = self._sql_name(layer, f"{table}_draft_{number}")
             # Matching partitions to buckets gives one file per bucket, not one per task and bucket.
             writer = rows.repartition(self.buckets, STUDY_KEY).write
             writer = writer.bucketBy(self.buckets, STUDY_KEY).sortBy(STUDY_KEY)
-        writer.saveAsTable(name, "parquet", mode, path=path, **files.MARK_COMMITS)
-        self._seen_commits[path] = files.commit_time(self.spark, path)
+            writer.saveAsTable(draft, "parquet", path=path, **files.MARK_COMMITS)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            rows.write.options(**files.MARK_COMMITS).parquet(path)
+        self._point_catalog(name, path, rows.schema.toNullable())
         return self.spark.table(name)
 
+    def _point_catalog(self, name: str, path: str, schema: StructType) -> None:
+        """Move a catalog table to a folder. Only a change of its layout needs a new entry."""
+        layout = f"({schema.toDDL()}) USING parquet"
+        if buckets := _VERSION.search(path)["buckets"]:
+            layout += f" CLUSTERED BY ({STUDY_KEY}) SORTED BY ({STUDY_KEY}) INTO {buckets} BUCKETS"
+        comment = f"layout {_short_digest(layout)}"
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).description == comment:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{path}}", path=path)
+                self._attached[name] = path
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        create = f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {{path}} COMMENT '{comment}'"
+        self.spark.sql(create, path=path)
+        self._attached[name] = path
+
 
 Target = Warehouse | str | os.PathLike | None
 
@@ -171,20 +239,8 @@ def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse") if target is None else target)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Put rows into a declared schema, refusing a missing or surplus column.
-
-    ``DataFrame.to`` alone would fill the one with nulls and drop the other, hiding a misspelling.
-    """
-    missing = sorted(set(schema.names) - set(rows.columns))
-    surplus = sorted(set(rows.columns) - set(schema.names))
-    if missing or surplus:
-        raise ValueError(f"rows do not fit the schema: missing {missing}, surplus {surplus}")
-    return rows.to(schema)
-
-
-def _name_for(root: str) -> str:
-    return "trials_" + hashlib.sha256(root.encode()).hexdigest()[:12]
+def _short_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
 
 
 def _identifier(name: str) -> str:

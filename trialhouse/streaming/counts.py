@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
-from trialhouse.jobs.merge import current_studies, merge_updates
 from trialhouse.plans.cohorts import cohort
 from trialhouse.schema import INTEGER, SERIAL, STUDY_KEY, TEXT
+from trialhouse.sources.scratch import materialize
 from trialhouse.sources.versioned import SnapshotTable
 from trialhouse.sources.warehouse import LIVE, Warehouse
 from trialhouse.streaming.runtime import first_sightings, start_job, write_step
@@ -40,21 +40,31 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Count each study under the status of its newest version.
 
-    Each batch is merged into a table of current studies. A revision moves its study from one
-    status to another, and an older version that arrives late changes nothing.
+    A revision moves its study from one status to another, and an older version that arrives late
+    changes nothing. Each study's few versions are kept in the stream's state, with the time of the
+    batch that brought them, so a batch touches only its own studies. Copies are combined before
+    the shuffle.
     """
-    current = current_studies(warehouse.spark, warehouse, "counted_studies", STATUS_COLUMNS)
     counts = status_counts(warehouse)
-    listed = pharma_trials.select(STUDY_KEY).distinct().withColumn("is_pharma", F.lit(True))
-    was_counted = (F.col("action") == "updated").cast("int")
-    moves = F.stack(F.lit(2), "overall_status", F.lit(1), "previous_status", -was_counted)
+    listed = materialize(pharma_trials.select(STUDY_KEY, F.lit(True).alias("is_pharma")).distinct())
+    # Inside a struct, null compares as least, so the greatest version is the newest.
+    version = F.struct("last_changed_date", SERIAL, "overall_status", "arrived")
+    earlier = F.filter("versions", lambda version: version["arrived"] < F.col("now"))
+    revisions = (
+        arrivals.withColumn("arrived", F.current_timestamp())
+        .groupBy(STUDY_KEY)
+        .agg(F.collect_set(version).alias("versions"), F.max("arrived").alias("now"))
+        .select(STUDY_KEY, F.array_max("versions").alias("new"), F.array_max(earlier).alias("old"))
+    )
+    was_counted = F.isnotnull("old").cast("int")
+    moves = F.stack(F.lit(2), "new.overall_status", F.lit(1), "old.overall_status", -was_counted)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        revised = merge_updates(current, batch, batch_id).join(listed, STUDY_KEY, "left")
+        revised = batch.join(listed, STUDY_KEY, "left")
         differences = revised.select(cohort(), moves.alias("overall_status", "studies"))
-        counts.write(batch_id, _added_up(counts.read(), differences))
+        write_step(counts, batch_id, _added_up(counts.read(), differences))
 
-    return start_job(arrivals.select(*STATUS_COLUMNS), recount, [counts, current], every)
+    return start_job(revisions, recount, [counts], every)
 
 
 def start_monthly_registrations(

@@ -19,8 +19,8 @@ _SCHEMA = MODELS["interventions"].schema
 
 
 def accepted_interventions(warehouse: Warehouse) -> AppendTable:
-    """The modeled interventions that belong to a known study."""
-    return AppendTable(warehouse.spark, warehouse.path(LIVE, "modeled_interventions"), _SCHEMA)
+    """The arrivals that belong to a known study. ``warehouse.modeled`` includes them."""
+    return warehouse.streamed_records("interventions")
 
 
 def quarantined_interventions(warehouse: Warehouse) -> AppendTable:

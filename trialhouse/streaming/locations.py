@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from trialhouse.layers import to_modeled
 from trialhouse.schema import MODELS, SERIAL, STUDY_KEY
 from trialhouse.sources.versioned import UpsertTable
-from trialhouse.sources.warehouse import LIVE, Warehouse
+from trialhouse.sources.warehouse import Warehouse
 from trialhouse.streaming.runtime import start_job, write_step
 
 
 def curated_locations(warehouse: Warehouse) -> UpsertTable:
-    """The table that the job maintains: each study's first-listed site."""
-    path = warehouse.path(LIVE, "curated_locations")
-    return UpsertTable(warehouse.spark, path, MODELS["locations"].schema, [STUDY_KEY])
+    """Each study's first-listed site among those that have arrived."""
+    return warehouse.streamed_survivors("locations")
 
 
 def start_location_curation(
@@ -22,8 +21,9 @@ def start_location_curation(
 ) -> StreamingQuery:
     """Upsert, after each batch, the first-listed site of the studies in that batch.
 
-    A site that arrives late with a lower serial id replaces the stored one, so the table always
-    equals what a full curation of the files so far would give.
+    A site that arrives late with a lower serial id replaces the stored one. So
+    ``warehouse.curated("locations")`` always equals what a full curation of the last refresh and
+    the files so far would give.
     """
     sites = to_modeled(arrivals, "locations")
     site = F.struct(*MODELS["locations"].attributes, SERIAL)
