@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, registry, run_sql, tuples
 from trialhouse import StagingFolder, StagingFrames
-from trialhouse.learning.classifier import measure_quality
+from trialhouse.learning.classifier import quality_of
 from trialhouse.learning.portfolios import cluster_sponsor_portfolios
 from trialhouse.learning.safety_flags import infer_safety_flags
 from trialhouse.learning.termination import predict_termination
@@ -55,7 +55,7 @@ def test_risks_rank_the_held_out_studies(spark, request, size, least):
     risks = predict_termination(spark, request.getfixturevalue(size))
     area = area_under_roc(tuples(risks, "label", "risk"))
     assert area >= least
-    assert measure_quality(risks, "label", "risk").area_under_roc == pytest.approx(area, abs=0.005)
+    assert quality_of(risks).area_under_roc == pytest.approx(area, abs=0.005)
 
 
 def test_risks_ignore_whatever_is_only_known_afterwards(spark, medium):
@@ -94,6 +94,7 @@ def test_every_primary_outcome_gets_one_flag(spark, folder):
 def test_wording_predicts_flags_that_the_model_never_saw(spark, medium):
     flags = infer_safety_flags(spark, medium)
     assert area_under_roc(tuples(flags, "safety_issue", "probability")) >= 0.82
+    assert quality_of(flags).area_under_roc >= 0.82
     flipped = altered(spark, medium, "primary_outcomes", {"safety_issue": ~F.col("safety_issue")})
     probabilities = dict(tuples(infer_safety_flags(spark, flipped), "serialid", "probability"))
     assert probabilities == pytest.approx(dict(tuples(flags, "serialid", "probability")), abs=1e-9)
@@ -132,3 +133,16 @@ def test_equal_profiles_share_a_cluster_however_many_phases_occur(spark, phases)
     found = tuples(clustered, "cluster", "distance")
     assert found[0][0] == found[1][0]
     assert [distance for _, distance in found] == pytest.approx([0, 0], abs=1e-6)
+
+
+def test_the_rarest_of_many_phases_still_tell_sponsors_apart(spark):
+    portfolios = [[f"common {n}" for n in range(64)]] * 40
+    portfolios += [[f"rare {group}"] * 5 for group in range(4)] * 3
+    studies = [
+        {"nct_number": f"{sponsor}/{n}", "lead_sponsor_agency": str(sponsor), "phase": phase}
+        for sponsor, phases in enumerate(portfolios)
+        for n, phase in enumerate(phases)
+    ]
+    found = cluster_sponsor_portfolios(spark, registry(spark, studies)).collect()
+    assert len({row.cluster for row in found}) == 5
+    assert max(row.distance for row in found) < 1e-6

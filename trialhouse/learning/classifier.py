@@ -1,6 +1,6 @@
 """A yes-or-no classifier for rows that are described by a list of text tokens."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,7 +20,7 @@ class Quality:
 
     labelled_rows: int
     positive_rows: int
-    area_under_roc: float | None
+    area_under_roc: float | None = None
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,19 @@ def measure_quality(scored: DataFrame, label: str, score: str) -> Quality:
     return Quality(rows, positive, evaluator.evaluate(labelled))
 
 
+def with_quality(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """Measure the scores, and keep the result in their column's metadata, which Parquet stores."""
+    measures = asdict(measure_quality(scored, label, score))
+    known = {name: value for name, value in measures.items() if value is not None}
+    return scored.withMetadata(score, {"quality": known})
+
+
+def quality_of(scored: DataFrame) -> Quality:
+    """How well the model behind a result did on held-out rows."""
+    [measures] = [f.metadata["quality"] for f in scored.schema if "quality" in f.metadata]
+    return Quality(**measures)
+
+
 def _hashed(rows: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     return hashing.transform(rows)

@@ -1,11 +1,10 @@
 """Grouping sponsors by their mix of trial phases: early-stage explorers, late-stage developers."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialhouse.operators.joins import spread_join
 from trialhouse.schema import STUDIES
@@ -13,9 +12,6 @@ from trialhouse.sources.scratch import materialize
 from trialhouse.sources.tables import Source, open_tables
 
 _SPONSOR = "lead_sponsor_agency"
-# The registry knows eight phases. If stray values push their number past this, the rarest share one
-# dimension while clusters are sought. Distances always tell all of them apart.
-_MAX_PHASES = 64
 
 
 def cluster_sponsor_portfolios(
@@ -40,25 +36,36 @@ def cluster_sponsor_portfolios(
             _SPONSOR, "studies", "phase", (F.col("count") / F.col("studies")).alias("share")
         )
     )
-    commonest = shares.groupBy("phase").count().orderBy(F.desc("count"), "phase")
-    phases = [row.phase for row in commonest.take(_MAX_PHASES)]
-    members = materialize(shares.join(_assign(shares, phases, clusters, seed), _SPONSOR))
+    members = materialize(shares.join(_assign(shares, clusters, seed), _SPONSOR))
     return _distances(members)
 
 
-def _assign(shares: DataFrame, phases: Sequence[str], clusters: int, seed: int) -> DataFrame:
-    """The ``cluster`` of each sponsor."""
-    if not phases:
+def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """The ``cluster`` of each sponsor. Every phase that occurs has a dimension of its own."""
+    phases = shares.select("phase").distinct()
+    if not (dimensions := phases.count()):
         return shares.select(_SPONSOR, F.lit(0).cast("long").alias("cluster"))
-    dimensions = [*[F.col("phase") == phase for phase in phases], ~F.col("phase").isin(phases)]
-    profile = F.array([F.sum(F.when(is_in, F.col("share")).otherwise(0)) for is_in in dimensions])
-    profiles = shares.groupBy(_SPONSOR).agg(array_to_vector(profile).alias("features"))
+    # The phases fit in one task, as they must in the mean of a cluster.
+    phases = phases.withColumn("dimension", F.row_number().over(Window.orderBy("phase")) - 1)
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    profile = _sparse_vector(dimensions, entries["dimension"], entries["share"])
+    profiles = materialize(
+        spread_join(shares, phases, ["phase"]).groupBy(_SPONSOR).agg(profile.alias("features"))
+    )
     # The block solver fails if there are fewer distinct profiles than clusters.
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row").fit(profiles)
     cluster = F.col("prediction").cast("long").alias("cluster")
     return model.transform(profiles).select(_SPONSOR, cluster)
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader does, without any Python."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
+
+
 def _distances(members: DataFrame) -> DataFrame:
     """Each sponsor's distance to its cluster's mean, from one row per sponsor and phase.
 

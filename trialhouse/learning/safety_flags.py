@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.functions.text import caseless, words
-from trialhouse.learning.classifier import TokenClassifier, measure_quality
+from trialhouse.learning.classifier import TokenClassifier, quality_of, with_quality
 from trialhouse.schema import SERIAL, STUDY_KEY
 from trialhouse.sources.scratch import materialize
 from trialhouse.sources.tables import Source, open_tables
@@ -19,7 +19,7 @@ _PRIOR_STRENGTH = 2.0
 def infer_safety_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from the secondary outcomes which wordings concern safety; score the primary ones.
 
-    The primary outcomes' own flags serve only to measure the model, and that measure is logged.
+    The primary outcomes' own flags serve only to measure the model: see ``quality_of`` the result.
 
     Returns:
         One row per primary outcome, with the ``probability`` that it concerns safety and its
@@ -40,6 +40,6 @@ def infer_safety_flags(spark: SparkSession, source: Source) -> DataFrame:
     identity = [SERIAL, STUDY_KEY, "safety_issue"]
     outcomes = tables.modeled("primary_outcomes").select(*identity, "measure").distinct()
     scored = materialize(classifier.score(outcomes.select(*identity, tokens), "probability"))
-    quality = measure_quality(scored, "safety_issue", "probability")
-    log.info("safety flags on held-out primary outcomes: %s", quality)
+    scored = with_quality(scored, "safety_issue", "probability")
+    log.info("safety flags on held-out primary outcomes: %s", quality_of(scored))
     return scored.withColumn("filled_flag", F.coalesce("safety_issue", F.col("probability") >= 0.5))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trialhouse.functions.measures import COMPLETED, TERMINATED
 from trialhouse.functions.text import folded
-from trialhouse.learning.classifier import TokenClassifier, measure_quality
+from trialhouse.learning.classifier import TokenClassifier, quality_of, with_quality
 from trialhouse.operators.ranking import keep_first
 from trialhouse.schema import SERIAL, STUDIES, STUDY_KEY
 from trialhouse.sources.scratch import materialize
@@ -46,7 +46,7 @@ def predict_termination(
 ) -> DataFrame:
     """Learn from the studies received before ``cutoff``, and score those received since.
 
-    How well the scores rank those of the newer studies that have ended is logged.
+    ``quality_of`` the result says how well the scores rank the newer studies that have ended.
 
     Returns:
         One row per newer study: its ``label``, which is 1 if it was terminated, 0 if it was
@@ -57,8 +57,8 @@ def predict_termination(
     examples = studies.where(is_older & F.isnotnull("label")).withColumn("weight", F.lit(1))
     classifier = TokenClassifier.fit(examples, _PRIOR_STRENGTH)
     newer = studies.where(~is_older).select(STUDY_KEY, "label", "tokens")
-    risks = materialize(classifier.score(newer, "risk"))
-    log.info("termination risk on held-out studies: %s", measure_quality(risks, "label", "risk"))
+    risks = with_quality(materialize(classifier.score(newer, "risk")), "label", "risk")
+    log.info("termination risk on held-out studies: %s", quality_of(risks))
     return risks
 
 

@@ -37,13 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
 
-    roots = merges.pop()
+    roots = last = merges.pop()
     for earlier in reversed(merges):
         merged_again = _step(earlier, "leader", roots)
         roots = merged_again.select("node", F.coalesce("next", "leader").alias("leader"))
     if merges:
         roots = materialize(roots)
-    release(edges, *merges)
+        release(last, *merges)
+    release(edges)
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -1,20 +1,17 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.operators.stacking import literal_rows
+from trialhouse.sources.scratch import materialize
 
 # Hot keys are sought in a sample that holds about this many rows of each slice.
 _SAMPLED_ROWS_PER_SLICE = 100
 # A slice is made smaller if it would give more than this many times its full size in pairs.
 _PAIRS_PER_ROW = 20
-# This bounds the broadcast of hot keys. Any less hot ones are joined whole, like all other keys.
-_MAX_HOT_KEYS = 10_000
 
 
 def spread_join(
@@ -50,29 +47,30 @@ def salted_join(
     """Join on a text column where every row counts, and either side may hold a hot key.
 
     A hot key's rows, exact copies included, are dealt out into slices on each side, and every left
-    slice meets every right slice separately. Calling this samples both sides for hot keys; what the
-    sample shows affects the speed of the join but never its result.
+    slice meets every right slice separately. Every other key is a single slice. Calling this
+    samples both sides for hot keys; what the sample shows affects the speed of the join but never
+    its result.
     """
-    spark = left.sparkSession
     hot_keys = _hot_keys(left, right, key, rows_per_slice)
-    if not hot_keys:
+    if hot_keys.isEmpty():
         return spread_join(left, right, [key], how)
-    schema = "_hot_key string, _left_slices long, _right_slices long"
-    slices = F.broadcast(literal_rows(spark, hot_keys, schema))
+    # Once they are stored, Spark knows whether the hot keys are few enough to broadcast.
+    slices = materialize(hot_keys)
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     meeting = [key, "_left", "_right"]
     # With a fixed number, Spark does not merge partitions that are small but give many pairs.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        counted = rows.join(slices, rows[key].eqNullSafe(slices["_hot_key"]), "left")
         # The sort makes a task that is run again deal the same rows to the same slices.
-        return (
-            counted.fillna(1, ["_left_slices", "_right_slices"])
+        hot = (
+            rows.join(slices, is_hot)
             .sortWithinPartitions(*rows.columns)
             .withColumn(own, F.pmod(F.monotonically_increasing_id(), F.col(f"{own}_slices")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-            .repartition(tasks, *meeting)
         )
+        both = hot.unionByName(rows.join(slices, is_hot, "left_anti"), allowMissingColumns=True)
+        return both.fillna({own: 0, other: 0, "_right_slices": 1}).repartition(tasks, *meeting)
 
     partners = salted(right.withColumn("_met", F.lit(True)), "_right", "_left")
     partners = partners.drop(*slices.columns).hint("merge")
@@ -82,27 +80,25 @@ def salted_join(
     return joined.select(key, *left.drop(key).columns, *right.drop(key).columns)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> list[dict]:
+def _hot_keys(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     """The keys with too many rows or pairs for one slice, and their slices on each side."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
-    is_left = F.col("is_left")
-    left_rows, right_rows = F.count_if(is_left) / fraction, F.count_if(~is_left) / fraction
-    load = F.greatest(left_rows, right_rows, left_rows * right_rows / _PAIRS_PER_ROW)
-    hottest = (
+    is_left, on_left, on_right = F.col("is_left"), F.col("on_left"), F.col("on_right")
+    load = F.greatest(on_left, on_right, on_left * on_right / _PAIRS_PER_ROW)
+    # The larger side is cut further, since each of its slices needs a copy of the other side.
+    few = F.greatest(F.lit(1), F.ceil(F.least(on_left, on_right) / rows_per_slice))
+    many = F.ceil(F.greatest(on_left, on_right, load / few) / rows_per_slice)
+    return (
         left.select(key, F.lit(True).alias("is_left"))
         .union(right.where(F.isnotnull(key)).select(key, F.lit(False)))
         .sample(fraction, seed=0)
         .groupBy(key)
-        .agg(left_rows, right_rows, load.alias("load"))
-        .where(F.col("load") > rows_per_slice)
-        .orderBy(F.desc("load"))
+        .agg(F.count_if(is_left) / fraction, F.count_if(~is_left) / fraction)
+        .toDF("_hot_key", "on_left", "on_right")
+        .where(load > rows_per_slice)
+        .select(
+            "_hot_key",
+            F.when(on_left >= on_right, many).otherwise(few).alias("_left_slices"),
+            F.when(on_left >= on_right, few).otherwise(many).alias("_right_slices"),
+        )
     )
-
-    def sliced(value: str | None, on_left: float, on_right: float, load: float) -> dict:
-        # The larger side is cut further, since each of its slices needs a copy of the other side.
-        few = max(1, math.ceil(min(on_left, on_right) / rows_per_slice))
-        many = math.ceil(max(on_left, on_right, load / few) / rows_per_slice)
-        left_slices, right_slices = (many, few) if on_left >= on_right else (few, many)
-        return {"_hot_key": value, "_left_slices": left_slices, "_right_slices": right_slices}
-
-    return [sliced(*row) for row in hottest.take(_MAX_HOT_KEYS)]

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialhouse.concurrency import run_together
@@ -41,23 +41,10 @@ class Listing:
 
     def preview(self, count: int) -> DataFrame:
         """Its first rows by the ``serialid`` of their records, each as a JSON ``record``."""
-        listed = self.records
-        if not self.keep_unmatched:
-            listed = salted_join(listed, self.details.select(STUDY_KEY).distinct(), STUDY_KEY)
-        # Each listed record gives at least one row, so later ones cannot matter.
-        return self._opening(listed, count, count)
-
-    def preview_lines(self, count: int) -> list[str]:
-        """The same rows as text. The earliest records mostly suffice, which saves a shuffle."""
-        lines = self._opening(self.records, 10 * count, count).collect()
-        if len(lines) < count:
-            lines = self.preview(count).collect()
-        return [line.record for line in lines]
-
-    def _opening(self, records: DataFrame, searched: int, count: int) -> DataFrame:
-        """The first ``count`` of the rows that the first ``searched`` records give."""
-        earliest = records.orderBy(SERIAL).limit(searched)
-        rows = F.broadcast(earliest).join(self.details, STUDY_KEY)
+        # Each record of a listed study gives at least one row, so later records cannot matter.
+        in_opening = self._among_first_studies(count)
+        earliest = self.records.where(in_opening).orderBy(SERIAL).limit(count)
+        rows = F.broadcast(earliest).join(self.details.where(in_opening), STUDY_KEY)
         if self.keep_unmatched:
             unmatched = earliest.join(rows.select(STUDY_KEY).distinct(), STUDY_KEY, "left_anti")
             rows = union_all([rows, unmatched])
@@ -65,6 +52,15 @@ class Listing:
         first = first_rows(rows, SERIAL, count, [SERIAL, *self.columns])
         return first.select(SERIAL, record.alias("record"))
 
+    def _among_first_studies(self, count: int) -> Column:
+        """A filter, fit for the scans, on the ``count`` listed studies whose records come first."""
+        studies = self.records.groupBy(STUDY_KEY).agg(F.min(SERIAL).alias(SERIAL))
+        if not self.keep_unmatched:
+            studies = studies.join(self.details.select(STUDY_KEY).distinct(), STUDY_KEY)
+        keys = [study[STUDY_KEY] for study in studies.orderBy(SERIAL).take(count)]
+        is_keyless = F.isnull(STUDY_KEY) & F.lit(None in keys)
+        return F.col(STUDY_KEY).isin([key for key in keys if key is not None]) | is_keyless
+
 
 def _with_sponsors(tables: Tables, records: DataFrame, *columns: str) -> Listing:
     sponsor_columns = (
@@ -140,8 +136,8 @@ def run_listing(spark: SparkSession, source: Source, name: str, preview: int) ->
     listing = LISTINGS[name](open_tables(spark, source))
     if not preview:
         return listing.rows()
-    rows, lines = run_together(spark, [listing.rows, partial(listing.preview_lines, preview)])
-    log.info("preview of %s:\n%s", name, "\n".join(lines))
+    rows, first = run_together(spark, [listing.rows, lambda: listing.preview(preview).collect()])
+    log.info("preview of %s:\n%s", name, "\n".join(row.record for row in first))
     return rows
 
 
