@@ -1,9 +1,15 @@
 """Resolving facilities. All names, and the slips in them, are made up for the tests."""
 
+import random
 from collections import defaultdict
 
-from tests.support import assert_same_rows, registry, run_sql, tuples
-from trialhouse.plans.facilities import facility_success_rates, resolve_facilities
+from tests.support import assert_same_rows, registry, run_sql, staging_rows, tuples
+from trialhouse import StagingFolder, StagingFrames
+from trialhouse.plans.facilities import (
+    facility_success_rates,
+    match_submitted_sites,
+    resolve_facilities,
+)
 from trialhouse.schema import FACILITY_COLUMNS
 
 SPELLINGS_SQL = f"""
@@ -11,8 +17,8 @@ SPELLINGS_SQL = f"""
 """
 
 
-def sites(name, city="Saint Malo", zip_code="35400", country="France", studies=1):
-    place = dict(zip(FACILITY_COLUMNS, [name, city, None, zip_code, country]))
+def sites(name, city="Saint Malo", zip_code="35400", country="France", studies=1, state=None):
+    place = dict(zip(FACILITY_COLUMNS, [name, city, state, zip_code, country]))
     return [{"nct_number": f"S{number}", **place} for number in range(studies)]
 
 
@@ -56,7 +62,7 @@ def test_the_same_name_elsewhere_is_another_facility(spark):
 
 def test_placeholders_name_no_facility(spark):
     names = [None, " ", "---", "Study Site", "Investigational Site Number 0042", "research site"]
-    rows = resolve(spark, *map(sites, names))
+    rows = resolve(spark, *map(sites, [*names, "Acme Pharma GmbH Investigational Site"]))
     assert {(row.facility_id, row.matched_by) for row in rows} == {(None, "unnamed")}
 
 
@@ -75,6 +81,70 @@ def test_a_missing_place_is_inferred_only_if_one_facility_fits(spark):
     assert (rows[3].resolved_city, rows[3].matched_by) == ("Brest", "inferred_place")
 
 
+def test_towns_of_one_name_in_two_states_stay_apart(spark):
+    def mercy(state, zip_code, name="Mercy Hospital", studies=1):
+        return sites(name, "Springfield", zip_code, "United States", studies, state)
+
+    rows = resolve(
+        spark,
+        mercy("Missouri", "65804", studies=30),
+        mercy("Massachusetts", "01104", studies=20),
+        mercy(None, "01104"),
+        mercy(None, None),
+        mercy("Massachusetts", None, "Mrecy Hospital"),
+        mercy("Ohio", "45501", "Lone Clinic"),
+        mercy(None, None, "Lone Clinic"),
+    )
+    assert [row.facility_id for row in rows] == [1, 31, 31, 52, 31, 54, 54]
+
+
+def test_a_slip_of_a_slip_joins_the_name_that_was_meant(spark):
+    spellings = {"Harbour Clinic": 100, "Harbor Clinic": 10, "Harbr Clinic": 1}
+    rows = resolve(spark, *[sites(name, studies=count) for name, count in spellings.items()])
+    assert {(row.facility_id, row.resolved_name) for row in rows} == {(1, "Harbour Clinic")}
+
+
+def test_slips_planted_in_the_sample_sites_are_traced_back(spark, medium):
+    chance = random.Random(3)
+    known = resolve_facilities(spark, medium).dropna(subset=["facility_id", "facility_city"])
+    originals = chance.sample(sorted(known.collect(), key=repr), 300)
+
+    def with_slip(name: str) -> str:
+        at = chance.choice([i for i in range(1, len(name) - 3) if name[i - 1 : i + 4].isalpha()])
+        typed = chance.choice([name[at + 1], "q" + name[at + 1], name[at] + name[at : at + 2]])
+        return name[:at] + typed + name[at + 2 :]
+
+    submitted = [
+        {"nct_number": "A", **dict(zip(FACILITY_COLUMNS, [with_slip(row[0]), *row[1:]]))}
+        for row in originals
+    ]
+    tables = {
+        "locations": StagingFolder(spark, medium).staging("locations"),
+        "submitted_locations": staging_rows(spark, "locations", [*submitted, *sites("New Clinic")]),
+    }
+    *matches, new = match_submitted_sites(spark, StagingFrames(tables)).sort("serialid").collect()
+    pairs = [(match.facility_id, row.facility_id) for match, row in zip(matches, originals)]
+    right = sum(found == meant for found, meant in pairs)
+    assert right >= 0.99 * sum(found is not None for found, _ in pairs)
+    assert right >= 0.9 * len(pairs)
+    assert (new.facility_id, new.is_new, new.resolved_name) == (None, True, "New Clinic")
+
+
+def test_success_rates_of_the_sample_follow_from_its_facilities(spark, medium):
+    facility_of = {row[:5]: row.facility_id for row in resolve_facilities(spark, medium).collect()}
+    source, hosted = StagingFolder(spark, medium), defaultdict(dict)
+    status_of = dict(tuples(source.curated("clinical_studies_main", "overall_status")))
+    for study, *spelling in tuples(source.staging("locations"), "nct_number", *FACILITY_COLUMNS):
+        if study in status_of and (facility := facility_of[tuple(spelling)]) is not None:
+            hosted[facility][study] = status_of[study]
+    expected = [
+        (facility, len(own), *map(list(own.values()).count, ["Completed", "Terminated"]))
+        for facility, own in hosted.items()
+    ]
+    rates = facility_success_rates(spark, medium)
+    assert_same_rows(tuples(rates, "facility_id", "studies", "completed", "terminated"), expected)
+
+
 def test_rare_slips_join_the_common_name(spark):
     slips = ["Harbur Clinic", "Harboour Clinic", "Harbaur Clinic", "Harbour Cilnic"]
     rows = resolve(spark, sites("Harbour Clinic", studies=10), *map(sites, slips))

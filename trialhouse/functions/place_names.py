@@ -34,10 +34,12 @@ ABBREVIATIONS = {
 }
 # Articles, connectives and legal forms, which come and go without changing who is meant.
 FILLER_WORDS = ("the", "of", "and", "at", "for", "gmbh", "inc", "llc", "ltd", "pllc")
-# Placeholders that sponsors list in place of a facility's name, with or without a site number.
+# Placeholders that sponsors list in place of a facility's name, with or without a site number. The
+# most telling of them also count after the sponsor's own name.
 _PLACEHOLDER = (
-    r"\A((clinical|investigational|investigative|investigator|local|research|study|trial) )*"
-    r"(site|institution|facility)( (no|number|id))?( [0-9]+)*\z"
+    r"(\A((clinical|investigational|investigative|investigator|local|research|study|trial) )*"
+    r"(site|institution|facility)| (investigational|investigative|investigator|study|trial) site)"
+    r"( (no|number|id))?( [0-9]+)*\z"
 )
 # Latin letters with accents, and the same letters without.
 _PLAIN_LETTERS = {
@@ -58,6 +60,23 @@ def place_key(name: str | Column) -> Column:
     return F.nullif(F.array_join(spelled_out, " "), F.lit(""))
 
 
+def countries_in(cell: str | Column) -> Column:
+    """The countries in a comma-separated list.
+
+    A part that ends in "of" or "of the" continues the name before it: "Korea, Republic of".
+    """
+
+    def add(countries: Column, part: Column) -> Column:
+        count = F.size(countries)
+        continues = (count > 0) & (part.endswith(" of") | part.endswith(" of the"))
+        longer = F.concat_ws(", ", F.element_at(countries, -1), part)
+        extended = F.array_append(F.slice(countries, 1, count - 1), longer)
+        return F.when(continues, extended).otherwise(F.array_append(countries, part))
+
+    parts = F.array_remove(F.transform(F.split(cell, ","), lambda part: F.trim(part)), "")
+    return F.aggregate(parts, F.array().cast("array<string>"), add)
+
+
 def is_placeholder(key: Column) -> Column:
     """Whether a facility's key names no particular facility, like that of "Study Site 12"."""
     return key.rlike(_PLACEHOLDER)

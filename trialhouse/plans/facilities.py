@@ -1,14 +1,15 @@
 """Telling which of the many spellings of trial sites mean the same facility.
 
-A facility is a name in a city and country. Spellings are merged by three rules:
+A facility is a name in a city, state and country. Spellings are merged by three rules:
 
 ``name``
     They agree but for case, accents, punctuation, abbreviations and filler words.
 ``inferred_place``
-    One lacks its city or country, and only one facility of that name fits what it does give.
+    One lacks part of its place, and only one facility of that name fits what it does give.
 ``misspelling``
-    One is a single slip away from a far more common name at the same postal code. Real facilities
-    can be that close in name too, which is why likeness alone is not enough.
+    One is a single slip away from a name at the same place, and the word that differs is far rarer
+    than its counterpart, or occurs in hand-typed sites only. Real facilities can be that close in
+    name too, which is why likeness alone is not enough. A slip of a slip is followed to the end.
 
 All rules work on the distinct spellings, by grouping. No two are compared unless they share a key.
 """
@@ -21,14 +22,19 @@ from trialhouse.functions.measures import completion_rate, status_counts
 from trialhouse.functions.text import folded
 from trialhouse.layers import to_curated
 from trialhouse.operators.joins import spread_join
-from trialhouse.schema import FACILITY_COLUMNS, SERIAL, STUDIES, STUDY_KEY
-from trialhouse.sources.scratch import materialize
+from trialhouse.operators.stacking import union_all
+from trialhouse.schema import FACILITY_COLUMNS, SERIAL, STUDIES, STUDY_KEY, SUBMITTED_SITES
+from trialhouse.sources.scratch import materialize, release
 from trialhouse.sources.tables import Source, open_tables
 
-# How many times more studies a name needs before a similar one counts as a misspelling of it.
+# How many times more studies must use a word before a similar one counts as a misspelling of it. A
+# word that several towns use is likelier to be a name in its own right.
 MISSPELLING_RATIO = 10
+WIDESPREAD_MISSPELLING_RATIO = 200
 
-_FACILITY = ["name", "city", "country"]
+# This many would shorten any chain of corrections to one step; only a circle outlasts them.
+_MAX_HALVINGS = 64
+_FACILITY = ["name", "city", "state", "country"]
 _RESOLVED = ["resolved_name", "resolved_city", "resolved_country"]
 
 
@@ -42,29 +48,28 @@ def resolve_facilities(spark: SparkSession, source: Source) -> DataFrame:
         it was ``matched_by``. A site without a name of its own is ``unnamed`` and has no facility.
     """
     sites = to_curated(open_tables(spark, source).modeled("locations"), "locations", grain="record")
-    spellings = materialize(_spellings(sites))
-    is_named = F.coalesce(~place_names.is_placeholder(F.col("name")), F.lit(False))
-    named = spellings.where(is_named)
-    matched = materialize(_correct_misspellings(_infer_places(named), _misspellings(named)))
+    return _resolve(sites.withColumn("is_registered", F.lit(True))).drop("is_registered")
 
-    matched = matched.withColumn("facility", F.struct(*_FACILITY))
-    listed_as = [F.trim(name) for name in ["facility_name", "facility_city", "facility_country"]]
-    best = F.min(
-        F.struct(
-            F.col("matched_by") != "name",
-            -F.col("studies"),
-            *[value.alias(name) for value, name in zip(listed_as, _RESOLVED)],
-        )
-    )
-    facilities = matched.groupBy("facility").agg(
-        F.min(SERIAL).alias("facility_id"), *[best[name].alias(name) for name in _RESOLVED]
-    )
-    unnamed = spellings.where(~is_named).withColumn("matched_by", F.lit("unnamed"))
-    return (
-        spread_join(matched, facilities, ["facility"])
-        .unionByName(unnamed, allowMissingColumns=True)
-        .select(*FACILITY_COLUMNS, "studies", "facility_id", *_RESOLVED, "matched_by")
+
+def match_submitted_sites(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the facility that each hand-typed site means, among the registry's and each other's.
+
+    Returns:
+        One row per submitted record, with the ``resolved_name``, ``resolved_city`` and
+        ``resolved_country`` of its facility, and the rule that it was ``matched_by``. The
+        ``facility_id`` is the lowest serial id of that facility in ``locations``; it is null if the
+        facility ``is_new`` to the registry or the site has no name.
+    """
+    tables = open_tables(spark, source)
+    submitted = tables.staging(SUBMITTED_SITES).distinct()
+    sites = union_all(
+        to_curated(rows, "locations", grain="record").withColumn("is_registered", F.lit(registered))
+        for rows, registered in ((tables.modeled("locations"), True), (submitted, False))
     )
+    spelling = F.struct(*FACILITY_COLUMNS).alias("spelling")
+    found = ["facility_id", *_RESOLVED, "matched_by", (~F.col("is_registered")).alias("is_new")]
+    crosswalk = _resolve(sites).select(spelling, *found)
+    return spread_join(submitted.select("*", spelling), crosswalk, ["spelling"]).drop("spelling")
 
 
 def facility_success_rates(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,10 +89,43 @@ def facility_success_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _resolve(sites: DataFrame) -> DataFrame:
+    """Resolve the distinct sites of studies. Only those that are registered give facility ids."""
+    spellings = materialize(_spellings(sites))
+    is_named = F.coalesce(~place_names.is_placeholder(F.col("name")), F.lit(False))
+    placed = materialize(_infer_states(_infer_places(spellings.where(is_named))))
+    matched = materialize(_correct_misspellings(placed, _misspellings(placed)))
+    release(placed)
+
+    listed_as = [F.trim(name) for name in ["facility_name", "facility_city", "facility_country"]]
+    best = F.min(
+        F.struct(
+            F.col("matched_by") == "misspelling",
+            F.isnull(folded("facility_city")) | F.isnull(folded("facility_country")),
+            -F.col("studies"),
+            *[value.alias(name) for value, name in zip(listed_as, _RESOLVED)],
+        )
+    )
+    facilities = matched.groupBy("facility").agg(
+        F.min(SERIAL).alias("facility_id"),
+        (F.count(SERIAL) > 0).alias("is_registered"),
+        *[best[name].alias(name) for name in _RESOLVED],
+    )
+    unnamed = spellings.where(~is_named).withColumn("matched_by", F.lit("unnamed"))
+    return (
+        spread_join(matched, facilities, ["facility"])
+        .unionByName(unnamed, allowMissingColumns=True)
+        .select(
+            *FACILITY_COLUMNS, "studies", "facility_id", *_RESOLVED, "matched_by", "is_registered"
+        )
+    )
+
+
 def _spellings(sites: DataFrame) -> DataFrame:
+    first_registered = F.min(F.when(F.col("is_registered"), F.col(SERIAL)))
     return (
         sites.groupBy(*FACILITY_COLUMNS)
-        .agg(F.count(STUDY_KEY).alias("studies"), F.min(SERIAL).alias(SERIAL))
+        .agg(F.count(STUDY_KEY).alias("studies"), first_registered.alias(SERIAL))
         .withColumns({part: place_names.place_key(f"facility_{part}") for part in _FACILITY})
         .withColumn("zip", folded("facility_zip"))
     )
@@ -112,11 +150,13 @@ def _infer_places(named: DataFrame) -> DataFrame:
         .withColumn("clue", F.explode(possible_clues))
         .where(F.col("clue") != clue())
         .groupBy("clue")
-        .agg(F.min(place).alias("place"), F.max(place).alias("other_place"))
+        .agg(F.min(place).alias("place"), F.max(place).alias("other_place"), *_state_range())
         .where(F.col("place") == F.col("other_place"))
     )
     own_clue = F.when(F.isnotnull("city"), clue("city")).otherwise(clue("country", "zip"))
     looked_up = spread_join(incomplete.withColumn("clue", own_clue), unambiguous, ["clue"], "left")
+    is_elsewhere = ~F.col("state").isin(F.col("least_state"), F.col("greatest_state"))
+    looked_up = looked_up.withColumn("place", F.when(is_elsewhere, None).otherwise(F.col("place")))
     completed = looked_up.withColumns(
         {
             "city": F.coalesce("city", "place.city"),
@@ -128,55 +168,142 @@ def _infer_places(named: DataFrame) -> DataFrame:
     return complete.unionByName(completed.select(complete.columns))
 
 
-def _misspellings(named: DataFrame) -> DataFrame:
-    """The ``intended`` name of each facility that is only a misspelling of another.
+def _state_range() -> list[Column]:
+    return [F.min("state").alias("least_state"), F.max("state").alias("greatest_state")]
 
-    Of the names that share a signature, only the commonest can be the intended one.
-    """
+
+def _infer_states(named: DataFrame) -> DataFrame:
+    """Fill in a missing state if the name has only one in its town, or at its postal code there."""
+
+    def clue(zip_code: Column) -> Column:
+        return F.array("name", "city", "country", zip_code)
+
+    named = materialize(named)
+    stated, stateless = named.where(F.isnotnull("state")), named.where(F.isnull("state"))
+    clues = [clue(F.col("zip")), clue(F.lit(None))]
+    unambiguous = (
+        stated.withColumn("clue", F.explode(F.array(*clues)))
+        .groupBy("clue")
+        .agg(*_state_range())
+        .where(F.col("least_state") == F.col("greatest_state"))
+    )
+    matched_by = F.when(F.isnotnull("least_state"), "inferred_place").otherwise(F.col("matched_by"))
+    inferred = {"state": F.coalesce("state", "least_state"), "matched_by": matched_by}
+    for own in clues:
+        looked_up = spread_join(stateless.withColumn("clue", own), unambiguous, ["clue"], "left")
+        stateless = looked_up.withColumns(inferred).select(named.columns)
+    return stated.unionByName(stateless)
+
+
+def _misspellings(named: DataFrame) -> DataFrame:
+    """Each ``facility`` that is only a misspelling, with the one that was finally ``intended``."""
     usual_zip = F.max(F.when(F.isnotnull("zip"), F.struct("studies", "zip")))["zip"]
     marks = place_names.distinguishing_marks(F.col("name"))
     facilities = materialize(
         named.where(_has_place())
         .groupBy(*_FACILITY)
-        .agg(F.min(SERIAL).alias("id"), F.sum("studies").alias("studies"), usual_zip.alias("zip"))
-        .where(F.isnotnull("zip"))
-        .withColumn("area", F.array("city", "country", "zip", marks))
+        .agg(
+            F.greatest(F.sum("studies"), F.lit(1)).alias("studies"),
+            F.min(SERIAL).alias(SERIAL),
+            usual_zip.alias("zip"),
+        )
+        .withColumn("area", F.array("city", "country", marks))
+        .withColumn("id", F.xxhash64(F.to_json(F.struct(*_FACILITY))))
+    )
+    standing = F.struct(
+        F.sum("studies").alias("uses"),
+        (F.count(SERIAL) > 0).alias("is_registered"),
+        (F.min(F.xxhash64("city")) != F.max(F.xxhash64("city"))).alias("is_widespread"),
+    )
+    usage = (
+        facilities.withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
+        .groupBy("word")
+        .agg(standing)
+    )
+
+    def word_only_in(one: str, other: str) -> Column:
+        return F.get(F.array_except(F.split(f"{one}.name", " "), F.split(f"{other}.name", " ")), 0)
+
+    def identity(side: Column) -> Column:
+        return F.struct(*[side[part].alias(part) for part in _FACILITY])
+
+    slips = _one_slip_apart(facilities)
+    for role, sides in {"typed": ("rare", "common"), "meant": ("common", "rare")}.items():
+        slips = slips.withColumn("word", word_only_in(*sides))
+        slips = spread_join(slips, usage.toDF("word", role), ["word"])
+    is_misspelling = f"""CASE
+        WHEN typed.is_registered != meant.is_registered THEN meant.is_registered
+        WHEN typed.is_widespread THEN meant.uses >= {WIDESPREAD_MISSPELLING_RATIO} * typed.uses
+        ELSE meant.uses >= {MISSPELLING_RATIO} * typed.uses
+    END"""
+    corrections = materialize(
+        slips.where(is_misspelling)
+        .groupBy(identity(F.col("rare")).alias("facility"))
+        .agg(
+            identity(F.max("common")).alias("intended"),
+            F.min("common.state").eqNullSafe(F.max("common.state")).alias("in_one_state"),
+        )
+        .where("in_one_state")
+        .drop("in_one_state")
     )
+    release(facilities)
+    return _followed_to_the_end(corrections)
+
+
+def _one_slip_apart(facilities: DataFrame) -> DataFrame:
+    """Pairs of a ``rare`` and a ``common`` facility, both ways round, whose places do not conflict.
+
+    Of the names that share a signature, each is compared only with the commonest in each state.
+    """
     # There is a signature for every letter, so these rows carry numbers only.
     signatures = facilities.select(
         "id",
         "studies",
+        F.xxhash64("state").alias("state"),
         F.xxhash64("area").alias("area"),
         F.explode(place_names.slip_signatures(F.col("name"))).alias("signature"),
     )
-    commonest = (
-        signatures.where(F.col("studies") >= MISSPELLING_RATIO)
-        .groupBy("area", "signature")
-        .agg(F.max(F.struct("studies", "id")).alias("common"))
+    commonest = signatures.groupBy("area", "signature", "state").agg(
+        F.max(F.struct("studies", "id"))["id"].alias("other_id")
     )
     # Spark sizes exploded rows like the rows they came from, and might broadcast them.
     suspects = (
-        spread_join(signatures.hint("merge"), commonest, ["area", "signature"])
-        .where(F.col("common.studies") >= MISSPELLING_RATIO * F.col("studies"))
-        .select("id", F.col("common.id").alias("common_id"))
-    )
-    common = facilities.select(
-        F.col("id").alias("common_id"), F.struct("studies", "name", "area").alias("common")
+        spread_join(signatures.hint("merge"), commonest.drop("state"), ["area", "signature"])
+        .where(F.col("id") != F.col("other_id"))
+        .select("id", "other_id")
+        .distinct()
     )
+    described = facilities.select("id", F.struct("studies", *_FACILITY, "zip", "area"))
+    one, other = F.col("one"), F.col("other")
     return (
-        suspects.join(facilities, "id")
-        .join(common, "common_id")
-        .where(F.col("area") == F.col("common.area"))
-        .where(place_names.is_one_slip_apart(F.col("name"), F.col("common.name")))
-        .groupBy(*_FACILITY)
-        .agg(F.max("common")["name"].alias("intended"))
+        suspects.join(described.toDF("id", "one"), "id")
+        .join(described.toDF("other_id", "other"), "other_id")
+        .where(one["area"] == other["area"])
+        .where("coalesce(one.state = other.state AND one.zip = other.zip, true)")
+        .where(place_names.is_one_slip_apart(one["name"], other["name"]))
+        .select(F.stack(F.lit(2), one, other, other, one).alias("rare", "common"))
     )
 
 
+def _followed_to_the_end(corrections: DataFrame) -> DataFrame:
+    """Let corrections skip names that are corrected themselves. Each pass halves every chain."""
+    for _ in range(_MAX_HALVINGS):
+        onward = corrections.toDF("intended", "next")
+        chained = spread_join(corrections, onward, ["intended"], "left")
+        if chained.where(F.col("next") != F.col("intended")).isEmpty():
+            return corrections
+        shorter = chained.select("facility", F.coalesce("next", "intended").alias("intended"))
+        superseded, corrections = corrections, materialize(shorter)
+        release(superseded)
+    raise RuntimeError("some facility names are taken for misspellings of each other")
+
+
 def _correct_misspellings(spellings: DataFrame, misspellings: DataFrame) -> DataFrame:
+    """Add each spelling's ``facility``."""
     is_misspelled = F.isnotnull("intended")
     corrections = {
-        "name": F.coalesce("intended", "name"),
+        "facility": F.coalesce("intended", "facility"),
         "matched_by": F.when(is_misspelled, "misspelling").otherwise(F.col("matched_by")),
     }
-    return spread_join(spellings, misspellings, _FACILITY, "left").withColumns(corrections)
+    spellings = spellings.withColumn("facility", F.struct(*_FACILITY))
+    return spread_join(spellings, misspellings, ["facility"], "left").withColumns(corrections)
