@@ -5,19 +5,19 @@ import pytest
 from tests.support import assert_matches_sql, settings
 from trialhouse import StagingFolder, Warehouse
 from trialhouse.definitions import sql_definitions
-from trialhouse.jobs import curate, first_build, model, views
+from trialhouse.jobs import criteria, curate, first_build, model, views
 from trialhouse.reports import REPORTS
-from trialhouse.schema import CORE_TABLES, MODELS, STAGING_SCHEMAS
+from trialhouse.schema import MODELS, STAGING_SCHEMAS
 
 REPORT_SQL = sql_definitions("trialhouse.plans")
 JOB_SQL = sql_definitions("trialhouse.jobs")
-JOBS = {**vars(curate), **vars(first_build), **vars(model), **vars(views)}
+JOBS = {**vars(criteria), **vars(curate), **vars(first_build), **vars(model), **vars(views)}
 
 
 @pytest.fixture(scope="module")
 def stored(spark, awkward, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("stored"), buckets=3)
-    for table in CORE_TABLES:
+    for table in STAGING_SCHEMAS:
         rows = StagingFolder(spark, awkward).staging(table)
         warehouse.replace("staging", table, rows, STAGING_SCHEMAS[table])
     for table in MODELS:
@@ -41,6 +41,11 @@ def test_report_gives_the_same_from_a_stored_warehouse(spark, stored, awkward, n
         assert_matches_sql(REPORTS[name](spark, stored), awkward, REPORT_SQL[name])
 
 
+@pytest.mark.parametrize("name", [name for name in REPORT_SQL if not name.startswith("lookup_")])
+def test_report_copes_with_further_nulls_and_repeats(spark, odd, name):
+    assert_matches_sql(REPORTS[name](spark, odd), odd, REPORT_SQL[name])
+
+
 @pytest.mark.parametrize("name", JOB_SQL)
 def test_job_matches_its_definition(spark, folder, name):
     assert_matches_sql(JOBS[name](spark, folder), folder, JOB_SQL[name])

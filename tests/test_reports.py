@@ -1,6 +1,7 @@
 """Boundaries, nulls, ordering and parameters of the reports, on rows that are checked by hand."""
 
 import logging
+import re
 from datetime import datetime
 
 import pytest
@@ -151,6 +152,23 @@ def test_a_preview_skips_records_without_a_study(spark, caplog):
     assert '"intervention_name":"b"' in caplog.text and '"intervention_name":"a"' not in caplog.text
 
 
+def test_a_preview_is_exact_where_copies_follow_many_orphans(spark, caplog):
+    orphans = [{"nct_number": "unknown", "intervention_type": "Drug"}] * 119
+    copies = [{"nct_number": "A", "intervention_type": "Drug", "serialid": 500}] * 2
+    studies = [{"nct_number": "A", "lead_sponsor_agency": name} for name in "abcd" * 3]
+    with caplog.at_level(logging.INFO, logger="trialhouse"):
+        listings.drug_sponsors(spark, registry(spark, studies, interventions=orphans + copies))
+    assert "".join(re.findall('"lead_sponsor_agency":"(.)"', caplog.text)) == "aaaaaabbbbbb"
+
+
+def test_long_texts_still_decide_between_versions_that_differ(spark):
+    versions = [("A", "z", "All"), ("A", "b", "Male"), ("B", "z", None), ("B", None, "Female")]
+    columns = ("nct_number", "eligibility_criteria", "eligibility_gender")
+    source = registry(spark, [dict(zip(columns, version)) for version in versions])
+    genders = source.curated("eligibility", "eligibility_gender")
+    assert sorted(tuples(genders)) == [("A", "Male"), ("B", None)]
+
+
 def test_lookups_take_their_values_and_size_as_parameters(spark):
     sites = [
         {"nct_number": key, "facility_name": name, "facility_city": city}
@@ -162,6 +180,7 @@ def test_lookups_take_their_values_and_size_as_parameters(spark):
 
 def test_a_removed_country_is_found_inside_a_list(spark):
     cells = ["Guinea", "France, Guinea", "Papua New Guinea", "Guinea-Bissau, Peru", None]
+    cells.append("Guinea, People's Republic of")
     removed = numbered(*[{"country": cell} for cell in cells])
     source = registry(spark, removed_trial_location_countries=removed)
     for alone, expected in [(False, cells[:2]), (True, cells[:1])]:
@@ -171,9 +190,9 @@ def test_a_removed_country_is_found_inside_a_list(spark):
 
 def test_citations_are_sought_in_both_lists(spark):
     cited = numbered({"citation": lookups.UNPUBLISHED}, {"citation": "A made-up paper", "pmid": 7})
-    source = registry(spark, references=cited, results_reference=cited)
+    source = registry(spark, study_references=cited, results_reference=cited)
     found = tuples(lookups.lookup_citations(spark, source, pmid=7), "table_name", "nct_number")
-    assert found == [("references", "S000"), ("results_reference", "S001")]
+    assert found == [("study_references", "S000"), ("results_reference", "S001")]
 
 
 @pytest.mark.parametrize("layer, rows, orphans", [("modeled", 5, 3), ("curated", 3, 2)])

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import settings
-from trialhouse import Warehouse
+from trialhouse import StagingFolder, Warehouse
 from trialhouse.jobs import curate
 from trialhouse.operators.joins import salted_join, spread_join
 from trialhouse.operators.ranking import keep_first
+from trialhouse.plans import listings
 from trialhouse.reports import REPORTS
 
-# These need extracts that the sample data does not have.
-WITHOUT_DATA = {"lookup_location_countries", "lookup_removed_countries", "lookup_citations"}
-
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 KILOBYTES_ARE_LARGE = {
     **NOTHING_IS_SMALL,
@@ -42,7 +40,7 @@ def skewed(spark):
     return spark.range(90_000, numPartitions=8).select(key.alias("key"), "id")
 
 
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - WITHOUT_DATA))
+@pytest.mark.parametrize("name", REPORTS)
 def test_no_report_needs_a_product_an_unbounded_broadcast_or_python(spark, small, name):
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(REPORTS[name](spark, small))
@@ -99,6 +97,36 @@ def test_a_key_with_few_rows_but_many_pairs_is_joined_in_many_tasks(spark):
     assert sum(per_task) == 900 * 900 and max(per_task) < 900 * 300
 
 
+def test_only_the_qualifying_studies_are_deduplicated(spark, small):
+    plan = plan_of(REPORTS["dual_safety_studies"](spark, small))
+    assert re.search(r"hashpartitioning\(nct_number.*\n.*WindowGroupLimit(?s:.*)LeftSemi", plan)
+
+
+@pytest.mark.parametrize("name", ["gender_by_sponsor_class", "female_only_by_phase"])
+def test_criteria_are_blanked_before_genders_are_shuffled(spark, small, name):
+    plan = plan_of(REPORTS[name](spark, small))
+    blanked = r"Sort .*\n.*THEN eligibility_criteria#\d+ END AS .*\n.*BroadcastHashJoin"
+    assert re.search(blanked, plan)
+
+
+def test_duplicate_records_of_all_tables_are_counted_by_digest_in_one_shuffle(spark, small):
+    plan = plan_of(REPORTS["audit_duplicate_records"](spark, small))
+    assert plan.count("Exchange") == 2 and "sha2(cast(eligibility_criteria" in plan
+
+
+def test_previews_fetch_only_their_own_studies(spark, small):
+    plan = plan_of(listings.LISTINGS["drug_sponsors"](StagingFolder(spark, small)).preview(12))
+    assert "hashpartitioning" not in plan and plan.count("INSET") >= 2
+
+
+def test_any_number_of_keys_may_be_hot(spark):
+    left = spark.range(36_000, numPartitions=1).selectExpr("string(id % 12000) AS key", "id")
+    joined = salted_join(left, left.select("key").distinct(), "key", rows_per_slice=1)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 36_000 and len(set(tasks)) > 12_000 * 2.55
+
+
 def test_a_lookup_is_one_filtered_scan(spark, small):
     plan = plan_of(REPORTS["lookup_locations"](spark, small))
     assert "EqualTo(facility_city,Houston)" in plan and "Exchange" not in plan

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from trialhouse.jobs import curate, first_build, load, merge, refresh, views
+from trialhouse.jobs import criteria, curate, first_build, load, merge, refresh, views
 from trialhouse.reports import REPORTS
 from trialhouse.schema import CORE_TABLES, MODELS, PHARMA_TRIALS, STAGING_SCHEMAS, STUDIES
 from trialhouse.session import build_session
@@ -61,12 +61,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(args) -> DataFrame:
     """Rebuild the staging, modeled and curated tables from CSV extracts."""
     warehouse = _warehouse(args)
-    options = {"resume": args.resume, "timestamp_format": args.timestamp_format}
+    options = {name: getattr(args, name) for name in ("resume", "dumps", "timestamp_format")}
     return refresh.refresh_warehouse(
         warehouse.spark, args.extracts, warehouse, args.tables, **options
     )
 
 
+def _load(args) -> DataFrame:
+    """Stage all fifteen registry extracts and check their foreign keys."""
+    return refresh.load_and_audit_registry(
+        build_session(), args.extracts, _warehouse(args), timestamp_format=args.timestamp_format
+    )
+
+
+def _inventory(args) -> DataFrame:
+    """Measure every stored table and its last dump."""
+    return refresh.take_inventory(build_session(), _warehouse(args))
+
+
 def _status(args) -> DataFrame:
     """Show which refresh run finished each table."""
     return refresh.refresh_status(build_session(), _warehouse(args))
@@ -91,6 +103,11 @@ def _curate(args) -> DataFrame:
     return job(spark, source, args.table, warehouse)
 
 
+def _criteria(args) -> DataFrame:
+    """Store the studies' entry rules as single inclusion and exclusion criteria."""
+    return criteria.parse_eligibility_criteria(build_session(), _source(args), _warehouse(args))
+
+
 def _publish(args) -> None:
     """Create the dashboard's views in the session's catalog."""
     for name in views.create_views(_warehouse(args)).values():
@@ -186,9 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     argument("extracts", help="the folder with the CSV extracts")
     argument("--tables", nargs="+", default=CORE_TABLES, choices=STAGING_SCHEMAS, metavar="TABLE")
     argument("--resume", action="store_true", help="do only what the last refresh left unfinished")
+    argument("--dumps", action="store_true", help="dump each deduplication's input and output")
+    argument("--timestamp-format", help=timestamp_help)
+
+    argument = command("load", _load)
+    argument("extracts", help="the folder with the CSV extracts")
     argument("--timestamp-format", help=timestamp_help)
 
     command("status", _status)
+    command("inventory", _inventory)
 
     argument = command("detect", _detect)
     argument("table", help="the name of the new staging table")
@@ -201,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("--by-record", action="store_true", help="keep all of a study's distinct records")
     argument("--trial", type=int, metavar="ROWS", help="try it on this many rows first")
 
+    command("criteria", _criteria)
     command("publish", _publish)
 
     argument = command("merge", _merge)

@@ -7,7 +7,8 @@ analyses see just those. ``trialhouse.plans.success`` counts all records instead
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.schema import STUDIES, STUDY_KEY
+from trialhouse.schema import MODELS, STUDIES, STUDY_KEY
+from trialhouse.sources.scratch import materialize
 from trialhouse.sources.tables import Source, open_tables
 
 
@@ -43,6 +44,18 @@ def non_safety_issues_by_type(spark: SparkSession, source: Source) -> DataFrame:
     return _results_by_type(spark, source, flag=False, count_as="non_safety_issue")
 
 
+def result_type_shares(spark: SparkSession, source: Source) -> DataFrame:
+    """Each result type's ``share`` of all distinct results, not only of each study's first."""
+    results = open_tables(spark, source).modeled("clinical_results")
+    types = (
+        results.select(*MODELS["clinical_results"].record_key)
+        .distinct()
+        .groupBy("type")
+        .agg(F.count("*").alias("results"), F.count_distinct(STUDY_KEY).alias("studies"))
+    )
+    return types.withColumn("share", F.col("results") / types.agg(F.sum("results")).scalar())
+
+
 def female_only_by_phase(spark: SparkSession, source: Source) -> DataFrame:
     """Studies open only to women, per phase, most first. Studies without a phase are left out."""
     tables = open_tables(spark, source)
@@ -78,9 +91,9 @@ def dual_safety_studies(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     primary = tables.curated("primary_outcomes", "safety_issue").where("safety_issue")
     secondary = tables.curated("secondary_outcomes", "safety_issue").where("safety_issue")
-    studies = _among(tables.curated(STUDIES), _among(primary, secondary))
-    # A sort samples its input first. Shuffling the few matches saves it from joining a second time.
-    return studies.hint("rebalance").orderBy(STUDY_KEY)
+    # Few studies qualify. With their keys stored, Spark can drop all others before any shuffle.
+    chosen = materialize(_among(primary, secondary).select(STUDY_KEY))
+    return tables.curated_among(STUDIES, chosen).orderBy(STUDY_KEY)
 
 
 def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:

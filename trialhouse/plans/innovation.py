@@ -7,7 +7,7 @@ from trialhouse.functions.measures import COMPLETED
 from trialhouse.functions.text import folded, has_text
 from trialhouse.operators.joins import spread_join
 from trialhouse.plans.cohorts import cohort, studies_with_pharma_flag
-from trialhouse.schema import STUDY_KEY
+from trialhouse.schema import PHARMA_TRIALS, STUDY_KEY
 from trialhouse.sources.scratch import materialize
 from trialhouse.sources.tables import Source, Tables, open_tables
 
@@ -85,6 +85,45 @@ def entry_into_treated_conditions(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+def untreated_conditions(spark: SparkSession, source: Source) -> DataFrame:
+    """The conditions without a completed late-phase drug study, and whether the firms enter them.
+
+    The firms have ``entered`` a condition if they list one of its drug studies; ``entered_share``
+    is the part of all these conditions that they have. Conditions are case-folded but not split.
+    """
+    tables = open_tables(spark, source)
+    drug_studies = _drugs(tables).select(STUDY_KEY).distinct().withColumn("is_drug", F.lit(True))
+    studies = (
+        studies_with_pharma_flag(tables, "condition", "phase", "overall_status")
+        .where(has_text("condition"))
+        .withColumn("condition", folded("condition"))
+        .join(drug_studies, STUDY_KEY, "left")
+    )
+    is_drug, is_late = F.col("is_drug"), F.col("phase").isin(*LATE_PHASES)
+    treats = is_drug & is_late & (F.col("overall_status") == COMPLETED)
+    untreated = materialize(
+        studies.groupBy("condition")
+        .agg(
+            F.count("*").alias("studies"),
+            F.count_if(is_drug).alias("drug_studies"),
+            F.count_if(is_drug & F.col("is_pharma")).alias("pharma_drug_studies"),
+            F.count_if(treats).alias("treatments"),
+        )
+        .where(F.col("treatments") == 0)
+        .drop("treatments")
+    )
+    sponsors = tables.modeled(PHARMA_TRIALS).select(STUDY_KEY, "sponsor").distinct()
+    firms = (
+        spread_join(studies.where(is_drug), sponsors, [STUDY_KEY])
+        .groupBy("condition")
+        .agg(F.count_distinct("sponsor").alias("firms"))
+    )
+    entered = F.col("pharma_drug_studies") > 0
+    share = untreated.agg(F.avg(entered.cast("int"))).scalar()
+    conditions = untreated.join(firms, "condition", "left").fillna({"firms": 0})
+    return conditions.withColumns({"entered": entered, "entered_share": share})
+
+
 def new_drug_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Per start year and cohort, the share of drug studies that are first to test some drug.
 
@@ -92,14 +131,8 @@ def new_drug_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     a drug's first day are all first.
     """
     tables = open_tables(spark, source)
-    tested = (
-        _drugs(tables)
-        .select(STUDY_KEY, folded("intervention_name").alias("drug"))
-        .where(F.col("drug") != "placebo")
-        .distinct()
-    )
     studies = studies_with_pharma_flag(tables, "start_date").where(F.isnotnull("start_date"))
-    trials = materialize(spread_join(tested, studies, [STUDY_KEY]))
+    trials = materialize(spread_join(tested_drugs(tables), studies, [STUDY_KEY]))
     debuts = trials.groupBy("drug").agg(F.min("start_date").alias("start_date"))
     return (
         spread_join(trials, debuts.withColumn("debut", F.lit(True)), ["drug", "start_date"], "left")
@@ -144,6 +177,12 @@ def sponsor_concentration_by_year(spark: SparkSession, source: Source) -> DataFr
     )
 
 
+def tested_drugs(tables: Tables) -> DataFrame:
+    """The distinct pairs of a study and a ``drug``, by its case-folded name. A placebo is none."""
+    drugs = _drugs(tables).select(STUDY_KEY, folded("intervention_name").alias("drug"))
+    return drugs.where(F.col("drug") != "placebo").distinct()
+
+
 def _start_year(day: str) -> Column:
     return F.year(day).cast("long").alias("start_year")
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialhouse.functions.place_names import countries_in
 from trialhouse.operators.ranking import first_rows
 from trialhouse.operators.stacking import stack
 from trialhouse.schema import OUTCOME_TABLES, PHARMA_TRIALS, STUDIES, STUDY_KEY
@@ -181,9 +182,10 @@ def lookup_removed_countries(
     removed = open_tables(spark, source).staging("removed_trial_location_countries")
     if alone:
         return look_up(removed, {"country": country}, rows)
-    # The list is not split, because a country's own name may hold a comma.
-    listed = F.concat(F.lit(", "), "country", F.lit(", "))
-    return look_up(removed.where(listed.contains(f", {country}, ")), {}, rows)
+    # The plain search reaches the scan, and leaves only a few lists to be taken apart.
+    cell = F.col("country")
+    names_it = cell.contains(country) & F.array_contains(countries_in(cell), country)
+    return look_up(removed.where(names_it), {}, rows)
 
 
 def lookup_citations(
@@ -196,7 +198,7 @@ def lookup_citations(
 ) -> DataFrame:
     """Background literature with one citation text, and result publications with one PubMed id."""
     tables = open_tables(spark, source)
-    sought = {"references": {"citation": citation}, "results_reference": {"pmid": pmid}}
+    sought = {"study_references": {"citation": citation}, "results_reference": {"pmid": pmid}}
     return stack(
         {table: look_up(tables.staging(table), values, rows) for table, values in sought.items()}
     )

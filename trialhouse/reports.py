@@ -8,12 +8,14 @@ from trialhouse.learning import portfolios, safety_flags, termination
 from trialhouse.plans import (
     analyses,
     audits,
+    countries,
     dashboard,
     facilities,
     innovation,
     listings,
     lookups,
     networks,
+    progress,
     reconciliation,
     sketches,
     success,
@@ -64,6 +66,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         analyses.large_trial_interventions,
         analyses.safety_issues_by_type,
         analyses.non_safety_issues_by_type,
+        analyses.result_type_shares,
         analyses.female_only_by_phase,
         analyses.drug_studies,
         analyses.below_average_enrollment,
@@ -74,14 +77,20 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         success.busiest_cities_by_country,
         success.intervention_success_rates,
         success.safety_share_by_sponsor_class,
+        countries.country_withdrawals,
         facilities.resolve_facilities,
+        facilities.match_submitted_sites,
         facilities.facility_success_rates,
         reconciliation.reconcile_datasets,
         reconciliation.sponsor_name_crosswalk,
         innovation.condition_crowding,
         innovation.entry_into_treated_conditions,
+        innovation.untreated_conditions,
         innovation.new_drug_share_by_year,
         innovation.sponsor_concentration_by_year,
+        progress.drug_phase_progression,
+        progress.time_to_trial_end,
+        progress.results_disclosure_by_sponsor,
         networks.collaboration_components,
         networks.collaboration_influence,
         networks.study_families,
