@@ -58,7 +58,7 @@ def test_a_page_alone(html, text):
 def test_any_markup_is_read_and_its_best_path_leads_back(fragments):
     page = Page("".join(fragments))
     if best := page.best_container():
-        assert best.text() and page.container_at(best.path).score >= best.score
+        assert best.text() and page.container_at(best.path_id).score >= best.score
 
 
 def templated(number: int, story: str) -> str:
@@ -87,7 +87,16 @@ def test_a_hosts_pages_correct_each_other(spark, monkeypatch, broadcast_bytes):
     assert_same_rows(tuples(extracted, "url", "text", "host"), expected)
 
 
-def test_winning_paths_are_ranked_by_votes_and_then_by_name(spark):
-    rows = [(0, "//host/", f"<main><div class='{name} x'>words") for name in "cccbbaad"]
+def test_paths_are_ranked_by_their_support_and_a_fixed_text_votes_once(spark):
+    def pages(html: str, count: int) -> list[tuple]:
+        return [(0, "//host/", html.format(f"{FILLER} {number}")) for number in range(count)]
+
+    rows = [
+        *pages("<div>{}", 6),
+        *pages("<div>site<div class='b x'>{}</div><div>side</div>", 3),
+        *pages("<div class=a>{}", 3),
+        *pages("<div class=rare>{}", 1),
+        *pages("<div class=fixed>always the same", 9),
+    ]
     winners = consensus_paths(frame(spark, rows, PAGES))
-    assert tuples(winners) == [("host", ["main>div.c", "main>div.a", "main>div.b"])]
+    assert tuples(winners, "host", "paths") == [("host", ["div.a", "div>div.b", "div"])]

@@ -8,39 +8,59 @@ the votes per host, and every page is then extracted again from the paths that w
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from xxhash import xxh3_64_intdigest
 
 from trialhouse.llm.frames import host_of, lookup_join
 from trialhouse.llm.markup import Page
 from trialhouse.operators.joins import spread_join
 from trialhouse.sources.scratch import materialize
 
+# All container paths of a page. Only the one that it votes for has its name and a hash of its text.
+_BALLOT = pa.list_(pa.struct({"path_id": pa.int64(), "path": pa.string(), "text": pa.int64()}))
 
-def consensus_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` of ``url`` and ``html`` that has winning ``paths``, the most voted first.
 
-    A path wins with ``min_votes`` and ``min_share`` of its host's votes, so a host has at most
-    ``1 / min_share`` of them. Tied paths are in alphabetical order. Pages without a host or without
-    prose do not vote; a repeated page votes each time.
+def consensus_paths(
+    pages: DataFrame, min_share: float = 0.05, min_support: float = 0.3, min_votes: int = 2
+) -> DataFrame:
+    """Each ``host`` with its winning ``paths`` and their ``path_ids``, the best supported first.
+
+    Votes with the same text count once, so neither a fixed sidebar nor a much copied page can win.
+    Tied paths are in alphabetical order. Pages without a host or without prose do not vote.
+
+    Args:
+        pages: ``url`` and ``html``.
+        min_share: The part of its host's votes that a path needs. It bounds the winners of a host.
+        min_support: The part of the pages with that path that must have voted for it.
+        min_votes: The votes that it needs in any case.
     """
     if not 0 < min_share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
 
-    @F.arrow_udf("string")
-    def best_path(htmls: pa.Array) -> pa.Array:
-        best = (Page(html.as_py() or "").best_container() for html in htmls)
-        return pa.array([container and container.path for container in best], pa.string())
-
-    path = best_path(F.col("html").cast("string"))
-    ballots = pages.select(host_of(F.col("url")).alias("host"), path.alias("path"))
-    votes = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
-    votes = votes.where((F.col("host") != "") & F.isnotnull("path"))
-    turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    @F.arrow_udf(from_arrow_type(_BALLOT))
+    def ballot(htmls: pa.Array) -> pa.Array:
+        return pa.array([_ballot(html.as_py() or "") for html in htmls], _BALLOT)
+
+    marks = F.inline_outer(ballot(F.col("html").cast("string")))
+    tally = materialize(
+        pages.select(host_of(F.col("url")).alias("host"), marks)
+        .where(F.col("host") != "")
+        .groupBy("host", "path_id")
+        .agg(
+            F.min("path").alias("path"),
+            F.count_distinct("text").alias("votes"),
+            (F.count_distinct("text") / F.count("*")).alias("support"),
+        )
+        .where(F.col("votes") > 0)
+    )
+    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    order = F.struct(-F.col("support"), -F.col("votes"), "path", "path_id")
+    ranked = F.sort_array(F.collect_list(order))
     return (
-        spread_join(votes, turnout, ["host"])
+        spread_join(tally.where(F.col("support") >= min_support), turnout, ["host"])
         .where(F.col("votes") >= F.greatest(F.lit(min_votes), F.col("turnout") * min_share))
         .groupBy("host")
-        .agg(ranked["path"].alias("paths"))
+        .agg(ranked["path"].alias("paths"), ranked["path_id"].alias("path_ids"))
     )
 
 
@@ -64,11 +84,19 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     winners = materialize(consensus_paths(pages) if paths is None else paths)
     host = host_of(F.col("url")).alias("host")
     hosted = pages.drop("text").select(F.struct("*").alias("page"), host)
-    text = main_text(F.col("page.html").cast("string"), "paths")
+    text = main_text(F.col("page.html").cast("string"), "path_ids")
     return lookup_join(hosted, winners, ["host"], "left").select("page.*", text.alias("text"))
 
 
-def _main_text(html: str, paths: list[str]) -> str:
+def _ballot(html: str) -> list[tuple]:
+    page = Page(html)
+    if not (best := page.best_container()):
+        return []
+    vote = (best.path_id, best.path, xxh3_64_intdigest(best.text().encode()) >> 1)
+    return [vote, *((path_id, None, None) for path_id in page.path_ids() - {best.path_id})]
+
+
+def _main_text(html: str, path_ids: list[int]) -> str:
     page = Page(html)
-    container = next(filter(None, map(page.container_at, paths)), None) or page.best_container()
+    container = next(filter(None, map(page.container_at, path_ids)), None) or page.best_container()
     return container.text() if container else ""

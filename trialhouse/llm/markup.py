@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from operator import attrgetter
+
+from xxhash import xxh3_64_intdigest
 
 # Comments, elements whose content is never page text, tags, and declarations. Each may be cut off
 # by the end of the page, so no pattern fails after a long scan.
@@ -16,7 +19,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}|>")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -46,7 +49,8 @@ _FURNITURE_WORDS = set(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Classes that begin so describe a page's state or topic, not the element's purpose.
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -54,6 +58,7 @@ _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 _DECAY = 0.35
 # A container or list of several links is a menu if they make up more than this part of its text.
 _MENU_LINK_SHARE = 0.7
+_score = attrgetter("score")
 
 
 class Element:
@@ -76,6 +81,10 @@ class Element:
             self._mark_furniture(0.1)
         if attributes:
             self._read_attributes(attributes)
+        # A hash of the path, which unlike the path itself costs the same at any depth.
+        self.path_id = parent.path_id if parent else 0
+        if self.step:
+            self.path_id = xxh3_64_intdigest(self.step.encode(), self.path_id) >> 1
 
     @property
     def score(self) -> float:
@@ -114,46 +123,45 @@ class Element:
         self.classes = values.get("class", "")
         names = f"{self.classes} {values.get('id', '')} {values.get('role', '')}".split()
         names = [name for name in names if not name.startswith(_MODIFIERS)]
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-        if self.article:
-            words.discard("header")
         if self.step and names:
             self.step += "." + _SERIAL_NUMBER.sub("", names[0].lower())
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             self._mark_furniture(0.0)
-        elif words & _FURNITURE_WORDS:
-            self._mark_furniture(0.0 if words & {"comment", "comments"} else 0.1)
-        elif words & _CONTENT_WORDS:
-            self.weight *= 1.5
+        # The first name that says anything decides.
+        for name in names:
+            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            if self.article or words & _ARTICLE_WORDS:
+                words.discard("header")
+            if words & _FURNITURE_WORDS:
+                self._mark_furniture(0.0 if words & {"comment", "comments"} else 0.1)
+                break
+            if words & _CONTENT_WORDS:
+                self.weight *= 1.5
+                break
 
 
 class Page:
     """Parses any string, however broken its markup, in time proportional to its length."""
 
     def __init__(self, html: str):
-        self._elements = _parse(html)
-        for element in reversed(self._elements[1:]):
+        root, *others = _parse(html)
+        for element in reversed(others):
             _add_to_parent(element)
+        self._containers = [root, *(element for element in others if element.tag in _CONTAINERS)]
+
+    def path_ids(self) -> set[int]:
+        """The paths of all its containers."""
+        return {container.path_id for container in self._containers}
 
     def best_container(self) -> Element | None:
         """The container that this page alone suggests as its article, if it has any prose."""
-        root, *others = self._elements
-        containers = [root, *(element for element in others if element.tag in _CONTAINERS)]
-        best = max(containers, key=lambda element: element.score)
+        best = max(self._containers, key=_score)
         return _widen(best) if best.score > 0 else None
 
-    def container_at(self, path: str) -> Element | None:
+    def container_at(self, path_id: int) -> Element | None:
         """The best of the containers with this path, if there is one."""
-        root, *others = self._elements
-        steps = path.split(">") if path else []
-        depth_of, found = {root: 0}, [] if steps else [root]
-        for element in others:
-            depth = depth_of.get(element.parent, len(steps))
-            if depth < len(steps) and element.step in ("", steps[depth]):
-                depth_of[element] = depth + bool(element.step)
-                if depth_of[element] == len(steps):
-                    found.append(element)
-        return max(found, key=lambda element: element.score, default=None)
+        found = (container for container in self._containers if container.path_id == path_id)
+        return max(found, key=_score, default=None)
 
 
 def _parse(html: str) -> list[Element]:
