@@ -36,13 +36,13 @@ def test_the_rules_give_exact_spans(spark):
     long = " ".join(prose(0, 40_000))
     cases = [
         *((text, []) for text in ODD_TEXTS[:-1]),
-        ('😀 {"API_Key" : \'abc123\'}', [("assign", 4, 22)]),
+        ('😀 {"API_Key" : \'abc123\'}', [("assign", 16, 22)]),
         ("password=short, paſſword=abcdefgh, token\t= abcdefgh", []),
         ("token=token: abcdefgh", []),
         (f"AKIA{'Z' * 15} xAKIA{'Z' * 16}z", [("access", 21, 41)]),
         (f"{'f' * 23} {'F' * 30} g{'0' * 24}", [("hex", 56, 80)]),
-        (f"secret={'ab12' * 8}", [("assign", 0, 39), ("hex", 7, 39)]),
-        *[(f"{long} passwd:qwerty", [("assign", len(long) + 1, len(long) + 14)])] * 2,
+        (f"secret={'ab12' * 8}", [("assign", 7, 39), ("hex", 7, 39)]),
+        *[(f"{long} passwd:qwerty", [("assign", len(long) + 8, len(long) + 14)])] * 2,
     ]
     docs = documents(spark, [(None, text) for text, _ in cases], "secrets", "kind", "value")
     without_formats = learn_formats(docs, frame(spark, [], "kind string, value string"))
@@ -75,7 +75,7 @@ def test_labelled_formats_are_told_apart_and_redacted(spark):
     redacted = redact_secrets(find_secrets(documents(spark, rows), model))
     assert sorted(tuples(redacted, "doc_id", "text", "secrets.format")) == [
         (1, "é [REDACTED] and [REDACTED]!", ["demo", "pin"]),
-        (2, '[REDACTED]" stays', [None, None]),
+        (2, 'token = "[REDACTED]" stays', [None, None]),
         (3, "nothing here", []),
         (4, None, []),
     ]

@@ -112,7 +112,7 @@ def test_each_stage_acts_on_its_own_cases_only(spark, small, tmp_path):
         assert docs.dtypes == original.dtypes
         assert {doc_id for (doc_id,) in tuples(docs, "doc_id")} == expected
 
-    texts[60] = texts[60].replace("password: letmein99", "[REDACTED]")
+    texts[60] = texts[60].replace("letmein99", "[REDACTED]")
     kept = [(n, texts[n], len(texts[n]), *["extra"] * len(clashing)) for n in expected]
     assert_same_rows(tuples(docs, "doc_id", "text", "n_chars", *clashing), kept)
     assert {row.doc_id for row in pack(spark, docs, str(tmp_path)).collect()} == expected

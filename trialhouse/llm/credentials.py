@@ -133,8 +133,8 @@ def find_secrets(docs: DataFrame, model: CredentialModel, min_log_odds: float =
     """Add the ``secrets`` in each ``text``; a null or empty one has none.
 
     Each has a ``kind``, a ``start`` and exclusive ``end`` in code points, and the ``format`` that
-    fits best with its ``log_odds``, or nulls. A rule's matches are leftmost and do not overlap each
-    other; an assignment's span includes its name. They are always reported. A token that none of
+    fits best with its ``log_odds``, or nulls. A rule's matches are leftmost, do not overlap each
+    other and are always reported; an assignment's span is that of its value. A token that none of
     them covers is added, as kind ``INFERRED``, from ``min_log_odds`` bits. Secrets are ordered by
     start, and then by kind as in ``RULES``.
     """
@@ -215,7 +215,7 @@ def _scan(texts: pa.Array, model: CredentialModel, min_log_odds: float) -> list[
         for row, match in _matches(texts, rule):
             fitting, log_odds = model.best_format(_value(match))
             if kind != INFERRED or log_odds is not None and log_odds >= min_log_odds:
-                found[row].append((kind, *match.span(), fitting, log_odds))
+                found[row].append((kind, *match.span(match.lastindex), fitting, log_odds))
     return [list(_without_covered(secrets)) for secrets in found]
 
 
