@@ -79,16 +79,14 @@ class Warehouse(Tables):
         return self.exists(STAGING, table)
 
     def modeled(self, table: str) -> DataFrame:
-        streamed = self.streamed_records(table)
-        if not streamed.next_step():
+        if table not in MODELS or not (streamed := self.streamed_records(table)).next_step():
             return self.read(MODELED, table)
         if not self.exists(MODELED, table):
             return streamed.read()
         return with_new_records(self.read(MODELED, table), streamed.read())
 
     def curated(self, table: str, *columns: str) -> DataFrame:
-        streamed = self.streamed_survivors(table)
-        if not streamed.next_step():
+        if table not in MODELS or not (streamed := self.streamed_survivors(table)).next_step():
             rows = self.read(CURATED, table)
         elif not self.exists(CURATED, table):
             rows = streamed.read()
