@@ -26,6 +26,7 @@ from trialhouse.llm.frames import lookup_join, materialize_and_free, shared_keys
 from trialhouse.llm.shingle_sets import least_overlap, ordered_sets, text_digest
 from trialhouse.operators.components import connected_components
 from trialhouse.operators.joins import spread_join
+from trialhouse.operators.stacking import union_all
 from trialhouse.sources.scratch import materialize, release
 
 # Each set adds this to the shingles that it brings, which bounds the sets in a tile as well.
@@ -54,21 +55,23 @@ def near_duplicate_classes(
     """
     similarity = _as_fraction(threshold)
     members, sets = _members_and_sets(docs, width, similarity)
-    visits = _visits(sets, slice_load)
+    unsliced = _visits(sets)
+    visits = _with_slice_count(unsliced, "slices", slice_load)
 
     def connect(tiles: DataFrame) -> DataFrame:
         return materialize(_in_tiles(tiles, lambda tile: _connect(tile, similarity), _ROOTS))
 
     slices = F.when(F.col("is_hub"), _every("slices")).otherwise(F.array(_one_of("slices")))
     sliced = _with_shingles(visits, sets).withColumn("slice", F.explode(slices))
-    roots = connect(sliced.withColumn("guest_slice", F.lit(0)))
-    strays = roots.where("stray").select("place", "id")
+    roots = [connect(sliced.withColumn("guest_slice", F.lit(0)))]
+    strays = roots[0].where("stray").select("place", "id")
     if not strays.isEmpty():
         guests = spread_join(visits, strays, ["place", "id"], "left_semi")
-        roots = roots.union(connect(_against_every_slice(guests, visits, sets, slice_load)))
+        roots.append(connect(_against_every_slice(guests, visits, sets, slice_load)))
 
-    links = roots.select(F.col("id").alias("src"), F.col("root").alias("dst"))
+    links = union_all(roots).select(F.col("id").alias("src"), F.col("root").alias("dst"))
     components = connected_components(links).select(F.col("node").alias("id"), "component")
+    release(unsliced, *roots)
     classes = sets.where(F.col("size") > 0).select("digest", "id", "size")
     classes = spread_join(classes, components, ["id"], "left")
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "id", "doc_id"))
@@ -108,7 +111,7 @@ def similar_pairs(
     """
     similarity = _as_fraction(threshold)
     _, sets = _members_and_sets(docs, width, similarity)
-    visits = _visits(sets, slice_load)
+    visits = _with_slice_count(_visits(sets), "slices", slice_load)
 
     def list_links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
@@ -143,8 +146,13 @@ def _members_and_sets(
     return members.drop("bytes"), ordered_sets(texts, total_bytes, width, threshold)
 
 
-def _visits(sets: DataFrame, slice_load: int) -> DataFrame:
-    """Store which sets go to each ``place``, and into how many ``slices`` it is cut."""
+def _visits(sets: DataFrame) -> DataFrame:
+    """Store which sets go to each ``place``.
+
+    Every prefix shingle has one place, to which all its holders go; that alone makes the join
+    exact. A group's home is the best hub among its shingles, and a shingle's place is the best home
+    among its holders, so the shingles of one family agree.
+    """
     sets = sets.where((F.col("commonness") > 0) & F.isnotnull("id")).withColumns(
         {
             "group": F.xxhash64("size", "prefix"),
@@ -175,7 +183,7 @@ def _visits(sets: DataFrame, slice_load: int) -> DataFrame:
         )
     )
     release(groups, postings)
-    return _with_slice_count(expanded, "slices", slice_load)
+    return expanded
 
 
 def _with_slice_count(visits: DataFrame, name: str, slice_load: int) -> DataFrame:
