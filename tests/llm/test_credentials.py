@@ -72,7 +72,7 @@ def test_labelled_formats_are_told_apart_and_redacted(spark):
     ]
     ordinary = documents(spark, [(0, " ".join(prose(0, 5_000)))])
     model = learn_formats(ordinary, credentials, max_examples=150)
-    redacted = redact_secrets(find_secrets(documents(spark, rows), model))
+    redacted = redact_secrets(documents(spark, rows), model)
     assert sorted(tuples(redacted, "doc_id", "text", "secrets.format")) == [
         (1, "é [REDACTED] and [REDACTED]!", ["demo", "pin"]),
         (2, 'token = "[REDACTED]" stays', [None, None]),

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trialhouse.llm.arrays import from_binary
+from trialhouse.llm.arrays import from_binary, to_struct
 from trialhouse.llm.automata import Automaton
+from trialhouse.llm.frames import with_fields
 from trialhouse.llm.words import chunks_of
 
 
@@ -147,25 +148,37 @@ def find_secrets(docs: DataFrame, model: CredentialModel, min_log_odds: float =
     return docs.withColumn("secrets", scan.asNondeterministic()(F.col("text").cast("string")))
 
 
-def redact_secrets(found: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace the ``secrets`` in each ``text``. Overlapping ones share one placeholder."""
-
-    def redacted(text: str | None, secrets: list[dict]) -> str | None:
-        if text is None:
-            return None
-        parts, done = [], 0
-        for secret in secrets:
-            if secret["start"] >= done:
-                parts += [text[done : secret["start"]], placeholder]
-            done = max(done, secret["end"])
-        return "".join([*parts, text[done:]])
+def redact_secrets(
+    docs: DataFrame,
+    model: CredentialModel,
+    min_log_odds: float = 20.0,
+    placeholder: str = "[REDACTED]",
+) -> DataFrame:
+    """Add the ``secrets`` as ``find_secrets`` does, and replace them in each ``text``.
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        return pa.array(map(redacted, texts.to_pylist(), secrets.to_pylist()), pa.string())
+    Overlapping ones share one placeholder. Their positions refer to the text as it was.
+    """
 
-    only_if_found = F.when(F.size("secrets") > 0, F.col("text"))
-    return found.withColumn("text", F.coalesce(redact(only_if_found, "secrets"), "text"))
+    @F.arrow_udf(from_arrow_type(pa.struct({"secrets": _SECRETS, "text": pa.string()})))
+    def redact(texts: pa.Array) -> pa.Array:
+        found = _scan(texts, model, min_log_odds)
+        changed = [
+            _redacted(text.as_py(), secrets, placeholder) if secrets else None
+            for text, secrets in zip(texts, found)
+        ]
+        text = pc.coalesce(pa.array(changed, texts.type), texts)
+        return to_struct(secrets=pa.array(found, _SECRETS), text=text)
+
+    return with_fields(docs, redact.asNondeterministic()(F.col("text").cast("string")))
+
+
+def _redacted(text: str, secrets: list[tuple], placeholder: str) -> str:
+    parts, done = [], 0
+    for _, start, end, *_ in secrets:
+        if start >= done:
+            parts += [text[done:start], placeholder]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -143,10 +143,11 @@ def fuse_evidence(
 
     evidence = evidence.withColumn("prior", F.array_repeat(F.lit(1 / len(names)), len(names)))
     for level in ("corpus", *_LEVELS):
-        counted = F.zip_with(_others(level), "prior", lambda n, above: n + smoothing * above)
+        others = F.coalesce(_others(level), F.array_repeat(F.lit(0.0), len(names)))
+        counted = F.zip_with(others, "prior", lambda n, above: n + smoothing * above)
         if level == "corpus":
             counted = _times(counted, _suffix_odds(names))
-        evidence = _with_shares(evidence, "prior", F.coalesce(counted, "prior"))
+        evidence = _with_shares(evidence, "prior", counted)
     joint = _times(_times(F.col("likelihoods"), F.col("prior")), _declared_odds(names, smoothing))
     evidence = _with_shares(evidence, "posterior", joint)
 
