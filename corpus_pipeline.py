@@ -8,7 +8,7 @@ empty table. A stage's result is stored before the next begins, so a failure cos
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialhouse.llm.credentials import find_secrets, learn_formats, redact_secrets
+from trialhouse.llm.credentials import learn_formats, redact_secrets
 from trialhouse.llm.decontamination import find_contamination
 from trialhouse.llm.jaccard import drop_near_duplicates
 from trialhouse.llm.language import fuse_evidence, train_language_model, weigh_texts
@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder and correct ``n_chars``. Other rows do not change."""
-    redacted = redact_secrets(find_secrets(_wrapped(docs), learn_formats(docs)))
+    redacted = redact_secrets(_wrapped(docs), learn_formats(docs))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
     return redacted.select(document.alias("document")).select("document.*")
