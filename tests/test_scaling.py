@@ -111,7 +111,7 @@ def test_criteria_are_blanked_before_genders_are_shuffled(spark, small, name):
 
 def test_duplicate_records_of_all_tables_are_counted_by_digest_in_one_shuffle(spark, small):
     plan = plan_of(REPORTS["audit_duplicate_records"](spark, small))
-    assert plan.count("Exchange") == 2 and "sha2(cast(eligibility_criteria" in plan
+    assert plan.count("Exchange") == 2 and re.search(r"sha2\(.*eligibility_criteria", plan)
 
 
 def test_previews_fetch_only_their_own_studies(spark, small):

@@ -25,8 +25,8 @@ from trialhouse.schema import (
 )
 from trialhouse.sources.tables import Source, Tables, open_tables
 
-# The length of a SHA-256 digest in hexadecimal. No shorter value can be mistaken for one.
-_DIGEST_LENGTH = 64
+# Half of a SHA-256 digest is ample to tell the records of one study apart.
+_DIGEST_BYTES = 16
 
 
 def rows_per_key(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -279,12 +279,14 @@ def _count_copies(registry: Tables, table: str) -> DataFrame:
 
 
 def _copies_per_record(registry: Tables, tables: Iterable[str]) -> DataFrame:
-    """Count all tables' records in one shuffle, with digests in place of long values."""
+    """Count all tables' records in one shuffle, with a digest in place of their values."""
 
     def records(table: str) -> DataFrame:
         values = (f"string({name})" for name in MODELS[table].record_key if name != STUDY_KEY)
-        short = (f"if(octet_length({v}) < {_DIGEST_LENGTH}, {v}, sha2({v}, 256))" for v in values)
-        return registry.modeled(table).selectExpr(STUDY_KEY, f"array({', '.join(short)}) AS record")
+        # With its length in front, no value can be mistaken for a null or for part of the next.
+        framed = ", ".join(f"coalesce(octet_length({v}) || ':' || {v}, '-')" for v in values)
+        digest = f"substring(unhex(sha2(concat({framed}), 256)), 1, {_DIGEST_BYTES}) AS record"
+        return registry.modeled(table).selectExpr(STUDY_KEY, digest)
 
     stacked = stack({table: records(table) for table in tables})
     return stacked.groupBy("table_name", STUDY_KEY, "record").agg(F.count("*").alias("copies"))

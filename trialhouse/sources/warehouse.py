@@ -46,7 +46,7 @@ class Warehouse(Tables):
 
     The files decide what exists: a table that the session's catalog does not know yet is attached
     when it is first read, so no metastore is required. ``modeled`` and ``curated`` also show the
-    rows that streams have added; SQL sees those once they are stored by a curation.
+    rows that streams have added; ``read`` and SQL show only what was stored.
 
     Args:
         spark: The session.
