@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -109,17 +109,16 @@ def learn_formats(
         docs: The corpus, with a ``text``.
         credentials: Labelled examples, as ``kind`` and ``value``; by default ``rule_matches``.
             Nulls and repeats are ignored. Without any, only the fixed rules find secrets.
-        max_examples: The examples of each kind that are used, chosen by their hashes.
+        max_examples: The examples of each kind that are used, at most, chosen by their hashes.
         max_kinds: More kinds are refused. With the above, this bounds what is collected.
     """
     credentials = rule_matches(docs) if credentials is None else credentials
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    # Each of a kind's slots keeps one value, so no task has to see all credentials of a kind.
     sample = (
         credentials.select(F.col("kind").cast("string"), "value")
         .where(F.isnotnull("kind") & F.length("value").between(1, _MAX_EXAMPLE_LENGTH))
-        .distinct()
-        .withColumn("draw", draw)
-        .where(F.col("draw") <= max_examples)
+        .groupBy("kind", F.pmod(F.hash("value"), F.lit(max_examples)))
+        .agg(F.min_by("value", F.xxhash64("value")).alias("value"))
         .groupBy("kind")
         .agg(F.collect_list("value"))
         .orderBy("kind")
