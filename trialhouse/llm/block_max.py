@@ -23,7 +23,7 @@ class BlockMaxIndex:
     """Sparse vectors with positive weights. Bounds are tightest if similar ones are adjacent."""
 
     def __init__(
-        self, terms: np.ndarray, weights: np.ndarray, counts: np.ndarray, block_size: int = 128
+        self, terms: np.ndarray, weights: np.ndarray, counts: np.ndarray, block_size: int = 512
     ):
         """Index flat lists: ``counts`` says how many of the terms and weights each vector has."""
         self._block_size, self._block_count = block_size, -(-len(counts) // block_size)

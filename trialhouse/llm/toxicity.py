@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from trialhouse.llm.arrays import offsets_of, owners_of, whole
 from trialhouse.llm.block_max import BlockMaxIndex
-from trialhouse.llm.frames import with_fields
+from trialhouse.llm.frames import task_count, with_fields
 from trialhouse.llm.markers import count_markers, select_markers, without_near_copies
 from trialhouse.operators.joins import spread_join
 from trialhouse.sources.scratch import materialize, release
@@ -51,15 +51,20 @@ class _Voters:
         self._slope, self._intercept = _fit_calibration(*trials.T)
 
     def judge(self, terms: pa.Array, counts: pa.Array) -> Iterator[tuple]:
+        """The verdict on each text. Most have the same few markers, or none, and share a search."""
+        verdicts: dict[bytes, tuple] = {b"": (self._unmarked_score, [], [])}
         for own_terms, weights in _each(*self._unit_vectors(terms, counts)):
-            if not len(own_terms):
-                yield self._unmarked_score, [], []
-                continue
-            voters, cosines = self._index.nearest(own_terms, weights, self._neighbours)
-            toxic, total = self._toxic[voters], self._total[voters]
-            score = _sigmoid(self._slope * self._vote(cosines, toxic, total) + self._intercept)
-            evidence = zip(self._ids[voters].tolist(), cosines.tolist(), (toxic / total).tolist())
-            yield score, [self._markers[term] for term in own_terms], list(evidence)
+            vector = own_terms.tobytes() + weights.tobytes()
+            if vector not in verdicts:
+                verdicts[vector] = self._verdict(own_terms, weights)
+            yield verdicts[vector]
+
+    def _verdict(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
+        voters, cosines = self._index.nearest(terms, weights, self._neighbours)
+        toxic, total = self._toxic[voters], self._total[voters]
+        score = _sigmoid(self._slope * self._vote(cosines, toxic, total) + self._intercept)
+        evidence = zip(self._ids[voters].tolist(), cosines.tolist(), (toxic / total).tolist())
+        return score, [self._markers[term] for term in terms], list(evidence)
 
     def _unit_vectors(self, terms: pa.Array, counts: pa.Array) -> tuple[np.ndarray, ...]:
         sizes, terms = np.diff(terms.offsets), terms.flatten().to_numpy()
@@ -130,7 +135,9 @@ def score_toxicity(
     def judge(terms: pa.Array, counts: pa.Array) -> pa.Array:
         return pa.array(voters.judge(terms, counts), _VERDICT)
 
-    return with_fields(counted, judge("terms", "counts")).drop("terms", "counts")
+    # The counts are few bytes but much work, which Spark would otherwise give to a few tasks.
+    spread = counted.repartition(task_count(counted))
+    return with_fields(spread, judge("terms", "counts")).drop("terms", "counts")
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
