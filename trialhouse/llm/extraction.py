@@ -45,11 +45,13 @@ def consensus_paths(
     tally = materialize(
         pages.select(host_of(F.col("url")).alias("host"), marks)
         .where(F.col("host") != "")
+        .groupBy("host", "path_id", "path", "text")
+        .agg(F.count("*").alias("pages"))
         .groupBy("host", "path_id")
         .agg(
             F.min("path").alias("path"),
-            F.count_distinct("text").alias("votes"),
-            (F.count_distinct("text") / F.count("*")).alias("support"),
+            F.count("text").alias("votes"),
+            (F.count("text") / F.sum("pages")).alias("support"),
         )
         .where(F.col("votes") > 0)
     )
