@@ -52,7 +52,8 @@ def number_slots(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``slot``, which counts the rows of each ``shard`` from 0 in the order of their keys.
 
     Null keys come first, and rows with equal keys take consecutive slots. A shard is numbered by
-    many tasks: each counts its own range, and adds the sizes of the ranges before it.
+    many tasks: each counts its own range, and adds the sizes of the ranges before it. Finding the
+    ranges reads the rows once more, so store them first if they are costly to compute.
     """
     ranged = materialize(
         rows.select("shard", F.col(key).alias("key"), F.struct(rows.drop("slot")["*"]).alias("row"))
