@@ -65,6 +65,16 @@ def test_without_markers_every_text_gets_the_base_rate(spark, labels, score):
     assert [row.score for row in scored.collect()] == pytest.approx([score] * 2)
 
 
+def test_a_full_index_takes_fewer_examples_and_still_scores_every_text(spark):
+    texts = [insulting(n) if n % 4 == 0 else " ".join(prose(n, 40)) for n in range(400)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(400)], LABELS)
+    scored = score_toxicity(documents(spark, enumerate(texts)), labels, max_postings=60).collect()
+
+    voters = {neighbour.doc_id for row in scored for neighbour in row.neighbours}
+    assert 0 < sum(len(set(texts[n].split()) & set(INSULTS)) for n in voters) <= 60
+    assert {row.doc_id: row.score >= 0.5 for row in scored} == {n: n % 4 == 0 for n in range(400)}
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, large):
     scored = document_toxicity(spark, large).join(read_table(spark, large, "labels"), "doc_id")
     rows = tuples(scored.where("held_out"), "toxic", "predicted", "score")

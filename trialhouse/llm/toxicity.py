@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,8 +26,6 @@ from trialhouse.sources.scratch import materialize, release
 _ASSUMED_SHARE = 0.1
 # Added to a neighbour's cosine distance, so that an identical one does not silence all others.
 _MIN_DISTANCE = 0.1
-# The index holds at most this many weights, which bounds what is collected and sent to each task.
-_MAX_POSTINGS = 4_000_000
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()})
 _VERDICT = pa.struct(
     {"score": pa.float64(), "markers": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)}
@@ -96,6 +94,7 @@ def score_toxicity(
     max_examples: int = 50_000,
     max_terms: int = 2_000,
     false_discoveries: float = 0.05,
+    max_postings: int = 4_000_000,
 ) -> DataFrame:
     """Score every ``text`` from the labels of some. Nothing but its text affects a row's score.
 
@@ -111,6 +110,8 @@ def score_toxicity(
         max_examples: The labelled documents that are learnt from, at most, chosen by their hashes.
         max_terms: The dimensions of the vector space, at most.
         false_discoveries: The part of those that may be expected to stand out by chance.
+        max_postings: The weights in the index, at most, which bounds what is sent to each task.
+            Examples become voters in the order of their hashes, for as long as they fit.
 
     Returns:
         Per row: ``doc_id``; the ``score``, a probability; the ``markers`` in its text; and its
@@ -127,7 +128,7 @@ def score_toxicity(
         return with_fields(rows, count_markers(F.col("text"), markers)).drop("text")
 
     counted = materialize(with_markers(docs))
-    distinct = _distinct_examples(with_markers(examples))
+    distinct = _distinct_examples(with_markers(examples), max_postings)
     release(sample)
     voters = _Voters(distinct, markers, _inverse_frequencies(counted, len(markers)), neighbours)
 
@@ -150,18 +151,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def _distinct_examples(examples: DataFrame) -> pa.Table:
-    distinct = materialize(
-        examples.groupBy("terms", "counts").agg(
+def _distinct_examples(examples: DataFrame, max_postings: int) -> pa.Table:
+    examples = materialize(examples)
+    # The window and the broadcast hold one short row for each example of the bounded sample.
+    postings = F.sum(F.size("terms")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = examples.select("doc_id", (postings <= max_postings).alias("fits")).where("fits")
+    table = (
+        examples.join(F.broadcast(fitting), "doc_id", "left_semi")
+        .groupBy("terms", "counts")
+        .agg(
             F.min("doc_id").alias("doc_id"),
             F.sum("toxic").alias("toxic"),
             F.count("*").alias("total"),
         )
+        .orderBy("terms", "counts")
+        .toArrow()
     )
-    if (distinct.select(F.sum(F.size("terms"))).first()[0] or 0) > _MAX_POSTINGS:
-        raise ValueError("the index would be too large: lower max_examples or max_terms")
-    table = distinct.orderBy("terms", "counts").toArrow()
-    release(distinct)
+    release(examples)
     return table
 
 
