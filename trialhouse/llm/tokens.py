@@ -72,6 +72,8 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Most words are a stem of letters and then marks; the stem goes straight to the model."""
+        # Arrow keeps what it has freed, although NumPy and the tokenizer cannot reuse that.
+        pa.default_memory_pool().release_unused()
         vocabulary, word_ids, word_counts = split_words(texts)
         stems = pc.ascii_rtrim(vocabulary, string.punctuation)
         marks = pc.utf8_ltrim(vocabulary, _LETTERS)
@@ -101,23 +103,32 @@ class Encoder:
         return np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
 
-class _Memo(dict):
-    """The packed ids of the words seen lately."""
+class _Memo:
+    """The packed ids of the words seen lately, as Arrow arrays: far smaller than Python objects."""
 
     def __init__(self, ids_of: Callable[[str], Sequence[int]]):
-        super().__init__()
         self._ids_of = ids_of
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = packed = _packed(self._ids_of(word)) if word else b""
-        return packed
+        self._forget()
 
     def encode(self, words: pa.Array) -> pa.Array:
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array([self[word] for word in distinct], pa.binary()).take(coded.indices)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        coded = words.cast(pa.string()).dictionary_encode()
+        sought = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1, np.int32)
+        entries[sought[sought >= 0]] = np.flatnonzero(sought >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._remember(coded.dictionary.take(new))
+        return self._ids.take(entries[coded.indices.to_numpy()])
+
+    def _remember(self, words: pa.Array) -> None:
+        ids = (_packed(self._ids_of(word)) for word in words.to_numpy(zero_copy_only=False))
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        self._words = pa.concat_arrays([self._words, words])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
 
 
 def _packed(ids: Sequence[int]) -> bytes:
