@@ -53,6 +53,54 @@ def test_a_page_alone(html, text):
     assert own_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<ol class=commentlist><li>reader</ol>",
+        "<div class=discussion><p>reader</div>",
+        "<section class=responses><h2>One response</h2><article><p>reader</article></section>",
+        "<div class='post comment'>reader</div>",
+        "<div class=content id=comments>reader</div>",
+        "<div class=content role=complementary>side</div>",
+        "<div class=side-bar>side</div>",
+        "<div class=mainmenu>home</div>",
+        "<div role=search>find</div>",
+        "<div class=adbox>buy</div>",
+        "<b><div class=ad>buy</b> now</div>",
+        "<span class=ad><p>buy</span>",
+        "<button><div>press</button>",
+    ],
+)
+def test_furniture_inside_an_article_is_left_out(furniture):
+    assert own_text(f"<article><h1>Title</h1>{furniture}<p>{FILLER}</article>") == f"Title {FILLER}"
+
+
+@pytest.mark.parametrize(
+    ("content", "text"),
+    [
+        ("<h2 id=social-life>Social life</h2>", "Social life"),
+        ("<section id=discussion><p>We found</section>", "We found"),
+        ("<pre><code>x = 1 <span class=code-comment># why</span></code></pre>", "x = 1 # why"),
+        ("<p class=download>a thread ahead", "a thread ahead"),
+    ],
+)
+def test_content_whose_name_resembles_furniture_stays(content, text):
+    assert own_text(f"<article><p>{FILLER}</p>{content}</article>") == f"{FILLER} {text}"
+
+
+@pytest.mark.parametrize(
+    ("header", "text"),
+    [
+        ("<header><h1>Title</h1></header>", f"Title {FILLER}"),
+        ("<header>You are here</header>", FILLER),
+        ("<header class=site-header><h1>Site</h1></header>", FILLER),
+    ],
+    ids=["title", "no title", "site name"],
+)
+def test_a_header_in_main_stays_only_for_the_title(header, text):
+    assert own_text(f"<main>{header}<p>{FILLER}</main>") == text
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_read_and_its_best_path_leads_back(fragments):

@@ -1,8 +1,9 @@
 """One web page as a tree of elements, with a score and a generalised path for each container."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from operator import attrgetter
 
@@ -19,6 +20,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Words for a place or shape, which names run together with their purpose: mainmenu, commentlist.
+_AFFIXES = re.compile(
+    r"^(?:bottom|left|main|page|right|site|sub|top)"
+    r"|(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)$"
+)
 _SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -26,11 +32,12 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _IMPLIED = {"html", "head", "body"}
 _CONTAINERS = {"article", "center", "div", "main", "section", "td"}
 _LISTS = {"dl", "ol", "table", "ul"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _FURNITURE_TAGS = set("aside dialog footer header menu nav".split())
 _CONTROLS = set("audio button canvas object select svg template video".split())
-_BLOCKS = (_CONTAINERS | _LISTS | _FURNITURE_TAGS) | set(
-    "address blockquote caption dd details dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
-    "hgroup hr li p pre summary tbody tfoot th thead tr".split()
+_BLOCKS = (_CONTAINERS | _LISTS | _HEADINGS | _FURNITURE_TAGS) | set(
+    "address blockquote caption dd details dt fieldset figcaption figure form hgroup hr li p pre "
+    "summary tbody tfoot th thead tr".split()
 )
 # The open blocks that a start tag ends, where their end tags may be left out.
 _ENDS = {
@@ -49,8 +56,12 @@ _FURNITURE_WORDS = set(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+_COMMENT_WORDS = {"comment", "comments"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+# These mean furniture only as a class or a role: the same id may lead to a part of the article.
+_FURNITURE_CLASSES = {"discussion", "responses"}
+_FURNITURE_ROLES = {"alertdialog", "form", "menubar", "search"}
 # Classes that begin so describe a page's state or topic, not the element's purpose.
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -75,7 +86,8 @@ class Element:
         self.in_link = tag == "a" or bool(parent and parent.in_link and not self.step)
         self.article = self if tag == "article" else parent and parent.article
         self.weight = (parent.weight if parent else 1.0) * (3 if tag == "article" else 1)
-        if tag in _CONTROLS or tag in _FURNITURE_TAGS and not (tag == "header" and self.article):
+        heads_content = tag == "header" and (self.article or parent.tag == "main")
+        if tag in _CONTROLS or tag in _FURNITURE_TAGS and not heads_content:
             self._mark_furniture(0.0)
         elif tag == "form":
             self._mark_furniture(0.1)
@@ -121,19 +133,26 @@ class Element:
     def _read_attributes(self, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         self.classes = values.get("class", "")
-        names = f"{self.classes} {values.get('id', '')} {values.get('role', '')}".split()
-        names = [name for name in names if not name.startswith(_MODIFIERS)]
-        if self.step and names:
+        classes, ids, roles = (_names(values.get(key, "")) for key in ("class", "id", "role"))
+        if self.step and (names := classes or ids or roles):
             self.step += "." + _SERIAL_NUMBER.sub("", names[0].lower())
         if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
             self._mark_furniture(0.0)
-        # The first name that says anything decides.
-        for name in names:
-            words = set(map(str.lower, _NAME_WORD.findall(name)))
+        # Names in source code colour its syntax, and a heading's id repeats its wording.
+        if not self.step and (self.block.tag == "pre" or self.parent.tag == "code"):
+            return
+        if _FURNITURE_CLASSES.intersection(classes) or _FURNITURE_ROLES.intersection(roles):
+            self._mark_furniture(0.1)
+        self._weigh_names(roles + classes + ([] if self.tag in _HEADINGS else ids))
+
+    def _weigh_names(self, names: list[str]) -> None:
+        """A name that says only "comment" decides, or else the first that says anything."""
+        for name in _COMMENT_WORDS.intersection(names) or names:
+            words = _words(name)
             if self.article or words & _ARTICLE_WORDS:
-                words.discard("header")
+                words -= {"header"}
             if words & _FURNITURE_WORDS:
-                self._mark_furniture(0.0 if words & {"comment", "comments"} else 0.1)
+                self._mark_furniture(0.0 if words & _COMMENT_WORDS else 0.1)
                 break
             if words & _CONTENT_WORDS:
                 self.weight *= 1.5
@@ -164,14 +183,26 @@ class Page:
         return max(found, key=_score, default=None)
 
 
+def _names(attribute: str) -> list[str]:
+    return [name for name in attribute.split() if not name.startswith(_MODIFIERS)]
+
+
+@lru_cache(maxsize=4_096)
+def _words(name: str) -> frozenset[str]:
+    """A name's words: each alone, all run together, and both without their affixes."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words.append("".join(words))
+    return frozenset([*words, *(_AFFIXES.sub("", word) for word in words)])
+
+
 def _parse(html: str) -> list[Element]:
     """The root and all elements, in the order of their start tags."""
     current = Element("", "", None)
-    elements, open_tags = [current], Counter()
+    elements, still_open = [current], defaultdict(list)
 
     def close(tag: str) -> Element:
         for element in current.lineage():
-            open_tags[element.tag] -= 1
+            still_open[element.tag].pop()
             if element.tag == tag:
                 return element.parent
 
@@ -185,8 +216,11 @@ def _parse(html: str) -> list[Element]:
             current.prose += size * (not current.in_link)
         if not tag or (tag := tag.lower()) in _IMPLIED:
             continue
-        if closing and open_tags[tag]:
-            current = close(tag)
+        if closing and still_open[tag]:
+            ended = still_open[tag][-1]
+            # Misnested formatting, as in <b><div>one</b> two</div>, does not end a block.
+            if ended.step or ended.is_furniture or ended.block is current.block:
+                current = close(tag)
         elif closing or tag in _VOID or attributes.endswith("/") and tag in _CONTROLS:
             current.children.append(" " if tag == "br" or tag in _BLOCKS else "")
         else:
@@ -195,7 +229,7 @@ def _parse(html: str) -> list[Element]:
             current = Element(tag, attributes, current)
             current.parent.children.append(current)
             elements.append(current)
-            open_tags[tag] += 1
+            still_open[tag].append(current)
     return elements
 
 
@@ -203,6 +237,8 @@ def _add_to_parent(element: Element) -> None:
     is_container = element.tag in _CONTAINERS
     if (is_container or element.tag in _LISTS) and element.links > 1:
         element.is_furniture |= element.link_characters > _MENU_LINK_SHARE * element.characters
+    if element.tag == "header" and not element.article:
+        element.is_furniture |= not element.has_title
     if not element.is_furniture:
         parent = element.parent
         parent.characters += element.characters
