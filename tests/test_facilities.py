@@ -30,6 +30,16 @@ def resolve(spark, *spellings):
     return [resolved[tuple(spelling[0][c] for c in FACILITY_COLUMNS)] for spelling in spellings]
 
 
+def match(spark, registered, submitted):
+    """What each submitted name resolves to, and whether that is new."""
+    tables = {
+        table: staging_rows(spark, "locations", [site for rows in spellings for site in rows])
+        for table, spellings in {"locations": registered, "submitted_locations": submitted}.items()
+    }
+    matches = match_submitted_sites(spark, StagingFrames(tables)).collect()
+    return {row.facility_name: (row.resolved_name, row.is_new) for row in matches}
+
+
 def test_variants_share_a_facility_under_its_most_used_name(spark):
     rows = resolve(
         spark,
@@ -104,6 +114,28 @@ def test_a_slip_of_a_slip_joins_the_name_that_was_meant(spark):
     assert {(row.facility_id, row.resolved_name) for row in rows} == {(1, "Harbour Clinic")}
 
 
+def test_a_commoner_name_at_another_postal_code_does_not_hide_the_one_meant(spark):
+    registered = [
+        sites("Harbour Clinic", studies=100),
+        sites("Barbour Clinic", zip_code="35401", studies=20),
+    ]
+    found = match(spark, registered, [sites("Varbour Clinic", zip_code="35401")])
+    assert found == {"Varbour Clinic": ("Barbour Clinic", False)}
+
+
+def test_a_commoner_slip_does_not_hide_the_registered_name(spark):
+    typed = [sites("Harbaur Clinic", studies=3), sites("Harbeur Clinic")]
+    found = match(spark, [sites("Harbour Clinic")], typed)
+    assert found == dict.fromkeys(["Harbaur Clinic", "Harbeur Clinic"], ("Harbour Clinic", False))
+
+
+def test_every_slip_in_a_crowded_bucket_meets_the_registered_name(spark):
+    names = [f"Harb{chr(0x4E00 + number)}ur Clinic" for number in range(400)]
+    typed = [sites(name, studies=2) for name in names]
+    found = match(spark, [sites("Harbour Clinic")], typed)
+    assert found == dict.fromkeys(names, ("Harbour Clinic", False))
+
+
 def test_slips_planted_in_the_sample_sites_are_traced_back(spark, medium):
     chance = random.Random(3)
     known = resolve_facilities(spark, medium).dropna(subset=["facility_id", "facility_city"])

@@ -21,7 +21,7 @@ from trialhouse.functions import place_names
 from trialhouse.functions.measures import completion_rate, status_counts
 from trialhouse.functions.text import folded
 from trialhouse.layers import to_curated
-from trialhouse.operators.joins import spread_join
+from trialhouse.operators.joins import salted_join, spread_join
 from trialhouse.operators.stacking import union_all
 from trialhouse.schema import FACILITY_COLUMNS, SERIAL, STUDIES, STUDY_KEY, SUBMITTED_SITES
 from trialhouse.sources.scratch import materialize, release
@@ -34,6 +34,8 @@ WIDESPREAD_MISSPELLING_RATIO = 200
 
 # This many would shorten any chain of corrections to one step; only a circle outlasts them.
 _MAX_HALVINGS = 64
+# The size of the slices into which a crowded bucket of similar names is cut. It changes no result.
+_NAMES_PER_SLICE = 2_000
 _FACILITY = ["name", "city", "state", "country"]
 _RESOLVED = ["resolved_name", "resolved_city", "resolved_country"]
 
@@ -227,7 +229,8 @@ def _misspellings(named: DataFrame) -> DataFrame:
     def identity(side: Column) -> Column:
         return F.struct(*[side[part].alias(part) for part in _FACILITY])
 
-    slips = _one_slip_apart(facilities)
+    buckets = materialize(_shared_buckets(facilities))
+    slips = _one_slip_apart(facilities, buckets)
     for role, sides in {"typed": ("rare", "common"), "meant": ("common", "rare")}.items():
         slips = slips.withColumn("word", word_only_in(*sides))
         slips = spread_join(slips, usage.toDF("word", role), ["word"])
@@ -246,30 +249,30 @@ def _misspellings(named: DataFrame) -> DataFrame:
         .where("in_one_state")
         .drop("in_one_state")
     )
-    release(facilities)
+    release(facilities, buckets)
     return _followed_to_the_end(corrections)
 
 
-def _one_slip_apart(facilities: DataFrame) -> DataFrame:
+def _shared_buckets(facilities: DataFrame) -> DataFrame:
+    """Each ``bucket``, a signature in an area, that several facilities share, with each ``id``."""
+    signature = F.explode(place_names.slip_signatures(F.col("name"))).alias("signature")
+    # There is a signature for every letter, so these rows carry numbers only.
+    signed = facilities.select("id", F.xxhash64("area").alias("area"), signature)
+    members = signed.select(F.xxhash64("area", "signature").alias("bucket"), "id")
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    # Spark sizes exploded rows like the rows they came from, and might broadcast them.
+    return spread_join(members.hint("merge"), shared, ["bucket"])
+
+
+def _one_slip_apart(facilities: DataFrame, buckets: DataFrame) -> DataFrame:
     """Pairs of a ``rare`` and a ``common`` facility, both ways round, whose places do not conflict.
 
-    Of the names that share a signature, each is compared only with the commonest in each state.
+    All names in a bucket are compared, since the commonest need not be the one that was meant.
     """
-    # There is a signature for every letter, so these rows carry numbers only.
-    signatures = facilities.select(
-        "id",
-        "studies",
-        F.xxhash64("state").alias("state"),
-        F.xxhash64("area").alias("area"),
-        F.explode(place_names.slip_signatures(F.col("name"))).alias("signature"),
-    )
-    commonest = signatures.groupBy("area", "signature", "state").agg(
-        F.max(F.struct("studies", "id"))["id"].alias("other_id")
-    )
-    # Spark sizes exploded rows like the rows they came from, and might broadcast them.
+    partners = buckets.withColumnRenamed("id", "other_id")
     suspects = (
-        spread_join(signatures.hint("merge"), commonest.drop("state"), ["area", "signature"])
-        .where(F.col("id") != F.col("other_id"))
+        salted_join(buckets, partners, "bucket", rows_per_slice=_NAMES_PER_SLICE)
+        .where(F.col("id") < F.col("other_id"))
         .select("id", "other_id")
         .distinct()
     )
