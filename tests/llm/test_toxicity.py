@@ -75,6 +75,19 @@ def test_a_full_index_takes_fewer_examples_and_still_scores_every_text(spark):
     assert {row.doc_id: row.score >= 0.5 for row in scored} == {n: n % 4 == 0 for n in range(400)}
 
 
+def test_a_rare_insult_counts_beside_thousands_of_commoner_ones(spark):
+    # Made-up insults: 2,500 that are in twenty toxic texts each, and one that is in eight.
+    common = [f"{number:04}" for number in range(2_500)]
+    toxic = [random.Random(n).sample(common[n % 5 :: 5], 500) for n in range(100)]
+    toxic += [["zuff", f"x{n}"] for n in range(8)]
+    texts = [" ".join(words) for words in [*toxic, *(prose(n, 500) for n in range(300))]]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    docs = documents(spark, [*enumerate(texts), (-1, "you zuff"), (-2, " ".join(common))])
+    scored = {row.doc_id: row for row in score_toxicity(docs, labels).collect()}
+    assert scored[-1].markers == ["zuff"] and scored[-1].score > 0.5
+    assert scored[-2].markers == common
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, large):
     scored = document_toxicity(spark, large).join(read_table(spark, large, "labels"), "doc_id")
     rows = tuples(scored.where("held_out"), "toxic", "predicted", "score")

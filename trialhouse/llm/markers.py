@@ -45,8 +45,8 @@ def without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(copies.select("doc_id")), "doc_id", "left_anti")
 
 
-def select_markers(examples: DataFrame, max_terms: int, false_discoveries: float) -> list[str]:
-    """The terms of ``text`` that go with ``toxic``, by a likelihood-ratio test on each.
+def select_markers(examples: DataFrame, false_discoveries: float) -> list[str]:
+    """All terms of ``text`` that go with ``toxic``, by a likelihood-ratio test on each.
 
     The Benjamini-Hochberg rule keeps the expected part of chance terms below ``false_discoveries``.
     """
@@ -64,16 +64,15 @@ def select_markers(examples: DataFrame, max_terms: int, false_discoveries: float
     def divergence(observed: Column, share: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / (total * share))).otherwise(0.0)
 
-    ranked = []
+    markers = []
     if tests and 0 < chance < 1:
         surprise = divergence(toxic, chance) + divergence(total - toxic, 1 - chance)
         leaning = counts.where(tested & (toxic > total * chance))
         leaning = leaning.select("term", surprise.alias("surprise"))
-        ranked = leaning.orderBy(F.desc("surprise"), "term").take(max_terms)
+        least = _least_significant(leaning, false_discoveries / tests)
+        markers = leaning.where(F.col("surprise") >= least).select("term").collect()
     release(counts)
-    while ranked and math.exp(-ranked[-1].surprise) > false_discoveries * len(ranked) / tests:
-        ranked.pop()
-    return sorted(row.term for row in ranked)
+    return sorted(row.term for row in markers)
 
 
 def count_markers(text: Column, markers: list[str]) -> Column:
@@ -91,6 +90,16 @@ def count_markers(text: Column, markers: list[str]) -> Column:
     return count(text)
 
 
+def _least_significant(leaning: DataFrame, allowance_per_rank: float) -> float:
+    """The least ``surprise`` that passes at its rank. Ties are collected as one row."""
+    least, rank = math.inf, 0
+    for surprise, terms in sorted(leaning.groupBy("surprise").count().collect(), reverse=True):
+        rank += terms
+        if math.exp(-surprise) <= allowance_per_rank * rank:
+            least = surprise
+    return least
+
+
 def _holdings(
     texts: pa.Array, terms: pa.Array | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:

@@ -92,7 +92,6 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     false_discoveries: float = 0.05,
     max_postings: int = 4_000_000,
 ) -> DataFrame:
@@ -108,8 +107,8 @@ def score_toxicity(
         labels: ``doc_id`` and ``toxic``, which is 0 or 1.
         neighbours: How many distinct examples vote.
         max_examples: The labelled documents that are learnt from, at most, chosen by their hashes.
-        max_terms: The dimensions of the vector space, at most.
-        false_discoveries: The part of those that may be expected to stand out by chance.
+        false_discoveries: The part of the markers that may be expected to stand out by chance.
+            Every term that passes this test is a marker.
         max_postings: The weights in the index, at most, which bounds what is sent to each task.
             Examples become voters in the order of their hashes, for as long as they fit.
 
@@ -122,7 +121,7 @@ def score_toxicity(
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sample = materialize(_labelled_sample(docs, labels, max_examples))
     examples = without_near_copies(sample)
-    markers = select_markers(examples, max_terms, false_discoveries)
+    markers = select_markers(examples, false_discoveries)
 
     def with_markers(rows: DataFrame) -> DataFrame:
         return with_fields(rows, count_markers(F.col("text"), markers)).drop("text")
