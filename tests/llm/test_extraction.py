@@ -135,6 +135,26 @@ def test_a_hosts_pages_correct_each_other(spark, monkeypatch, broadcast_bytes):
     assert_same_rows(tuples(extracted, "url", "text", "host"), expected)
 
 
+def test_an_article_in_parts_stays_whole_on_a_host_of_one_part_pages(spark):
+    one, two, three = (f"<div class=part><p>{text}</div>" for text in ("first", FILLER, "last"))
+    side, advert = "<div class=b>side</div>", "<div class='part ad'>buy</div>"
+    cases = [
+        *((f"<div class=part><p>{FILLER} {n}</div>", f"{FILLER} {n}") for n in range(60)),
+        (f"{one}{two}{three}", f"first {FILLER} last"),
+        (f"<h1>Title</h1>{one}{advert}{two}", f"Title first {FILLER}"),
+        (f"{one}<h2>Next</h2>{two}{side}{advert}{three}{side}", f"first Next {FILLER} last"),
+        (f"<div class=part-1>first</div><div class=part-2>{FILLER}</div>", f"first {FILLER}"),
+    ]
+    rows = [(n, "//host/", f"<div class=k>{html}</div>") for n, (html, _) in enumerate(cases)]
+    extracted = tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert_same_rows(extracted, [(n, text) for n, (_, text) in enumerate(cases)])
+
+
+def test_a_nameless_side_block_is_no_part_of_the_article():
+    page = Page(f"<div class=k><div>{FILLER}</div><div>side</div></div>")
+    assert page.article_at(page.best_container().path_id).text() == FILLER
+
+
 def test_paths_are_ranked_by_their_support_and_a_fixed_text_votes_once(spark):
     def pages(html: str, count: int) -> list[tuple]:
         return [(0, "//host/", html.format(f"{FILLER} {number}")) for number in range(count)]

@@ -72,6 +72,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     Character references are decoded, and all white space, also between blocks, becomes one space. A
     page that has none of its host's paths, or no ``url``, uses its own best container. The text is
     empty where ``html`` is null, empty or holds no article. Broken markup is read as it comes.
+    An article in several parts with the winning path is joined in page order.
 
     Args:
         pages: ``url`` and ``html``.
@@ -100,5 +101,5 @@ def _ballot(html: str) -> list[tuple]:
 
 def _main_text(html: str, path_ids: list[int]) -> str:
     page = Page(html)
-    container = next(filter(None, map(page.container_at, path_ids)), None) or page.best_container()
+    container = next(filter(None, map(page.article_at, path_ids)), None) or page.best_container()
     return container.text() if container else ""

@@ -182,6 +182,15 @@ class Page:
         found = (container for container in self._containers if container.path_id == path_id)
         return max(found, key=_score, default=None)
 
+    def article_at(self, path_id: int) -> Element | None:
+        """The best container with this path, if there is one, and all other parts of its text."""
+        best = self.container_at(path_id)
+        parts = [container for container in self._containers if _is_part(container, path_id)]
+        if len(parts) < 2 or best not in parts:
+            return best
+        widened = _widen(best)
+        return _with_sibling_parts(best) if widened is best else widened
+
 
 def _names(attribute: str) -> list[str]:
     return [name for name in attribute.split() if not name.startswith(_MODIFIERS)]
@@ -264,6 +273,30 @@ def _widen(best: Element) -> Element:
     return best
 
 
+def _is_part(node: Element | str, path_id: int) -> bool:
+    if isinstance(node, str) or node.is_furniture:
+        return False
+    return node.path_id == path_id and node.characters > 0
+
+
+def _with_sibling_parts(part: Element) -> Element:
+    """The siblings with a part's path, and the headings and paragraphs between them, as one.
+
+    An article is complete in itself, and nameless blocks share a path whatever their purpose.
+    """
+    if part.tag == "article" or part.step == part.tag != "section":
+        return part
+    siblings = part.parent.children
+    places = [place for place, sibling in enumerate(siblings) if _is_part(sibling, part.path_id)]
+    joined = Element("", "", part.parent)
+    joined.children = [
+        sibling
+        for sibling in siblings[places[0] : places[-1] + 1]
+        if isinstance(sibling, str) or sibling.tag not in _CONTAINERS or sibling.step == part.step
+    ]
+    return joined
+
+
 def _belongs_with(part: Element, sibling: Element | str) -> bool:
     if sibling is part or isinstance(sibling, str) or sibling.is_furniture:
         return True
