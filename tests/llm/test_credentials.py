@@ -8,7 +8,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, documents, frame, prose
 from tests.support import assert_same_rows, tuples
 from trialhouse.llm.automata import Automaton
-from trialhouse.llm.credentials import find_secrets, learn_formats, redact_secrets
+from trialhouse.llm.credentials import find_secrets, learn_formats, redact_secrets, rule_matches
 
 BASE62, HEX = string.ascii_letters + string.digits, "0123456789abcdef"
 
@@ -60,6 +60,31 @@ def test_named_keys_teach_the_format_of_bare_ones(spark):
     assert all([kind for kind, *_ in found[text]] == ["assign"] for text in texts)
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        lambda seed: made_up(seed, "k_", length=10),
+        lambda seed: made_up(seed, "Z9", string.digits, 4),
+        lambda seed: made_up(seed, "v1.", length=18) + made_up(seed + 5_000, ".", length=18),
+        lambda seed: made_up(seed, "id=", length=20) + "==",
+    ],
+    ids=["short", "shortest", "dotted", "padded"],
+)
+def test_bare_keys_of_any_learnt_length_and_alphabet_are_redacted_whole(spark, key):
+    # The keys are made up for the test.
+    starts = [f"{' '.join(prose(seed, 200))} token=" for seed in range(60)]
+    harmless = "plain wording, www.example.org, version 1.2.3 and settings.py"
+    cases = [
+        *((start + key(seed), start + "[REDACTED]") for seed, start in enumerate(starts)),
+        (f"é {key(1_000)}. Or ({key(2_000)})", "é [REDACTED]. Or ([REDACTED])"),
+        (harmless, harmless),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    ordinary = documents(spark, [(0, " ".join(prose(0, 5_000)))])
+    redacted = redact_secrets(docs, learn_formats(ordinary, rule_matches(docs)))
+    assert sorted(tuples(redacted, "doc_id", "text")) == list(enumerate(t for _, t in cases))
+
+
 def test_labelled_formats_are_told_apart_and_redacted(spark):
     labelled = [("demo", made_up(seed)) for seed in range(200)]
     labelled += [("pin", made_up(seed, "PIN-", string.digits, 14)) for seed in range(200)]

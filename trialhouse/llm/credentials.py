@@ -2,13 +2,17 @@
 
 The rules find assignments to telling names, access keys and long hexadecimal strings. Credentials
 of each kind, by default those that the rules find, are also generalised into a probabilistic
-automaton. Every long token of the corpus is then scored: it is a secret if some format explains it
-about as well as its own examples, and far better than ordinary text does. That catches a key which
-is pasted without the name that would give it away.
+automaton. Every token of the corpus that is as long as a format's shortest example is then scored,
+also across the dots and other marks that its examples hold. It is a secret if some format explains
+it about as well as its own examples, and far better than ordinary text does. That catches a key
+which is pasted without the name that would give it away.
 """
 
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +45,10 @@ RULES = {
 # The kind of the secrets that only an inferred format finds.
 INFERRED = "format"
 
-_CANDIDATE = _Rule(r"([A-Za-z0-9+/_-]{16,}={0,2})", 16)
+# Any token may hold these and end in padding. Each format adds the other marks of its examples.
+_TOKEN_CHARACTERS, _PADDING = string.ascii_letters + string.digits + "+/_-", "="
+# Words recur, so the verdicts on this many are remembered.
+_REMEMBERED_RUNS = 1 << 17
 # Longer credentials are still found, but are not learnt from.
 _MAX_EXAMPLE_LENGTH = 256
 # How many more bits a character a candidate may cost than a poorly fitting example does.
@@ -59,10 +66,26 @@ _SECRETS = pa.list_(
 )
 
 
+class _Alphabet(NamedTuple):
+    """What a token is made of, and the marks among that with which it cannot begin or end."""
+
+    characters: str
+    token: re.Pattern
+    never_first: str
+    never_last: str
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        for match in self.token.finditer(text):
+            rest = match[0].lstrip(self.never_first)
+            start = match.end() - len(rest)
+            yield start, start + len(rest.rstrip(self.never_last))
+
+
 class _Format(NamedTuple):
     automaton: Automaton
     min_length: int
     min_bits_per_character: float
+    alphabet: _Alphabet
 
 
 class CredentialModel(NamedTuple):
@@ -74,7 +97,7 @@ class CredentialModel(NamedTuple):
     def best_format(self, value: str) -> tuple[str | None, float | None]:
         """The kind whose format fits a value best, and its odds against ordinary text in bits."""
         fits = {}
-        for kind, (automaton, min_length, min_bits) in self.formats.items():
+        for kind, (automaton, min_length, min_bits, _) in self.formats.items():
             if len(value) >= min_length:
                 if (bits := automaton.log2_probability(value)) >= min_bits * len(value):
                     fits[kind] = bits
@@ -200,7 +223,16 @@ def _matches(texts: pa.Array, rule: _Rule) -> Iterator[tuple[int, re.Match]]:
 def _format(values: list[str]) -> _Format:
     automaton = Automaton(values)
     poor_fit = np.quantile([automaton.log2_probability(v) / len(v) for v in values], 0.05)
-    return _Format(automaton, min(map(len, values)), float(poor_fit) - _SLACK_BITS)
+    min_bits = float(poor_fit) - _SLACK_BITS
+    return _Format(automaton, min(map(len, values)), min_bits, _alphabet(values))
+
+
+def _alphabet(values: list[str]) -> _Alphabet:
+    marks = set("".join(value.rstrip(_PADDING) for value in values)) - set(_TOKEN_CHARACTERS)
+    characters = _TOKEN_CHARACTERS + "".join(sorted(marks))
+    token = re.compile(f"[{re.escape(characters)}]+{_PADDING}{{0,2}}")
+    unseen = ("".join(sorted(marks - {value[edge] for value in values})) for edge in (0, -1))
+    return _Alphabet(characters, token, *unseen)
 
 
 def _markov_chain(docs: DataFrame) -> np.ndarray:
@@ -223,14 +255,48 @@ def _markov_chain(docs: DataFrame) -> np.ndarray:
 
 def _scan(texts: pa.Array, model: CredentialModel, min_log_odds: float) -> list[list[tuple]]:
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
-    for kind, rule in {**RULES, INFERRED: _CANDIDATE}.items():
+    for kind, rule in RULES.items():
         for row, match in _matches(texts, rule):
-            fitting, log_odds = model.best_format(_value(match))
-            if kind != INFERRED or log_odds is not None and log_odds >= min_log_odds:
-                found[row].append((kind, *match.span(match.lastindex), fitting, log_odds))
+            fit = model.best_format(_value(match))
+            found[row].append((kind, *match.span(match.lastindex), *fit))
+    if model.formats:
+        for secrets, inferred in zip(found, _inferred(texts, found, model, min_log_odds)):
+            secrets += inferred
     return [list(_without_covered(secrets)) for secrets in found]
 
 
+def _inferred(
+    texts: pa.Array, matches: list[list[tuple]], model: CredentialModel, min_log_odds: float
+) -> Iterator[list[tuple]]:
+    """The tokens of each text that a format explains; of two with one start, the longer first."""
+    formats = model.formats.values()
+    # Without any marks as well, since a mark may also join a key to the word beside it.
+    alphabets = {_alphabet([]), *(own.alphabet for own in formats)}
+    characters = "".join(sorted(set(_PADDING).union(*(own.characters for own in alphabets))))
+    runs = re.compile(f"[{re.escape(characters)}]{{{min(own.min_length for own in formats)},}}")
+
+    @lru_cache(maxsize=_REMEMBERED_RUNS)
+    def keys_in(run: str) -> tuple[tuple, ...]:
+        spans = {span for alphabet in alphabets for span in alphabet.spans(run)}
+        keys = []
+        for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+            fitting, log_odds = model.best_format(run[start:end])
+            if log_odds is not None and log_odds >= min_log_odds:
+                keys.append((start, end, fitting, log_odds))
+        return tuple(keys)
+
+    for text, known in zip(texts, matches):
+        text = text.as_py() or ""
+        # An assignment's name and value are never one token.
+        cuts = [0, *(start for kind, start, *_ in known if kind == "assign"), len(text)]
+        yield [
+            (INFERRED, run.start() + start, run.start() + end, *fit)
+            for stretch in pairwise(cuts)
+            for run in runs.finditer(text, *stretch)
+            for start, end, *fit in keys_in(run[0])
+        ]
+
+
 def _without_covered(secrets: list[tuple]) -> Iterator[tuple]:
     """Order a text's secrets, leaving out inferred ones that lie inside a rule's match."""
     covered = 0
