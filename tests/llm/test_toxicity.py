@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_extra
 from tests.support import tuples
+from trialhouse.llm.markers import without_near_copies
 from trialhouse.llm.queries import document_toxicity, read_table
 from trialhouse.llm.toxicity import score_toxicity
 
@@ -88,6 +89,17 @@ def test_a_rare_insult_counts_beside_thousands_of_commoner_ones(spark):
     assert scored[-2].markers == common
 
 
+def test_only_near_copies_with_the_same_label_are_dropped(spark):
+    passage, words = prose(1_000, 60), prose(2_000, 44)
+    rows = [(n, " ".join(passage + prose(n, 40)), 1) for n in range(30)]
+    # Of the 40 shingles of the whole text, its first 34 words hold 30 and its last 33 hold 29.
+    rows += [(30, " ".join(words), 1), (31, " ".join(words[-33:]), 1), (32, " ".join(words), 0)]
+    rows += [(33, None, 0), (34, "", 0), (35, "", 0)]
+    copies = [(36, " ".join(words[:34]), 1), (37, "\n".join(words).upper(), 0)]
+    kept = without_near_copies(frame(spark, rows + copies, "doc_id long, text string, toxic long"))
+    assert sorted(tuples(kept, "doc_id", "text", "toxic")) == rows
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, large):
     scored = document_toxicity(spark, large).join(read_table(spark, large, "labels"), "doc_id")
     rows = tuples(scored.where("held_out"), "toxic", "predicted", "score")

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialhouse.llm.arrays import offsets_of, owners_of, to_lists, to_struct
-from trialhouse.llm.words import chunks_of, fold_ascii, shingle_hashes, split_words
-from trialhouse.operators.joins import spread_join
+from trialhouse.llm.arrays import owners_of, to_lists, to_struct
+from trialhouse.llm.jaccard import near_duplicate_classes
+from trialhouse.llm.words import chunks_of, fold_ascii, split_words
 from trialhouse.sources.scratch import materialize, release
 
 _STEM_LETTERS = 5
@@ -24,25 +24,21 @@ _STEM_LETTERS = 5
 _MARKS = "¡«»¿–—‘’‚“”„…‹›"
 # A term in fewer examples cannot be significant, and so does not count as a test.
 _MIN_EXAMPLES = 3
-# Examples count as copies if they agree in any of this many min-hashes of their 5-word shingles.
-_SIGNATURES, _SHINGLE_WORDS = 4, 5
+# Examples count as copies from this Jaccard similarity of their 5-word shingles.
+_COPY_SIMILARITY, _SHINGLE_WORDS = 0.75, 5
 
 
 def without_near_copies(examples: DataFrame) -> DataFrame:
-    """Of a bounded set of examples, drop those that repeat an earlier one with the same label.
+    """Of a bounded set of examples, keep the first of each class of near copies with one label.
 
     Otherwise every word of a much copied toxic text would seem to mark toxicity.
     """
-
-    @F.arrow_udf("array<long>")
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_min_hashes(texts[chunk]) for chunk in chunks_of(texts)])
-
-    signed = materialize(examples.select("doc_id", "toxic", signatures("text").alias("all")))
-    signed = signed.select("doc_id", "toxic", F.explode("all").alias("signature"))
-    firsts = signed.groupBy("signature", "toxic").agg(F.min("doc_id").alias("first"))
-    copies = spread_join(signed, firsts, ["signature", "toxic"]).where("doc_id != first")
-    return examples.join(F.broadcast(copies.select("doc_id")), "doc_id", "left_anti")
+    # With its label on every word, a text shares no shingle with those of the other label.
+    tagged = F.regexp_replace("text", r"\S+", F.concat(F.lit("$0:"), F.col("toxic").cast("string")))
+    texts = examples.select("doc_id", tagged.alias("text"))
+    classes = near_duplicate_classes(texts, _COPY_SIMILARITY, _SHINGLE_WORDS)
+    copies = materialize(classes.where("doc_id != component_id").select("doc_id"))
+    return examples.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
 def select_markers(examples: DataFrame, false_discoveries: float) -> list[str]:
@@ -124,11 +120,3 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         in_toxic = chunk["toxic"].to_numpy()[owner] == 1
         toxic, total = (np.bincount(held, minlength=len(terms)) for held in (term[in_toxic], term))
         yield pa.record_batch({"term": terms, "toxic": toxic, "total": total})
-
-
-def _min_hashes(texts: pa.Array) -> pa.Array:
-    hashes, counts = shingle_hashes(texts, _SHINGLE_WORDS)
-    starts = offsets_of(counts)[:-1][counts > 0]
-    shifts = range(1, 64, 64 // _SIGNATURES)
-    least = [np.minimum.reduceat(hashes << n | hashes >> 64 - n, starts) for n in shifts]
-    return to_lists(np.column_stack(least).ravel().view(np.int64), (counts > 0) * _SIGNATURES)

@@ -100,7 +100,9 @@ def score_toxicity(
     A text without markers, which includes a null or empty one, gets the toxic share of the examples
     without markers; that is 0.1 if there are no labels. Null labels and those of unknown documents
     are ignored, and a document labelled both ways is toxic. Equally near examples are taken in the
-    order of their terms. Repeated rows each get their score, but are learnt from once.
+    order of their terms. Repeated rows each get their score, but are learnt from once. So are near
+    copies: of the examples with one label that an exact Jaccard similarity of 0.75 or more links,
+    directly or in a chain, only that with the least id is learnt from.
 
     Args:
         docs: ``doc_id`` and ``text``. No other column is read.
