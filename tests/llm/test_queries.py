@@ -1,11 +1,13 @@
 """The whole-table queries and the pipeline."""
 
+import hashlib
 import html
 import re
 import shutil
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -83,6 +85,25 @@ def test_sample_documents_without_credentials_are_left_alone(spark, medium):
         assert re.findall(r"hex:\d+:\d+", row.spans) == lower_case and row.n_hex == len(lower_case)
 
 
+def test_an_assignment_is_listed_and_digested_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (None, ""),
+        ("token=short", ""),
+        ('😀 {"API_Key" : "abc123"}', "assign:4:22"),
+        (f"secret={'ab12' * 8}", "assign:0:39,hex:7:39"),
+        (f"{'0' * 24}apikey=AKIA{'Z' * 16}", "hex:0:25,format:0:31,assign:24:51,access:31:51"),
+    ]
+    docs = pa.table({"doc_id": range(len(cases)), "text": [text for text, _ in cases]})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = queries.document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, spans) in zip(found, cases, strict=True):
+        by_rules = ",".join(span for span in spans.split(",") if not span.startswith("format"))
+        assert row.spans == spans
+        assert row.base_sha256 == hashlib.sha256(by_rules.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == spans.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_each_stage_acts_on_its_own_cases_only(spark, small, tmp_path):
     shutil.copy(f"{small}/benchmark.parquet", tmp_path)
     passage = rows_of(small, "benchmark")[0]["text"]

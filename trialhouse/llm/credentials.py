@@ -61,6 +61,7 @@ _SECRETS = pa.list_(
             "end": pa.int64(),
             "format": pa.string(),
             "log_odds": pa.float64(),
+            "match_start": pa.int64(),
         }
     )
 )
@@ -157,9 +158,10 @@ def find_secrets(docs: DataFrame, model: CredentialModel, min_log_odds: float =
 
     Each has a ``kind``, a ``start`` and exclusive ``end`` in code points, and the ``format`` that
     fits best with its ``log_odds``, or nulls. A rule's matches are leftmost, do not overlap each
-    other and are always reported; an assignment's span is that of its value. A token that none of
-    them covers is added, as kind ``INFERRED``, from ``min_log_odds`` bits. Secrets are ordered by
-    start, and then by kind as in ``RULES``.
+    other and are always reported. An assignment's value begins at ``start`` and its name at
+    ``match_start``; for other kinds the two are equal. A token that no rule's secret covers is
+    added, as kind ``INFERRED``, from ``min_log_odds`` bits. Secrets are ordered by start, and then
+    by kind as in ``RULES``.
     """
 
     @F.arrow_udf(from_arrow_type(_SECRETS))
@@ -258,7 +260,7 @@ def _scan(texts: pa.Array, model: CredentialModel, min_log_odds: float) -> list[
     for kind, rule in RULES.items():
         for row, match in _matches(texts, rule):
             fit = model.best_format(_value(match))
-            found[row].append((kind, *match.span(match.lastindex), *fit))
+            found[row].append((kind, *match.span(match.lastindex), *fit, match.start()))
     if model.formats:
         for secrets, inferred in zip(found, _inferred(texts, found, model, min_log_odds)):
             secrets += inferred
@@ -290,7 +292,7 @@ def _inferred(
         # An assignment's name and value are never one token.
         cuts = [0, *(start for kind, start, *_ in known if kind == "assign"), len(text)]
         yield [
-            (INFERRED, run.start() + start, run.start() + end, *fit)
+            (INFERRED, run.start() + start, run.start() + end, *fit, run.start() + start)
             for stretch in pairwise(cuts)
             for run in runs.finditer(text, *stretch)
             for start, end, *fit in keys_in(run[0])

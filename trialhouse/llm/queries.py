@@ -73,15 +73,22 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts by rule, a digest of the rules' spans, and all spans."""
+    """Each document's secrets: counts by rule, a digest of the rules' spans, and all spans.
+
+    A span is a whole match, so that of an assignment begins with its name.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def placed(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        span = F.concat_ws(":", kind, start, secret["end"]).alias("span")
+        return F.struct(start, F.array_position(F.lit([*RULES, INFERRED]), kind), span)
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, placed))["span"], ",")
 
     return find_secrets(docs, learn_formats(docs)).select(
         "doc_id",
