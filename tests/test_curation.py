@@ -1,5 +1,6 @@
 """Modeling and deduplication."""
 
+import gzip
 import json
 from datetime import date, datetime
 
@@ -86,6 +87,16 @@ def test_dumps_hold_one_whole_record_per_line(spark, warehouse):
     assert warehouse.curated("primary_outcomes").count() == 1
 
 
+def test_a_large_dump_is_compressed_whole_into_several_files(spark, warehouse, tmp_path):
+    rows = spark.range(150_000, numPartitions=1).selectExpr("id", "'Completed' AS overall_status")
+    warehouse.dump(STUDIES, "input", rows)
+    parts = [path.read_bytes() for path in sorted(tmp_path.rglob("part-*"))]
+    text = b"".join(map(gzip.decompress, parts))
+    expected = [{"id": number, "overall_status": "Completed"} for number in range(150_000)]
+    assert list(map(json.loads, text.splitlines())) == expected
+    assert len(parts) == 2 and sum(map(len, parts)) < len(text) / 5
+
+
 def test_a_trial_run_uses_the_same_rows_throughout(spark, folder, warehouse):
     result = curate.dedup_trial_run(spark, folder, warehouse)
     taken = dumped(spark, warehouse, "locations", "trial_input")

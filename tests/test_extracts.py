@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, settings, staging_rows, tuples
 from trialhouse import StagingFolder
 from trialhouse.jobs.load import load_extract, load_untyped_extracts, read_extract
 from trialhouse.schema import STAGING_SCHEMAS, STUDIES
@@ -59,6 +59,17 @@ def test_an_export_loads_back_unchanged_but_for_empty_text(spark, folder, tmp_pa
     assert_same_rows(tuples(loaded), expected)
 
 
+@pytest.mark.parametrize("records, parts", [(0, 1), (100_001, 2)])
+def test_a_compressed_export_loads_back_whole_from_short_files(spark, tmp_path, records, parts):
+    outcome = {"nct_number": "A", "safety_issue": True, "description": ' two\r\n"línes",\n\\ '}
+    rows = staging_rows(spark, "primary_outcomes", [outcome]).drop("serialid")
+    rows = spark.range(records, numPartitions=1).toDF("serialid").crossJoin(rows).coalesce(1)
+    write_extract(rows, str(tmp_path / "export"), compress=True)
+    assert len(list(tmp_path.glob("export/*.csv.gz"))) == parts
+    loaded = load_extract(spark, str(tmp_path / "export"), "primary_outcomes")
+    assert sorted(tuples(loaded, *rows.columns)) == sorted(tuples(rows))
+
+
 @hypothesis_settings(max_examples=6, deadline=None, database=None)
 @given(
     cells=st.lists(st.tuples(*[st.text('a ,"\\\n\r\t\0#é', max_size=6)] * 2), min_size=30),

@@ -135,9 +135,16 @@ def detect_schema(cells: DataFrame) -> StructType:
 
 
 def write_extract(
-    rows: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    rows: DataFrame,
+    path: str,
+    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    *,
+    compress: bool = False,
 ) -> None:
-    """Export rows to a new folder in the form that the loaders read, with booleans as Yes/No."""
+    """Export rows to a new folder in the form that the loaders read, with booleans as Yes/No.
+
+    With ``compress``, the files are gzipped, and short enough to load in parallel without cutting.
+    """
     spelled_out = {
         f.name: F.when(rows[f.name], "Yes").when(~rows[f.name], "No")
         for f in rows.schema
@@ -145,6 +152,7 @@ def write_extract(
     }
     rows.withColumns(spelled_out).write.options(
         **_DIALECT,
+        **(files.COMPRESSED_TEXT if compress else {}),
         header=True,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,

@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 COMMIT_MARKER = "_SUCCESS"
 # The writer option that asks for the marker even where a cluster's defaults turn it off.
 MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The writer options for compressed CSV or JSON. One task reads a whole gzip file, so each is kept
+# short. Higher levels cost far more time than they save space.
+COMPRESSED_TEXT = {
+    "compression": "gzip",
+    "zlib.compress.level": "FOUR",
+    "maxRecordsPerFile": "100000",
+}
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -169,10 +169,11 @@ class Warehouse(Tables):
             raise TableExistsError(f"{self.path(layer, table)} exists already")
 
     def dump(self, table: str, label: str, rows: DataFrame) -> None:
-        """Write rows to ``<root>/dumps/<table>/<label>`` as JSON, one whole record per line."""
+        """Write rows to ``<root>/dumps/<table>/<label>`` as gzipped JSON, one record per line."""
         self._claim(DUMPS)
         path = self.path(DUMPS, _identifier(table), _identifier(label))
-        rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+        writer = rows.write.options(**files.COMPRESSED_TEXT)
+        writer.json(path, mode="overwrite", ignoreNullFields=False)
 
     def _claim(self, folder: str) -> None:
         """Mark a new folder as the warehouse's, so that no write replaces anyone else's files."""
