@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,19 @@ def test_a_misspelled_column_is_refused(spark, warehouse):
         warehouse.replace("modeled", "collaborators", rows, SCHEMA)
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+@pytest.mark.parametrize(
+    "chosen, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "snappy"}, "SNAPPY")]
+)
+def test_tables_use_zstandard_unless_the_session_chooses(spark, tmp_path, buckets, chosen, codec):
+    rows = one_study(spark, None).modeled("collaborators")
+    with settings(spark, chosen):
+        warehouse = Warehouse(spark, tmp_path, buckets=buckets)
+        assert tuples(warehouse.replace("curated", "collaborators", rows, SCHEMA)) == tuples(rows)
+    parts = map(pq.read_metadata, tmp_path.rglob("part-*"))
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {codec}
+
+
 def test_a_catalog_that_never_saw_a_table_finds_it(spark, tmp_path):
     rows = one_study(spark, None).modeled("collaborators")
     root = tmp_path / "it's a folder"

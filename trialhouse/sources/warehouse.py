@@ -2,6 +2,8 @@
 
 Every write of a table goes to a new, numbered folder, which counts only once it is committed. A
 write that fails therefore leaves the old rows, and a reader never loses the files it is reading.
+As each layer and version holds the data again, tables are compressed with Zstandard unless the
+session names another codec.
 """
 
 import hashlib
@@ -197,6 +199,8 @@ class Warehouse(Tables):
         numbers = (int(_VERSION.search(path)["number"]) for path in self._versions(layer, table))
         number = max(numbers, default=0) + 1
         path = self.path(layer, table, f"version-{number:08d}")
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        options = {**files.MARK_COMMITS, "compression": codec}
         if self.buckets and layer == CURATED and table in MODELS:
             # Spark buckets only a catalog table. Dropping that entry leaves the files.
             path += f"-buckets-{self.buckets}"
@@ -204,10 +208,10 @@ class Warehouse(Tables):
             # Matching partitions to buckets gives one file per bucket, not one per task and bucket.
             writer = rows.repartition(self.buckets, STUDY_KEY).write
             writer = writer.bucketBy(self.buckets, STUDY_KEY).sortBy(STUDY_KEY)
-            writer.saveAsTable(draft, "parquet", path=path, **files.MARK_COMMITS)
+            writer.saveAsTable(draft, "parquet", path=path, **options)
             self.spark.sql(f"DROP TABLE {draft}")
         else:
-            rows.write.options(**files.MARK_COMMITS).parquet(path)
+            rows.write.options(**options).parquet(path)
         self._point_catalog(name, path, rows.schema.toNullable())
         return self.spark.table(name)
 
